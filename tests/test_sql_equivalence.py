@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tokoflow.operators import sales, segments
+from tokoflow.operators import catalog, quality, sales, segments
 from tokoflow.plans import reports
 
 from .compare import assert_same_rows
@@ -41,6 +41,23 @@ CASES = [
     (reports.default_promotions, segments.DEFAULT_PROMOTIONS_SQL),
     (reports.rank_clusters, segments.RANK_CLUSTERS_SQL),
     (reports.list_segments, segments.LIST_SEGMENTS_SQL),
+    (reports.search_customers, catalog.SEARCH_CUSTOMERS_SQL),
+    (reports.quick_search_customers, catalog.QUICK_SEARCH_CUSTOMERS_SQL),
+    (reports.search_products, catalog.SEARCH_PRODUCTS_SQL),
+    (reports.resolve_products, catalog.RESOLVE_PRODUCTS_SQL),
+    (reports.paginate_customers, catalog.PAGINATE_CUSTOMERS_SQL),
+    (reports.list_users, catalog.LIST_USERS_SQL),
+    (reports.low_stock, catalog.LOW_STOCK_SQL),
+    (reports.stock_bands, catalog.STOCK_BANDS_SQL),
+    (reports.validate_customers, quality.VALIDATE_CUSTOMERS_SQL),
+    (reports.validate_products, quality.VALIDATE_PRODUCTS_SQL),
+    (reports.validate_promotions, quality.VALIDATE_PROMOTIONS_SQL),
+    (reports.validate_segments, quality.VALIDATE_SEGMENTS_SQL),
+    (reports.validate_users, quality.VALIDATE_USERS_SQL),
+    (reports.customer_conflicts, quality.CUSTOMER_CONFLICTS_SQL),
+    (reports.sku_conflicts, quality.SKU_CONFLICTS_SQL),
+    (reports.find_orphans, quality.FIND_ORPHANS_SQL),
+    (reports.duplicate_customers, quality.DUPLICATE_CUSTOMERS_SQL),
 ]
 
 

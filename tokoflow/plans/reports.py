@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import sales, segments
+from ..operators import catalog, quality, sales, segments
 from ..sources.tables import Tables
 
 # Clock values of the standard reports: features are measured at AS_OF,
@@ -202,3 +202,81 @@ def label_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def list_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.list_segments(Tables(spark, tables_dir).customer_segments)
+
+
+# --- master data: search, listings, stock -----------------------------------
+
+def search_customers(spark: SparkSession, tables_dir: str, q: str = "ka") -> DataFrame:
+    return catalog.search_customers(Tables(spark, tables_dir).customers, q)
+
+
+def quick_search_customers(spark: SparkSession, tables_dir: str, q: str = "ri", n: int = 10) -> DataFrame:
+    return catalog.quick_search_customers(Tables(spark, tables_dir).customers, q, n)
+
+
+def search_products(spark: SparkSession, tables_dir: str, q: str = "beras") -> DataFrame:
+    return catalog.search_products(Tables(spark, tables_dir).products, q)
+
+
+def resolve_products(spark: SparkSession, tables_dir: str, terms=tuple(catalog.RESOLVE_TERMS)) -> DataFrame:
+    term_rows = spark.createDataFrame([(t,) for t in terms], "term string")
+    return catalog.resolve_products(Tables(spark, tables_dir).products, term_rows)
+
+
+def paginate_customers(spark: SparkSession, tables_dir: str, page: int = 3, per_page: int = 20) -> DataFrame:
+    return catalog.paginate_customers(Tables(spark, tables_dir).customers, page, per_page)
+
+
+def list_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.list_users(Tables(spark, tables_dir).app_users)
+
+
+def low_stock(spark: SparkSession, tables_dir: str, threshold: int = 10, n: int = 5) -> DataFrame:
+    return catalog.low_stock(Tables(spark, tables_dir).products, threshold, n)
+
+
+def stock_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.stock_bands(Tables(spark, tables_dir).products)
+
+
+# --- data quality ---------------------------------------------------------
+
+def validate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_customers(Tables(spark, tables_dir).customers)
+
+
+def validate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_products(Tables(spark, tables_dir).products)
+
+
+def validate_promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.validate_promotions(t.promotions, t.customer_segments)
+
+
+def validate_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_segments(Tables(spark, tables_dir).customer_segments)
+
+
+def validate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_users(Tables(spark, tables_dir).app_users)
+
+
+def customer_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.customer_conflicts(t.customer_changes, t.customers)
+
+
+def sku_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.sku_conflicts(t.product_changes, t.products)
+
+
+def find_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.find_orphans(t.pos_transactions, t.transaction_items, t.segment_memberships,
+                                t.promotions, t.customers, t.products, t.app_users, t.customer_segments)
+
+
+def duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_customers(Tables(spark, tables_dir).customers)
