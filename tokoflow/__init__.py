@@ -15,3 +15,12 @@ checkpoint folder.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Spark tasks (pandas steps,
+# streaming batch handlers) travel by value, so executors do not need the
+# package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
