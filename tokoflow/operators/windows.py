@@ -16,24 +16,32 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def running_total(df: DataFrame, keys: list[str], bucket: str, order: list[Column],
-                  value: Column, out: str) -> DataFrame:
-    """Add ``out`` = running sum of ``value`` within ``keys`` in bucket-then-``order`` order.
+def running_totals(df: DataFrame, keys: list[str], bucket: str, order: list[Column],
+                   values: dict[str, Column]) -> DataFrame:
+    """Add running sums (``out`` -> value) within ``keys`` in bucket-then-``order`` order.
 
     ``bucket`` names a column whose ascending order agrees with ``order``
-    (rows of an earlier bucket always come first). The sum includes the
+    (rows of an earlier bucket always come first). Sums include the
     current row.
     """
-    tagged = df.withColumn("_value", value)
-    per_bucket = tagged.groupBy(*keys, bucket).agg(F.sum("_value").alias("_bucket_total"))
+    names = list(values)
+    tagged = df.select("*", *[values[n].alias(f"_v_{n}") for n in names])
+    per_bucket = tagged.groupBy(*keys, bucket).agg(*[F.sum(f"_v_{n}").alias(f"_b_{n}") for n in names])
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select(
-        *keys, bucket, F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_before"))
+    before = per_bucket.select(*keys, bucket, *[
+        F.coalesce(F.sum(f"_b_{n}").over(earlier), F.lit(0)).alias(f"_p_{n}") for n in names])
     within = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (tagged.withColumn("_within", F.sum("_value").over(within))
-            .join(before, [*keys, bucket])
-            .withColumn(out, F.col("_before") + F.col("_within"))
-            .drop("_value", "_within", "_before"))
+    out = tagged.select("*", *[F.sum(f"_v_{n}").over(within).alias(f"_w_{n}") for n in names]) \
+        .join(before, [*keys, bucket])
+    for n in names:
+        out = out.withColumn(n, F.col(f"_p_{n}") + F.col(f"_w_{n}"))
+    return out.drop(*[f"_{t}_{n}" for n in names for t in ("v", "w", "p")])
+
+
+def running_total(df: DataFrame, keys: list[str], bucket: str, order: list[Column],
+                  value: Column, out: str) -> DataFrame:
+    """One running sum; see :func:`running_totals`."""
+    return running_totals(df, keys, bucket, order, {out: value})
 
 
 def numbered(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
