@@ -26,9 +26,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="tokoflow-tests",
-                            extra={"spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tokoflow-test-"))
+                            extra={"spark.driver.memory": "4g",
+                                   "spark.checkpoint.dir": tempfile.mkdtemp(prefix="tokoflow-test-")})
     yield session
 
 
