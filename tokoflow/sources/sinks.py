@@ -47,3 +47,17 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     if snapshot_id is None:
         raise FileNotFoundError(f"no published snapshot under {root}")
     return spark.read.parquet(snapshot_path(root, snapshot_id, name))
+
+
+def export_report(df: DataFrame, path: str, fmt: str) -> int:
+    """Write ``df`` as CSV with a header or as JSON lines; return the rows read back."""
+    spark = df.sparkSession
+    if fmt == "csv":
+        df.write.mode("overwrite").option("header", True).csv(path)
+        back = spark.read.option("header", True).option("multiLine", True).csv(path)
+    elif fmt == "json":
+        df.write.mode("overwrite").json(path)
+        back = spark.read.json(path)
+    else:
+        raise ValueError(f"unknown export format {fmt!r}")
+    return back.count()
