@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import ntz
-from ..session import checkpoint_root
+from ..session import materialize
 from .windows import running_totals
 
 log = logging.getLogger(__name__)
@@ -202,21 +202,20 @@ def admit_by_stock(carts: DataFrame, lines: DataFrame, products: DataFrame,
     ``starting_stock`` (``product_id``, ``stock``) when given, else from
     ``products``. NULL stock admits nothing.
     """
-    checkpoint_root(carts.sparkSession)
     stock = (starting_stock if starting_stock is not None else products).select("product_id", "stock")
     order = distinct_carts(carts).select("cart_id", "received_at")
     work = (lines.select("cart_id", "product_id", "quantity")
             .join(order, "cart_id")
             .join(stock, "product_id", "left")
-            .withColumn("_bucket", _order_bucket())
-            .checkpoint(eager=True))
+            .withColumn("_bucket", _order_bucket()))
+    work = materialize(work, "admission_lines")
     # A line that cannot fit even alone (or has no stock) rejects its cart at once.
     status = (work.groupBy("cart_id")
               .agg(F.max(F.col("stock").isNull() | (F.col("quantity") > F.col("stock"))).alias("_hopeless"),
                    F.count(F.lit(1)).alias("_lines"))
               .select("cart_id", "_lines",
-                      F.when(F.col("_hopeless"), F.lit("rejected")).otherwise(F.lit("open")).alias("status"))
-              .checkpoint(eager=True))
+                      F.when(F.col("_hopeless"), F.lit("rejected")).otherwise(F.lit("open")).alias("status")))
+    status = materialize(status, "admission_status")
     line_order = [F.col("received_at"), F.col("cart_id")]
     rounds = 0
     while True:
@@ -247,9 +246,9 @@ def admit_by_stock(carts: DataFrame, lines: DataFrame, products: DataFrame,
                             F.min(F.col("_all_before") + F.col("quantity") <= F.col("stock")).alias("_accept"))
                        .select("cart_id", F.when(F.col("_reject"), F.lit("rejected"))
                                .when(F.col("_accept"), F.lit("accepted")).alias("_new")))
-        status = (status.join(verdict, "cart_id", "left")
-                  .select("cart_id", "_lines", F.coalesce("_new", "status").alias("status"))
-                  .checkpoint(eager=True))
+        status = materialize(status.join(verdict, "cart_id", "left")
+                             .select("cart_id", "_lines", F.coalesce("_new", "status").alias("status")),
+                             "admission_status")
     return status.select("cart_id", (F.col("status") == "accepted").alias("admitted"))
 
 
@@ -273,8 +272,8 @@ def checkout(carts: DataFrame, customers: DataFrame, products: DataFrame, member
     gross, discount, net), ``sales`` and ``items`` to record for accepted
     carts, and the new ``stock`` of every product.
     """
-    checks = validate_carts(carts, customers, products)
-    lines = valid_lines(carts, checks)
+    checks = materialize(validate_carts(carts, customers, products), "cart_checks")
+    lines = materialize(valid_lines(carts, checks), "cart_lines")
     admitted = admit_by_stock(carts, lines, products, starting_stock)
     accepted_lines = lines.join(admitted.where("admitted").select("cart_id"), "cart_id", "left_semi")
     priced = price_carts(accepted_lines, products)
@@ -302,7 +301,8 @@ def checkout(carts: DataFrame, customers: DataFrame, products: DataFrame, member
                      F.col("quantity").cast("int").alias("quantity"), "price"))
     stock_source = starting_stock if starting_stock is not None else products.select("product_id", "stock")
     stock = apply_stock(stock_source, lines, admitted)
-    return {"decisions": decisions, "sales": sales, "items": items, "stock": stock}
+    return {"decisions": materialize(decisions, "cart_decisions"), "sales": sales, "items": items,
+            "stock": stock}
 
 
 _CART_CTE = """

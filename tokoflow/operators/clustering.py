@@ -90,14 +90,19 @@ class Clustering:
     sizes: list[int]
 
 
+# Rows of the feature table per partition while K-Means iterates: each
+# iteration is a job, so a few well-filled partitions beat many thin ones.
+ROWS_PER_PARTITION = 200_000
+
+
 def _fit_mllib(vectors: DataFrame, k: int, seed: int, max_iter: int) -> tuple[float, list[list[float]]]:
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="_features",
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-4, featuresCol="_features",
                    predictionCol="_prediction").fit(vectors)
     return model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]
 
 
 def kmeans(points: DataFrame, columns: list[str], k: int, starts: int = 10, seed: int = 42,
-           max_iter: int = 300, parallel: int = 4) -> Clustering:
+           max_iter: int = 300, parallel: int = 10) -> Clustering:
     """Euclidean K-Means, the best of ``starts`` MLlib runs by inertia.
 
     The starts run as concurrent Spark jobs over one cached vector table.
@@ -105,8 +110,11 @@ def kmeans(points: DataFrame, columns: list[str], k: int, starts: int = 10, seed
     point's cluster mean is its nearest center, so labels and means agree
     exactly (MLlib stops on a center-movement tolerance instead).
     """
+    rows = points.count()
     vectors = (VectorAssembler(inputCols=columns, outputCol="_features")
-               .transform(points.select(*columns)).select("_features").persist())
+               .transform(points.select(*columns)).select("_features")
+               .repartition(max(1, math.ceil(rows / ROWS_PER_PARTITION)))
+               .persist())
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, starts))) as pool:
             fits = list(pool.map(lambda s: _fit_mllib(vectors, k, seed + s, max_iter), range(starts)))
@@ -166,7 +174,7 @@ def cluster_means(ranked: DataFrame) -> DataFrame:
 
 # Points per block of the exact score's block grid: a task holds two blocks
 # and a block-by-block distance matrix in slices.
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 4096
 
 # Size of the sample of the sampled score. Each point's s lies in [-1, 1];
 # by Hoeffding's inequality (which also holds for sampling without
@@ -181,17 +189,17 @@ _SUMS_SCHEMA = "point_id long, own int, target int, dist_sum double, n long"
 def _distance_sums(points: np.ndarray, own: np.ndarray, ids: np.ndarray,
                    others: np.ndarray, other_clusters: np.ndarray) -> pd.DataFrame:
     """Per point of ``points`` and cluster of ``others``: sum of distances and count."""
-    clusters = np.unique(other_clusters)
-    sums = np.zeros((len(points), len(clusters)))
-    for start in range(0, len(points), 512):
-        block = points[start:start + 512]
+    clusters, index = np.unique(other_clusters, return_inverse=True)
+    onehot = np.zeros((len(others), len(clusters)))
+    onehot[np.arange(len(others)), index] = 1.0
+    sums = np.empty((len(points), len(clusters)))
+    for start in range(0, len(points), 1024):
+        block = points[start:start + 1024]
         d2 = np.zeros((len(block), len(others)))
         for j in range(points.shape[1]):
             d2 += (block[:, j, None] - others[None, :, j]) ** 2
-        dist = np.sqrt(d2)
-        for ci, c in enumerate(clusters):
-            sums[start:start + 512, ci] = dist[:, other_clusters == c].sum(axis=1)
-    counts = np.array([(other_clusters == c).sum() for c in clusters])
+        sums[start:start + 1024] = np.sqrt(d2) @ onehot
+    counts = onehot.sum(axis=0).astype("int64")
     return pd.DataFrame({
         "point_id": np.repeat(ids, len(clusters)).astype("int64"),
         "own": np.repeat(own, len(clusters)).astype("int32"),

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rules import PRODUCT_CATEGORIES, is_blank, is_empty, length_outside, well_formed_email
+from ..session import materialize
 from .windows import numbered
 
 
@@ -134,7 +135,7 @@ def purge_outcomes(changes: DataFrame, table: DataFrame, key: str, referrers: Da
 def purge_customers(changes: DataFrame, customers: DataFrame, tx: DataFrame,
                     memberships: DataFrame) -> dict[str, DataFrame]:
     """Customer deletions: outcomes, and the customer and membership tables after them."""
-    outcomes = purge_outcomes(changes, customers, "customer_id", tx)
+    outcomes = materialize(purge_outcomes(changes, customers, "customer_id", tx), "customer_purges")
     gone = outcomes.where(F.col("outcome") == "deleted").select("customer_id").distinct()
     removed = (memberships.join(gone, "customer_id", "left_semi")
                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_removed")))
@@ -149,7 +150,7 @@ def purge_customers(changes: DataFrame, customers: DataFrame, tx: DataFrame,
 
 def purge_products(changes: DataFrame, products: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
     """Product deletions: outcomes, and the product table after them."""
-    outcomes = purge_outcomes(changes, products, "product_id", items)
+    outcomes = materialize(purge_outcomes(changes, products, "product_id", items), "product_purges")
     gone = outcomes.where(F.col("outcome") == "deleted").select("product_id").distinct()
     return {"outcomes": outcomes, "products": products.join(gone, "product_id", "left_anti")}
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialize
 from . import clustering, segments
 from .sales import rfm
 
@@ -31,8 +31,7 @@ def buyer_features(tx: DataFrame, customers: DataFrame, as_of) -> DataFrame:
 
 def scaled_buyers(tx: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     """Buyer features with population z-scores, checkpointed for repeated passes."""
-    checkpoint_root(tx.sparkSession)
-    return clustering.standardize(buyer_features(tx, customers, as_of)).checkpoint(eager=True)
+    return materialize(clustering.standardize(buyer_features(tx, customers, as_of)), "scaled_buyers")
 
 
 @dataclass
@@ -116,7 +115,7 @@ def assign_segments(customers: DataFrame, existing: DataFrame, clusters: RankedC
         F.lit(segments.NEW_CUSTOMER).alias("segment_name"),
         F.lit(None).cast("int").alias("cluster_rank"), F.lit(-1).cast("bigint").alias("recency"),
         F.lit(0).cast("bigint").alias("frequency"), F.lit(0).cast("decimal(22,2)").alias("monetary"))
-    result = buyers.unionByName(others)
+    result = materialize(buyers.unionByName(others), "segment_assignment")
     memberships = result.select("customer_id", "segment_id",
                                 F.lit(str(assigned_at)).cast("timestamp_ntz").alias("assigned_at"))
     return SegmentAssignment(result, memberships, new_segments)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialize
 
 
 def running_totals(df: DataFrame, keys: list[str], bucket: str, order: list[Column],
@@ -48,14 +48,11 @@ def numbered(df: DataFrame, order: list[Column], name: str = "position") -> Data
     """Add a 1-based position in the total order ``order`` over all rows.
 
     The rows are range-sorted across tasks, tagged with their partition and
-    offset inside it, and written to the checkpoint folder so that the
+    offset inside it, and written once to the checkpoint folder so that the
     per-partition counts and the rows agree. A prefix over the partition
     counts (one row per partition) gives each partition's first position.
     """
-    checkpoint_root(df.sparkSession)
-    staged = (df.orderBy(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    staged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(F.col("_mid"), 33)
     counts = staged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

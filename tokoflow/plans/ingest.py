@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.sales import distinct_sales
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources.tables import SCHEMAS, Tables
 
 
@@ -84,7 +84,7 @@ def ingest_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     t = Tables(spark, tables_dir)
     raw = Tables(spark, source_dir or tables_dir)
     sales, lines = classify_sales(raw.pos_transactions, raw.transaction_items, t.customers, t.products)
-    sales, lines = sales.checkpoint(eager=True), lines.checkpoint(eager=True)
+    sales, lines = materialize(sales, "ingest_sales"), materialize(lines, "ingest_lines")
     out_dir = out_dir or new_run_dir(spark, "ingest_sales")
     sale_cols = [f.split()[0] for f in SCHEMAS["pos_transactions"].split(", ")]
     line_cols = [f.split()[0] for f in SCHEMAS["transaction_items"].split(", ")]

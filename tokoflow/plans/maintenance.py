@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import maintenance as ops
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources.sinks import publish_snapshot, read_current
 from ..sources.tables import Tables
 
@@ -22,7 +22,7 @@ PRODUCT_FIELDS = ["sku", "name", "description", "price", "stock", "category", "u
 def upsert_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     customers = t.customers
-    decided = ops.customer_upserts(t.customer_changes, customers)
+    decided = materialize(ops.customer_upserts(t.customer_changes, customers), "customer_upserts")
     out_dir = out_dir or new_run_dir(spark, "upsert_customers")
     publish_snapshot(out_dir, {
         "outcomes": decided.select("change_id", "customer_id", "outcome", "reasons"),
@@ -36,7 +36,7 @@ def upsert_customers(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def upsert_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     products = t.products
-    decided = ops.product_upserts(t.product_changes, products)
+    decided = materialize(ops.product_upserts(t.product_changes, products), "product_upserts")
     out_dir = out_dir or new_run_dir(spark, "upsert_products")
     publish_snapshot(out_dir, {
         "outcomes": decided.select("change_id", "product_id", "outcome", "reasons"),

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so naive timestamps are never shifted,
 # adaptive execution for runtime re-planning (partition coalescing and
@@ -63,3 +63,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` but computes the
+    input a single time (a reliable RDD checkpoint recomputes it unless it
+    is cached) and stores it columnar. The copy lives in the shared
+    checkpoint folder, so it survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "stages", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
