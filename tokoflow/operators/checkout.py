@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -167,17 +168,23 @@ def _settle_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
     Each line carries ``_acc_before``: demand of already accepted carts
     before its cart. Carts accepted here add their own demand in order.
     """
-    extra: dict[int, int] = {}
-    decided = []
     pdf = pdf.sort_values(["received_at", "cart_id"], kind="stable")
-    for cart_id, cart in pdf.groupby(["received_at", "cart_id"], sort=False):
-        fits = all(a + extra.get(p, 0) + q <= s for p, q, a, s in
-                   zip(cart["product_id"], cart["quantity"], cart["_acc_before"], cart["stock"]))
+    carts = pdf["cart_id"].to_numpy()
+    products = pdf["product_id"].to_numpy()
+    wanted = pdf["quantity"].to_numpy()
+    before = pdf["_acc_before"].to_numpy()
+    stock = pdf["stock"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, carts[1:] != carts[:-1]])
+    ends = np.r_[starts[1:], len(carts)]
+    extra: dict[int, int] = {}
+    verdicts = []
+    for a, b in zip(starts, ends):
+        fits = all(before[i] + extra.get(products[i], 0) + wanted[i] <= stock[i] for i in range(a, b))
         if fits:
-            for p, q in zip(cart["product_id"], cart["quantity"]):
-                extra[p] = extra.get(p, 0) + q
-        decided.append((int(cart_id[1]), "accepted" if fits else "rejected"))
-    return pd.DataFrame(decided, columns=["cart_id", "_new"])
+            for i in range(a, b):
+                extra[products[i]] = extra.get(products[i], 0) + wanted[i]
+        verdicts.append("accepted" if fits else "rejected")
+    return pd.DataFrame({"cart_id": carts[starts].astype("int64"), "_new": verdicts})
 
 
 def admit_by_stock(carts: DataFrame, lines: DataFrame, products: DataFrame,
@@ -219,8 +226,10 @@ def admit_by_stock(carts: DataFrame, lines: DataFrame, products: DataFrame,
     line_order = [F.col("received_at"), F.col("cart_id")]
     rounds = 0
     while True:
-        left = status.where(F.col("status") == "open").agg(
-            F.count(F.lit(1)).alias("carts"), F.sum("_lines").alias("lines")).first()
+        left = status.agg(
+            F.count_if(F.col("status") == "open").alias("carts"),
+            F.sum(F.when(F.col("status") == "open", F.col("_lines"))).alias("lines"),
+            F.count_if(F.col("status") == "accepted").alias("accepted")).first()
         if not left["carts"]:
             break
         rounds += 1
@@ -228,12 +237,17 @@ def admit_by_stock(carts: DataFrame, lines: DataFrame, products: DataFrame,
                  rounds, left["carts"], left["lines"])
         live = (work.join(status.where(F.col("status") != "rejected").drop("_lines"), "cart_id")
                 .withColumn("_is_acc", F.col("status") == "accepted"))
-        sums = running_totals(live, ["product_id"], "_bucket", line_order, {
-            "_acc_before": F.when(F.col("_is_acc"), F.col("quantity")).otherwise(F.lit(0)),
-            "_all_through": F.col("quantity"),
-        })
-        pending = sums.where(F.col("status") == "open")
-        if left["lines"] <= sequential_lines:
+        finish = left["lines"] <= sequential_lines
+        if finish and not left["accepted"]:
+            # Nothing accepted yet: no demand precedes any line.
+            pending = live.withColumn("_acc_before", F.lit(0).cast("bigint"))
+        else:
+            sums = running_totals(live, ["product_id"], "_bucket", line_order, {
+                "_acc_before": F.when(F.col("_is_acc"), F.col("quantity")).otherwise(F.lit(0)),
+                "_all_through": F.col("quantity"),
+            })
+            pending = sums.where(F.col("status") == "open")
+        if finish:
             verdict = (pending.select("cart_id", "received_at", "product_id", "quantity", "stock",
                                       "_acc_before")
                        .groupBy(F.lit(0).alias("_all"))
