@@ -64,3 +64,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, duck, tables_dir, job, sql):
     assert_same_rows(job(spark, tables_dir), duck, sql)
+
+
+def test_resolve_products_odd_terms(spark, duck, tables_dir):
+    # Terms with wildcards, short terms, mixed case and an escape character.
+    terms = ["PRD-007", "be%as", "_", "%", "k", "Ga", "zz_", "100\\%", "PRD-0", "ber"]
+    got = reports.resolve_products(spark, tables_dir, terms=tuple(terms))
+    values = ", ".join("('" + t.replace("'", "''") + "')" for t in terms)
+    sql = catalog.RESOLVE_PRODUCTS_SQL.replace(
+        "VALUES ('PRD-007'), ('prd-007'), ('beras'), ('PRD-01'), (''), ('zzzz')", "VALUES " + values)
+    assert_same_rows(got, duck, sql)

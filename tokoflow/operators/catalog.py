@@ -65,9 +65,48 @@ SELECT product_id, sku, name, category, price, stock,
 FROM products WHERE name ILIKE '%beras%' OR sku ILIKE '%beras%' OR category ILIKE '%beras%'
 """
 
-# Search terms looked up against products at most per request batch before
-# the term list is treated as too large to ship to every task.
-MAX_BROADCAST_TERMS = 100_000
+# Open search terms without a literal piece to index ('%', '_', or with an
+# escape character) are answered one top-n query each, up to this many.
+MAX_UNINDEXED_TERMS = 1_000
+
+# Longest piece of a term used as its index key (a trigram).
+GRAM = 3
+
+
+def _grams(text, n: int):
+    """Array of all length-``n`` substrings of ``lower(text)`` (NULL-safe, empty if shorter)."""
+    low = F.lower(F.coalesce(text, F.lit("")))
+    count = F.char_length(low) - n + 1
+    return F.when(count > 0, F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
+                                         lambda i: F.substring(low, i, F.lit(n)))) \
+        .otherwise(F.array().cast("array<string>"))
+
+
+def _term_keys(terms: DataFrame) -> DataFrame:
+    """Each term with its index key: up to GRAM leading characters of its longest literal piece."""
+    pieces = F.split(F.lower(F.col("term")), "[%_]")
+    longest = F.array_sort(pieces, lambda a, b: F.char_length(b) - F.char_length(a))[0]
+    size = F.least(F.char_length(longest), F.lit(GRAM))
+    plain = ~F.col("term").contains("\\")
+    return terms.select("term", F.when(plain & (size > 0), size).alias("n"),
+                        F.when(plain & (size > 0), F.substring(longest, 1, size)).alias("gram"))
+
+
+def _substring_matches(catalog: DataFrame, keyed: DataFrame) -> DataFrame:
+    """(term, product) pairs where the term occurs in name or SKU, via an n-gram equi-join."""
+    sizes = [r["n"] for r in keyed.select("n").distinct().collect()]   # at most GRAM values
+    grams = None
+    for n in sizes:
+        part = catalog.select("product_id", F.lit(n).alias("n"), F.explode(
+            F.array_distinct(F.concat(_grams(F.col("name"), n), _grams(F.col("sku"), n)))).alias("gram"))
+        grams = part if grams is None else grams.unionByName(part)
+    if grams is None:
+        return None
+    like = F.concat(F.lit("%"), F.col("term"), F.lit("%"))
+    candidates = keyed.join(grams, ["n", "gram"]).select("term", "product_id").distinct()
+    return (candidates.join(catalog, "product_id")
+            .where(F.coalesce(F.ilike(F.col("name"), like), F.lit(False))
+                   | F.coalesce(F.ilike(F.col("sku"), like), F.lit(False))))
 
 
 def resolve_products(products: DataFrame, terms: DataFrame, n: int = 10) -> DataFrame:
@@ -75,9 +114,14 @@ def resolve_products(products: DataFrame, terms: DataFrame, n: int = 10) -> Data
 
     An exact SKU match wins alone (the lowest product id if a SKU repeats);
     other non-empty terms get up to ``n`` products whose name or SKU holds
-    the term, ignoring case, by (name, id). Exact matches are an equi-join;
-    the rest is a substring join against the term list, which is checked to
-    be small enough to broadcast.
+    the term, ignoring case, by (name, id). Exact matches are an equi-join
+    on the SKU. Substring candidates come from an equi-join on character
+    n-grams: a term's key is (up to) the first three characters of its
+    longest literal piece, every product contributes the n-grams of its
+    name and SKU, and candidates are then checked with ILIKE, so no
+    product is paired with a term it shares no key with. Terms with no
+    literal piece (or with an escape character) are answered one top-n
+    query each.
     """
     term_rows = terms.select(F.col("term").cast("string").alias("term")).where(
         F.col("term").isNotNull() & (F.col("term") != "")).distinct()
@@ -86,20 +130,25 @@ def resolve_products(products: DataFrame, terms: DataFrame, n: int = 10) -> Data
              .withColumn("_rank", F.row_number().over(Window.partitionBy("term").orderBy("product_id")))
              .where("_rank = 1")
              .select("term", F.lit(1).alias("position"), "product_id", "sku", "name"))
-    open_terms = term_rows.join(exact.select("term"), "term", "left_anti")
-    count = open_terms.count()
-    if count > MAX_BROADCAST_TERMS:
-        raise ValueError(f"{count} open search terms; resolve them in batches of at most "
-                         f"{MAX_BROADCAST_TERMS}")
-    like = F.concat(F.lit("%"), F.col("term"), F.lit("%"))
-    matched = catalog.join(
-        F.broadcast(open_terms),
-        F.coalesce(F.ilike(F.col("name"), like), F.lit(False)) | F.coalesce(F.ilike(F.col("sku"), like), F.lit(False)))
+    keyed = _term_keys(term_rows.join(exact.select("term"), "term", "left_anti"))
+    matched = _substring_matches(catalog, keyed.where(F.col("gram").isNotNull()))
+    unindexed = [r["term"] for r in keyed.where(F.col("gram").isNull()).limit(MAX_UNINDEXED_TERMS + 1).collect()]
+    if len(unindexed) > MAX_UNINDEXED_TERMS:
+        raise ValueError(f"more than {MAX_UNINDEXED_TERMS} search terms without a literal piece")
+    for term in unindexed:
+        top = (catalog.where(F.coalesce(contains_ci(F.col("name"), term), F.lit(False))
+                             | F.coalesce(contains_ci(F.col("sku"), term), F.lit(False)))
+               .orderBy(F.col("name").asc_nulls_last(), "product_id").limit(n)
+               .select(F.lit(term).alias("term"), "product_id", "sku", "name"))
+        matched = top if matched is None else matched.unionByName(top)
     first = Window.partitionBy("term").orderBy(F.col("name").asc_nulls_last(), F.col("product_id"))
-    subs = (matched.withColumn("position", F.row_number().over(first))
-            .where(F.col("position") <= n)
-            .select("term", "position", "product_id", "sku", "name"))
-    return exact.unionByName(subs).withColumn("position", F.col("position").cast("int"))
+    result = exact
+    if matched is not None:
+        subs = (matched.withColumn("position", F.row_number().over(first))
+                .where(F.col("position") <= n)
+                .select("term", "position", "product_id", "sku", "name"))
+        result = result.unionByName(subs)
+    return result.withColumn("position", F.col("position").cast("int"))
 
 
 RESOLVE_TERMS = ["PRD-007", "prd-007", "beras", "PRD-01", "", "zzzz"]

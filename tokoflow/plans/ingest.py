@@ -68,13 +68,19 @@ def ingest_summary(sales: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _append_new(df: DataFrame, path: str, key: str) -> None:
+    """Append rows whose key the month-partitioned target does not hold yet.
+
+    Only the target's months that this input touches are read (partition
+    pruning on ``sale_month``), so the check costs the size of the input's
+    months, not of the whole history.
+    """
     spark = df.sparkSession
     if os.path.exists(path) or "://" in path:
-        try:
-            held = spark.read.parquet(path).select(key)
-            df = df.join(held, key, "left_anti")
-        except Exception:
-            pass
+        months = [r["sale_month"] for r in df.select("sale_month").distinct().collect()]  # months
+        held = (spark.read.parquet(path)
+                .where(F.col("sale_month").isin(months))
+                .select(key))
+        df = df.join(held, key, "left_anti")
     df.write.mode("append").partitionBy("sale_month").parquet(path)
 
 

@@ -1,8 +1,8 @@
 """Checkout run continuously over carts arriving as a stream.
 
 Each micro-batch is settled with the batch checkout, starting from the
-stock the last published batch left and ignoring carts already decided in
-an earlier batch (the till resends requests). A batch writes its
+stock the last published batch left. Carts the till resends are dropped
+by streaming deduplication on ``cart_id`` before they reach a batch. A batch writes its
 decisions, sales, sale lines and stock under its own ``batch`` partition
 and then appends its id to the publish log; readers only trust published
 batches. If the stream stops anywhere, Spark replays the unfinished batch
@@ -44,14 +44,15 @@ def checkout_stream(spark: SparkSession, carts_source: str, customers: DataFrame
                     memberships: DataFrame, promotions: DataFrame, output_dir: str, checkpoint_dir: str,
                     files_per_batch: int = 1):
     """Settle all cart files available now, ``files_per_batch`` files per micro-batch."""
+    # A resent cart is dropped by the stream's own state (cart ids seen in
+    # any earlier batch), kept in the checkpoint and partitioned by id.
     carts = (spark.readStream.schema(SCHEMAS["carts"])
              .option("maxFilesPerTrigger", files_per_batch)
-             .parquet(carts_source))
+             .parquet(carts_source)
+             .dropDuplicates(["cart_id"]))
 
-    def settle(batch: DataFrame, batch_id: int) -> None:
+    def settle(fresh: DataFrame, batch_id: int) -> None:
         earlier = _published(spark, output_dir, before=batch_id)
-        seen = _published_rows(spark, output_dir, "decisions", earlier)
-        fresh = batch if seen is None else batch.join(seen.select("cart_id"), "cart_id", "left_anti")
         stock = None
         if earlier:
             stock = (spark.read.parquet(os.path.join(output_dir, "stock"))
