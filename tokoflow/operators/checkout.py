@@ -46,7 +46,7 @@ def build_carts(scans: DataFrame) -> DataFrame:
 
     Scan events repeated exactly count once; arrival order does not matter.
     """
-    events = scans.dropDuplicates(["cart_id", "scan_seq"])
+    events = scans.distinct()
     return (events.groupBy("cart_id", "product_id")
             .agg(F.sum("quantity_change").cast("bigint").alias("quantity"))
             .where(F.col("quantity") > 0))
@@ -59,8 +59,8 @@ FROM (SELECT DISTINCT * FROM scans) GROUP BY cart_id, product_id HAVING sum(quan
 
 
 def distinct_carts(carts: DataFrame) -> DataFrame:
-    """One row per ``cart_id`` (resent carts are exact copies)."""
-    return carts.dropDuplicates(["cart_id"])
+    """One row per cart: resent carts are exact copies (hash-based ``distinct``)."""
+    return carts.distinct()
 
 
 def merged_lines(carts: DataFrame) -> DataFrame:

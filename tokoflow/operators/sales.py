@@ -24,8 +24,13 @@ GUEST_NAME = "Pelanggan Umum"  # shown for a sale without a known customer
 
 
 def distinct_sales(tx: DataFrame) -> DataFrame:
-    """One row per ``transaction_id`` (repeated rows are exact copies)."""
-    return tx.dropDuplicates(["transaction_id"])
+    """One row per sale: repeated rows are exact copies of each other.
+
+    ``distinct`` groups on the whole (projected) row, which Spark runs as a
+    hash aggregate; keeping one row per key with ``dropDuplicates`` would
+    need a sort-based aggregate for the string columns.
+    """
+    return tx.distinct()
 
 
 def rfm(tx: DataFrame, as_of) -> DataFrame:
@@ -268,7 +273,7 @@ def receipt_totals(tx: DataFrame, items: DataFrame) -> DataFrame:
     Lines are aggregated per sale before the join (lines of missing sales
     drop out at the join).
     """
-    lines = (items.dropDuplicates(["item_id"])
+    lines = (items.distinct()
              .groupBy("transaction_id")
              .agg(F.count(F.lit(1)).alias("lines"),
                   F.sum("quantity").cast("bigint").alias("quantity"),
@@ -308,7 +313,7 @@ def receipt_lines(tx: DataFrame, items: DataFrame, products: DataFrame,
                   customers: DataFrame) -> DataFrame:
     """Every distinct sale line with product name and ``price x quantity``."""
     sales = with_customer_name(distinct_sales(tx).select("transaction_id", "customer_id"), customers)
-    return (items.dropDuplicates(["item_id"])
+    return (items.distinct()
             .join(sales, "transaction_id")
             .join(products.select("product_id", "sku", F.col("name").alias("product_name")),
                   "product_id", "left")

@@ -32,7 +32,7 @@ def classify_sales(tx: DataFrame, items: DataFrame, customers: DataFrame,
              .drop("_known"))
     verdicts = sales.select("transaction_id", "sale_month", F.col("reason").alias("_sale_reason"),
                             F.lit(True).alias("_has_sale"))
-    lines = (items.dropDuplicates(["item_id"])
+    lines = (items.distinct()
              .join(verdicts, "transaction_id", "left")
              .join(products.select("product_id", F.lit(True).alias("_product")), "product_id", "left")
              .withColumn("reason", F.when(F.col("_has_sale").isNull(), F.lit("missing_sale"))

@@ -147,3 +147,22 @@ def segmentation_table(spark: SparkSession, tables_dir: str, out_dir: str | None
                                "customer_segments": new_segments})
     return read_current(spark, out_dir, "segmentation_table") \
         .orderBy(F.col("monetary").desc(), F.col("customer_id"))
+
+
+def segment_and_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        as_of=AS_OF, k: int = 3) -> DataFrame:
+    """Segment all customers, then profile the new segments.
+
+    Runs :func:`segment_customers` (which publishes the new memberships and
+    segment descriptions) and returns the per-segment RFM profile over the
+    published memberships.
+    """
+    from ..operators import segments
+
+    out_dir = out_dir or new_run_dir(spark, "segment_and_profile")
+    segment_customers(spark, tables_dir, out_dir, as_of, k)
+    t = Tables(spark, tables_dir)
+    members = segments.member_rfm(read_current(spark, out_dir, "segment_memberships"),
+                                  read_current(spark, out_dir, "customer_segments"),
+                                  t.customers, t.pos_transactions, as_of)
+    return segments.segment_profile(members)
