@@ -51,8 +51,11 @@ def test_silhouette_matches_brute_force(spark):
     rows.append((999, 3, 50.0, 50.0, 50.0))  # a singleton cluster scores 0
     df = spark.createDataFrame(rows, "id long, c int, a double, b double, d double")
     expect = brute_silhouette(np.vstack([x, [[50, 50, 50]]]), np.append(labels, 3))
-    got = clustering.silhouette(df, "id", "c", ["a", "b", "d"], block_rows=16).first()
+    got = clustering.silhouette(df, "id", "c", ["a", "b", "d"]).first()
     assert got["silhouette"] == pytest.approx(expect, abs=1e-9)
+    points = clustering._points(df, "id", "c", ["a", "b", "d"])
+    grid = clustering._score(clustering._grid_sums(points, 3, blocks=5)).first()
+    assert grid["silhouette"] == pytest.approx(expect, abs=1e-9)
     sampled = clustering.silhouette_sampled(df, "id", "c", ["a", "b", "d"], sample_size=60).first()
     assert sampled["sampled"] == 60
     assert abs(sampled["silhouette"] - expect) < 0.15

@@ -88,3 +88,29 @@ def test_checkout_stream_equals_batch_checkout(spark, tmp_path, small_dir):
     streamed = rows_of(settled_carts(spark, out).collect())
     batch = rows_of(checkout_ops.checkout(t.carts, *args)["decisions"].collect())
     assert streamed == batch
+
+
+def test_checkout_stream_replaces_output_of_a_crashed_batch(spark, tmp_path, small_dir):
+    from tokoflow.sources.tables import Tables
+    from tokoflow.streaming.checkout import recorded
+    from tokoflow.streaming.common import write_batch
+    t = Tables(spark, small_dir)
+    carts = [tuple(r) for r in t.carts.orderBy("received_at", "cart_id").collect()]
+    src, out, chk = (str(tmp_path / n) for n in ("src", "out", "chk"))
+    _arrive(spark, carts[:40], SCHEMAS["carts"], src, 20)      # two files: batches 0 and 1
+    args = (t.customers, t.products, t.segment_memberships, t.promotions)
+    checkout_stream(spark, src, *args, out, chk)
+    # Leftovers of a batch 2 that crashed after writing part of its output and
+    # before publishing it (made up for the test: one fake decision and sale).
+    junk = spark.createDataFrame([(999_999, "accepted", None, Decimal("1"), Decimal("0"), Decimal("1"))],
+                                 "cart_id long, status string, reason string, gross decimal(22,2), "
+                                 "discount decimal(22,2), net decimal(22,2)")
+    write_batch(junk, os.path.join(out, "decisions"), 2)
+    write_batch(spark.createDataFrame([(999_999,)], "transaction_id long"), os.path.join(out, "sales"), 2)
+    _arrive(spark, carts[40:], SCHEMAS["carts"], src, 20)
+    checkout_stream(spark, src, *args, out, chk)
+    streamed = rows_of(settled_carts(spark, out).collect())
+    done = checkout_ops.checkout(t.carts, *args)
+    assert streamed == rows_of(done["decisions"].collect())
+    sold = recorded(spark, out, "sales").select("transaction_id")
+    assert sold.count() == sold.distinct().count() == done["sales"].count()

@@ -239,11 +239,23 @@ def _grid_sums(points: DataFrame, width: int, blocks: int) -> DataFrame:
                               left["point_id"].to_numpy(), _feature_matrix(right, width),
                               right["cluster"].to_numpy())
 
-    return rows.unionByName(cols).groupBy("cell_row", "cell_col").applyInPandas(cell, _SUMS_SCHEMA)
+    cells = rows.unionByName(cols).repartition(blocks * blocks, "cell_row", "cell_col")
+    return cells.groupBy("cell_row", "cell_col").applyInPandas(cell, _SUMS_SCHEMA)
 
 
-def _sample_sums(points: DataFrame, sample: pd.DataFrame, width: int) -> DataFrame:
-    """Per sampled point and cluster: distance sums over all points (sample shipped to tasks)."""
+def _compute_partitions(points: DataFrame, rows: int) -> int:
+    """Partitions for an all-points distance pass: at least one per core."""
+    return max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / 50_000))
+
+
+def _sample_sums(points: DataFrame, sample: pd.DataFrame, width: int, rows: int) -> DataFrame:
+    """Per sampled point and cluster: distance sums over all points (sample shipped to tasks).
+
+    The points are spread over an explicit number of partitions so the
+    distance work runs on every core (adaptive coalescing would otherwise
+    merge a small input into one task).
+    """
+    points = points.repartition(_compute_partitions(points, rows))
     s_points = _feature_matrix(sample, width)
     s_own = sample["cluster"].to_numpy()
     s_ids = sample["point_id"].to_numpy()
@@ -262,6 +274,18 @@ def _sample_sums(points: DataFrame, sample: pd.DataFrame, width: int) -> DataFra
     return points.mapInPandas(per_partition, _SUMS_SCHEMA)
 
 
+def _exact_sums(points: DataFrame, width: int, rows: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Per-point, per-cluster distance sums over all pairs.
+
+    Up to ``SAMPLE_SIZE`` points the whole point set is small enough by that
+    bound to ship to every task (no replication, no shuffle of points);
+    beyond it the block grid is used.
+    """
+    if rows <= SAMPLE_SIZE:
+        return _sample_sums(points, points.toPandas(), width, rows)
+    return _grid_sums(points, width, max(1, math.ceil(rows / block_rows)))
+
+
 def _score(sums: DataFrame) -> DataFrame:
     """Mean silhouette from per-point, per-cluster distance sums (self included)."""
     per = sums.groupBy("point_id", "own", "target").agg(F.sum("dist_sum").alias("d"), F.sum("n").alias("n"))
@@ -297,8 +321,7 @@ def silhouette(df: DataFrame, id_col: str, cluster_col: str, columns: list[str],
         n, k = _counts(points)
         value = None
         if k >= 2 and n > k:
-            blocks = max(1, math.ceil(n / block_rows))
-            value = _score(_grid_sums(points, len(columns), blocks)).first()["silhouette"]
+            value = _score(_exact_sums(points, len(columns), n, block_rows)).first()["silhouette"]
     finally:
         points.unpersist()
     return spark.createDataFrame([(n, k, value)], "points bigint, clusters bigint, silhouette double")
@@ -319,12 +342,11 @@ def silhouette_sampled(df: DataFrame, id_col: str, cluster_col: str, columns: li
         value, sampled = None, n
         if k >= 2 and n > k:
             if n <= sample_size:
-                value = _score(_grid_sums(points, len(columns), max(1, math.ceil(n / BLOCK_ROWS)))) \
-                    .first()["silhouette"]
+                value = _score(_exact_sums(points, len(columns), n)).first()["silhouette"]
             else:
                 chosen = (points.orderBy(F.xxhash64("point_id", F.lit(seed)), "point_id")
                           .limit(sample_size).toPandas())
-                result = _score(_sample_sums(points, chosen, len(columns))).first()
+                result = _score(_sample_sums(points, chosen, len(columns), n)).first()
                 value, sampled = result["silhouette"], int(result["_scored"])
     finally:
         points.unpersist()
