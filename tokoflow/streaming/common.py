@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -32,9 +32,11 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: str | N
     rows = reader.parquet(path)
     if up_to_batch is not None:
         rows = rows.where(F.col("batch") <= up_to_batch)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return (rows.withColumn("_rank", F.row_number().over(newest))
-            .where("_rank = 1").drop("_rank"))
+    values = [c for c in rows.columns if c not in keys]
+    # max_by combines map-side, so a key changed by every batch is still one
+    # small aggregation buffer per task rather than a gathered group.
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
 def run_available(query_builder, checkpoint_dir: str):
