@@ -60,3 +60,28 @@ def month_bounds(today) -> tuple[dt.date, dt.date]:
     nxt = (start.replace(year=start.year + 1, month=1) if start.month == 12
            else start.replace(month=start.month + 1))
     return start, nxt
+
+
+def parse_date(text: Column) -> Column:
+    """``yyyy-m-d`` text to a DATE; NULL for text that is not a valid date."""
+    return F.try_to_date(text, "yyyy-M-d")
+
+
+def long_date(ts: Column) -> Column:
+    """'01 May 2025' (day, English month name, year)."""
+    return F.date_format(ts, "dd MMMM yyyy")
+
+
+def short_date(ts: Column) -> Column:
+    """'01/05/2025'."""
+    return F.date_format(ts, "dd/MM/yyyy")
+
+
+def clock_time(ts: Column) -> Column:
+    """'14:05'."""
+    return F.date_format(ts, "HH:mm")
+
+
+def weekday_name(ts: Column) -> Column:
+    """English three-letter weekday: 'Mon', 'Tue', ..."""
+    return F.date_format(ts, "EEE")

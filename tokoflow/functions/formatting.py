@@ -46,3 +46,14 @@ def promotion_value_label(promotion_type: Column, value: Column) -> Column:
     return (F.when(promotion_type == "percentage_discount",
                    F.concat(value.cast("bigint").cast("string"), F.lit("%")))
             .otherwise(rupiah(value)))
+
+
+def change_label(pct: Column) -> Column:
+    """A percentage change as shown: '+12.34%' when up, '0%' when flat, '-5.00%' when down.
+
+    Two decimals, rounded half to even on the double value.
+    """
+    text = F.regexp_replace(F.format_number(pct, 2), ",", "")
+    return (F.when(pct > 0, F.concat(F.lit("+"), text, F.lit("%")))
+            .when(pct == 0, F.lit("0%"))
+            .otherwise(F.concat(text, F.lit("%"))))

@@ -238,3 +238,14 @@ SELECT product_id, stock,
             WHEN stock < 50 THEN 'medium' ELSE 'ample' END AS band
 FROM products
 """
+
+
+def lookup_rows(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``table`` for each requested key, with ``found`` false for a miss.
+
+    One row per requested key (repeated keys once); the table's columns are
+    NULL for a miss.
+    """
+    wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    return (wanted.join(table.withColumn("found", F.lit(True)), key, "left")
+            .withColumn("found", F.coalesce("found", F.lit(False))))

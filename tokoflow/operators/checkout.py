@@ -222,7 +222,6 @@ def admit_by_stock(carts: DataFrame, lines: DataFrame, products: DataFrame,
                    F.count(F.lit(1)).alias("_lines"))
               .select("cart_id", "_lines",
                       F.when(F.col("_hopeless"), F.lit("rejected")).otherwise(F.lit("open")).alias("status")))
-    status = materialize(status, "admission_status")
     line_order = [F.col("received_at"), F.col("cart_id")]
     rounds = 0
     while True:

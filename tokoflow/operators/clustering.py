@@ -101,15 +101,40 @@ def _fit_mllib(vectors: DataFrame, k: int, seed: int, max_iter: int) -> tuple[fl
     return model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]
 
 
-def kmeans(points: DataFrame, columns: list[str], k: int, starts: int = 10, seed: int = 42,
-           max_iter: int = 300, parallel: int = 10) -> Clustering:
-    """Euclidean K-Means, the best of ``starts`` MLlib runs by inertia.
+def spread_starts(points: DataFrame, columns: list[str], k: int, order: list[str]) -> list[list[float]]:
+    """Deterministic start centers: the points at 0-based positions floor((2j+1)n / 2k) in ``order``.
+
+    Positions come from a distributed sort (no single-partition window);
+    only the k chosen rows reach the driver.
+    """
+    from .windows import numbered
 
-    The starts run as concurrent Spark jobs over one cached vector table.
-    The winning centers are then refined with Lloyd steps until every
-    point's cluster mean is its nearest center, so labels and means agree
-    exactly (MLlib stops on a center-movement tolerance instead).
+    n = points.count()
+    wanted = sorted({(2 * j + 1) * n // (2 * k) + 1 for j in range(k)})
+    keep = list(dict.fromkeys([*columns, *order]))
+    rows = (numbered(points.select(*keep), [F.col(c) for c in order], "_pos")
+            .where(F.col("_pos").isin(wanted)).orderBy("_pos").collect())
+    return [[float(r[c]) for c in columns] for r in rows]
+
+
+def kmeans(points: DataFrame, columns: list[str], k: int, starts: int = 10, seed: int = 42,
+           max_iter: int = 300, parallel: int = 10, method: str = "mllib",
+           order: list[str] | None = None) -> Clustering:
+    """Euclidean K-Means.
+
+    ``mllib``: the best of ``starts`` MLlib runs by inertia; the starts run
+    as concurrent Spark jobs over one cached vector table. ``lloyd``: one
+    deterministic run from :func:`spread_starts` along ``order`` (by
+    default the feature columns), the same on every run and
+    easy to check by hand. Either way the centers are then refined with
+    Lloyd steps until every point's cluster mean is its nearest center, so
+    labels and means agree exactly (MLlib stops on a center-movement
+    tolerance instead).
     """
+    if method == "lloyd":
+        return lloyd(points, columns, spread_starts(points, columns, k, order or columns), max_iter=max_iter)
+    if method != "mllib":
+        raise ValueError(f"unknown K-Means method {method!r}")
     rows = points.count()
     vectors = (VectorAssembler(inputCols=columns, outputCol="_features")
                .transform(points.select(*columns)).select("_features")

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.rules import PRODUCT_CATEGORIES, is_blank, is_empty, length_outside, well_formed_email
+from ..functions.rules import (COLOR_PATTERN, PRODUCT_CATEGORIES, PROMOTION_TYPES, USER_ROLES, is_blank,
+                               is_empty, length_outside, well_formed_email)
 from ..session import materialize
 from .windows import numbered
 
@@ -47,7 +48,8 @@ def _value_taken(considered: DataFrame, table: DataFrame, key: str, field: str,
 
 
 def _outcomes(changes: DataFrame, table: DataFrame, key: str,
-              rules: list[tuple[str, Column]], unique: list[tuple[str, object]]) -> DataFrame:
+              rules: list[tuple[str, Column]], unique: list[tuple[str, object]],
+              entity: str | None = None) -> DataFrame:
     upserts = changes.where(F.col("op") == "upsert")
     considered = _considered(upserts, key)
     known = table.select(key, F.lit(True).alias("_known"))
@@ -55,8 +57,8 @@ def _outcomes(changes: DataFrame, table: DataFrame, key: str,
     for field, usable in unique:
         flagged = flagged.join(_value_taken(considered.where("_considered"), table, key, field, usable),
                                "change_id", "left")
-    checks = ([(f"unknown_{'customer' if key == 'customer_id' else 'product'}",
-                F.col(key).isNotNull() & F.col("_known").isNull())]
+    entity = entity or key.removesuffix("_id")
+    checks = ([(f"unknown_{entity}", F.col(key).isNotNull() & F.col("_known").isNull())]
               + rules + [(f"{field}_taken", F.col(f"_{field}_taken")) for field, _ in unique])
     reasons = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in checks]))
     return (flagged
@@ -86,8 +88,7 @@ def customer_upserts(changes: DataFrame, customers: DataFrame) -> DataFrame:
         ("email", ~is_empty(email) & ~well_formed_email(email)),
     ]
     unique = [("phone", lambda c: c.isNotNull()), ("email", lambda c: c.isNotNull() & (c != ""))]
-    return _assign_new_ids(_outcomes(changes, customers, "customer_id", rules, unique),
-                           customers, "customer_id")
+    return upserts(changes, customers, "customer_id", rules, unique)
 
 
 def product_upserts(changes: DataFrame, products: DataFrame,
@@ -103,8 +104,57 @@ def product_upserts(changes: DataFrame, products: DataFrame,
         ("unit", is_empty(F.col("unit"))),
     ]
     unique = [("sku", lambda c: c.isNotNull())]
-    return _assign_new_ids(_outcomes(changes, products, "product_id", rules, unique),
-                           products, "product_id")
+    return upserts(changes, products, "product_id", rules, unique)
+
+
+def upserts(changes: DataFrame, table: DataFrame, key: str, rules: list[tuple[str, Column]],
+            unique: list[tuple[str, object]], entity: str | None = None) -> DataFrame:
+    """Outcome of every upsert of a change table against ``table``.
+
+    The latest change per key is considered (by ``changed_at``, then
+    ``change_id``); it is rejected with every broken rule of ``rules``, an
+    unknown key, and each ``unique`` field whose value another row or an
+    earlier considered change holds. Applied new rows get fresh ids.
+    """
+    return _assign_new_ids(_outcomes(changes, table, key, rules, unique, entity), table, key)
+
+
+def promotion_upserts(changes: DataFrame, promotions: DataFrame, segments: DataFrame) -> DataFrame:
+    """Promotion edits: known segment, known type, value >= 0 and <= 100 for a
+    percentage, and at most one promotion per segment."""
+    known = segments.select("segment_id", F.lit(True).alias("_segment"))
+    kind, value = F.col("promotion_type"), F.col("promotion_value")
+    rules = [
+        ("segment", F.col("segment_id").isNull() | F.col("_segment").isNull()),
+        ("type", kind.isNull() | ~kind.isin(*PROMOTION_TYPES)),
+        ("value", value.isNull() | (value < 0)),
+        ("percent_over_100", (kind == "percentage_discount") & (value > 100)),
+    ]
+    return upserts(changes.join(known, "segment_id", "left"), promotions, "promotion_id", rules,
+                   [("segment_id", lambda c: c.isNotNull())]).drop("_segment")
+
+
+def segment_upserts(changes: DataFrame, segments: DataFrame) -> DataFrame:
+    """Segment edits: name of 3..50 characters, a valid colour, a name no other segment has."""
+    color = F.col("color")
+    rules = [
+        ("name", length_outside(F.col("segment_name"), 3, 50)),
+        ("color", color.isNull() | ~color.rlike(COLOR_PATTERN)),
+    ]
+    return upserts(changes, segments, "segment_id", rules, [("segment_name", lambda c: c.isNotNull())])
+
+
+def user_upserts(changes: DataFrame, users: DataFrame) -> DataFrame:
+    """User edits: username of 4..25 characters, a well-formed e-mail, a known role,
+    and a username and e-mail no other user has."""
+    email, role = F.col("email"), F.col("role")
+    rules = [
+        ("username", length_outside(F.col("username"), 4, 25)),
+        ("email", is_empty(email) | ~well_formed_email(email)),
+        ("role", role.isNull() | ~role.isin(*USER_ROLES)),
+    ]
+    unique = [("username", lambda c: c.isNotNull()), ("email", lambda c: c.isNotNull() & (c != ""))]
+    return upserts(changes, users, "user_id", rules, unique)
 
 
 def apply_upserts(table: DataFrame, decided: DataFrame, key: str, fields: list[str]) -> DataFrame:
@@ -155,6 +205,34 @@ def purge_products(changes: DataFrame, products: DataFrame, items: DataFrame) ->
     return {"outcomes": outcomes, "products": products.join(gone, "product_id", "left_anti")}
 
 
+def purge_segments(changes: DataFrame, segments: DataFrame, memberships: DataFrame,
+                   promotions: DataFrame) -> dict[str, DataFrame]:
+    """Segment deletions: refused while the segment has members; a deleted
+    segment takes its promotions with it."""
+    outcomes = materialize(purge_outcomes(changes, segments, "segment_id", memberships), "segment_purges")
+    gone = outcomes.where(F.col("outcome") == "deleted").select("segment_id").distinct()
+    return {"outcomes": outcomes,
+            "customer_segments": segments.join(gone, "segment_id", "left_anti"),
+            "promotions": promotions.join(gone, "segment_id", "left_anti")}
+
+
+def delete_transactions(tx: DataFrame, items: DataFrame, transaction_ids: DataFrame) -> dict[str, DataFrame]:
+    """Remove sales and, with them, their lines."""
+    gone = transaction_ids.select("transaction_id").distinct()
+    return {"pos_transactions": tx.join(gone, "transaction_id", "left_anti"),
+            "transaction_items": items.join(gone, "transaction_id", "left_anti")}
+
+
+def delete_users(users: DataFrame, tx: DataFrame, user_ids: DataFrame) -> dict[str, DataFrame]:
+    """Remove application users; their sales stay, with the cashier cleared."""
+    gone = user_ids.select("user_id").distinct().withColumn("_gone", F.lit(True))
+    cleared = (tx.join(gone, "user_id", "left")
+               .withColumn("user_id", F.when(F.col("_gone"), F.lit(None).cast("bigint"))
+                           .otherwise(F.col("user_id")))
+               .select(*tx.columns))
+    return {"app_users": users.join(gone.drop("_gone"), "user_id", "left_anti"), "pos_transactions": cleared}
+
+
 PURGE_CUSTOMERS_SQL = """
 SELECT d.change_id, d.customer_id,
        CASE WHEN d.customer_id IS NULL OR d.customer_id NOT IN (SELECT customer_id FROM customers) THEN 'unknown'

@@ -281,3 +281,26 @@ UNION ALL
 SELECT 'email', email, count(*), list(customer_id ORDER BY customer_id)
 FROM customers WHERE email IS NOT NULL AND email <> '' GROUP BY email HAVING count(*) >= 2
 """
+
+
+def find_conflicts(changes: DataFrame, table: DataFrame, key: str, field: str,
+                   keep=lambda c: c.isNotNull()) -> DataFrame:
+    """Changes whose ``field`` value is held by another row of ``table`` (not the change's own key).
+
+    One row per (change_id, other id). ``keep`` says which values can
+    conflict at all (for example, non-empty e-mails).
+    """
+    return (_other_holders(changes, table, key, field, keep)
+            .select("change_id", "field", F.col("other_id").alias(f"other_{key}")))
+
+
+def batch_duplicates(changes: DataFrame, field: str, keep=lambda c: c.isNotNull()) -> DataFrame:
+    """Changes whose ``field`` value another change of the same batch also carries.
+
+    Values are counted with an aggregate (combined map-side) and joined
+    back, so a value carried by very many changes is one counted row.
+    """
+    rows = changes.where(keep(F.col(field)))
+    shared = rows.groupBy(field).agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    return rows.join(shared, field).select("change_id", F.lit(field).alias("field"),
+                                            F.col(field).cast("string").alias("value"), "holders")

@@ -41,9 +41,15 @@ class RankedClusters:
     buyers: int
 
 
-def cluster_buyers(scaled: DataFrame, k: int, starts: int = 10, seed: int = 42) -> RankedClusters:
-    """K-Means on the z-scores, clusters ranked by mean spend (0 = highest)."""
-    fit = clustering.kmeans(scaled, clustering.SCALED, k, starts=starts, seed=seed)
+def cluster_buyers(scaled: DataFrame, k: int, starts: int = 10, seed: int = 42,
+                   method: str = "mllib") -> RankedClusters:
+    """K-Means on the z-scores, clusters ranked by mean spend (0 = highest).
+
+    ``method`` is ``mllib`` (best of ``starts`` MLlib runs) or ``lloyd``
+    (one deterministic run started from buyers spread along (spend, id)).
+    """
+    fit = clustering.kmeans(scaled, clustering.SCALED, k, starts=starts, seed=seed, method=method,
+                            order=["monetary", "customer_id"])
     ranks = clustering.rank_clusters(fit.assigned, "cluster", "monetary")
     ranked = fit.assigned.join(F.broadcast(ranks), "cluster")
     return RankedClusters(ranked, fit, scaled.count())

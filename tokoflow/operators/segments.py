@@ -553,3 +553,18 @@ SELECT segment_id, segment_name, color,
        CAST(row_number() OVER (ORDER BY segment_name, segment_id) AS INTEGER) AS position
 FROM customer_segments
 """
+
+
+def customer_offers_nested(customers: DataFrame, memberships: DataFrame, segments: DataFrame,
+                           promotions: DataFrame) -> DataFrame:
+    """One row per customer with its segments, each with its promotions, as nested arrays.
+
+    The shape the till receives: ``segments`` is an array of (segment id,
+    name, promotions), ``promotions`` an array of (id, type, value).
+    """
+    flat = customer_offers(customers, memberships, segments, promotions)
+    per_segment = flat.groupBy("customer_id", "segment_id", "segment_name").agg(
+        F.sort_array(F.collect_list(F.when(F.col("promotion_id").isNotNull(), F.struct(
+            "promotion_id", "promotion_type", "promotion_value")))).alias("promotions"))
+    return per_segment.groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(F.struct("segment_id", "segment_name", "promotions"))).alias("segments"))

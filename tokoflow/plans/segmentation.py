@@ -28,14 +28,17 @@ def standardize_rfm(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
         .select("customer_id", *clustering.SCALED)
 
 
-def _clusters(spark: SparkSession, tables_dir: str, as_of, k: int) -> segmentation.RankedClusters:
+def _clusters(spark: SparkSession, tables_dir: str, as_of, k: int,
+              method: str = "mllib") -> segmentation.RankedClusters:
     t = Tables(spark, tables_dir)
-    return segmentation.cluster_buyers(segmentation.scaled_buyers(t.pos_transactions, t.customers, as_of), k)
+    return segmentation.cluster_buyers(segmentation.scaled_buyers(t.pos_transactions, t.customers, as_of), k,
+                                       method=method)
 
 
-def kmeans_rfm(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 3) -> DataFrame:
-    """Buyers' cluster labels from the best of ten K-Means starts."""
-    return _clusters(spark, tables_dir, as_of, k).fit.assigned.select("customer_id", "cluster")
+def kmeans_rfm(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 3,
+               method: str = "mllib") -> DataFrame:
+    """Buyers' cluster labels: best of ten MLlib starts, or one deterministic Lloyd run."""
+    return _clusters(spark, tables_dir, as_of, k, method).fit.assigned.select("customer_id", "cluster")
 
 
 def cluster_means(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 3) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS: dict[str, str] = {
     "customers": (
@@ -75,3 +76,20 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def read_table_jdbc(spark: SparkSession, url: str, name: str, key: str, partitions: int,
+                    properties: dict | None = None) -> DataFrame:
+    """Scan one table from a relational database, split on its integer key.
+
+    The key range is read first (one row), then ``partitions`` tasks read
+    key ranges in parallel; columns are cast to the declared schema.
+    """
+    props = dict(properties or {})
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {name}) b",
+                             properties=props).first()
+    lo, hi = (bounds["lo"], bounds["hi"]) if bounds and bounds["lo"] is not None else (0, 0)
+    raw = spark.read.jdbc(url, name, column=key, lowerBound=int(lo), upperBound=int(hi) + 1,
+                          numPartitions=partitions, properties=props)
+    schema = spark.createDataFrame([], SCHEMAS[name]).schema
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
