@@ -74,3 +74,18 @@ def test_resolve_products_odd_terms(spark, duck, tables_dir):
     sql = catalog.RESOLVE_PRODUCTS_SQL.replace(
         "VALUES ('PRD-007'), ('prd-007'), ('beras'), ('PRD-01'), (''), ('zzzz')", "VALUES " + values)
     assert_same_rows(got, duck, sql)
+
+
+def test_approx_daily_customers_bounds(spark, duck, tables_dir):
+    exact = {r[0]: (r[1], r[2]) for r in duck.execute("""
+        SELECT CAST(created_at AS DATE), count(DISTINCT transaction_id), count(DISTINCT customer_id)
+        FROM pos_transactions WHERE created_at IS NOT NULL GROUP BY 1""").fetchall()}
+    got = {r["sale_date"]: (r["transactions"], r["customers_approx"])
+           for r in reports.approx_daily_customers(spark, tables_dir).collect()}
+    assert set(got) == set(exact)
+    for day, (sales_count, customers) in exact.items():
+        assert got[day][0] == sales_count
+        if customers < 100:
+            assert got[day][1] == customers
+        else:
+            assert abs(got[day][1] - customers) <= 0.05 * customers

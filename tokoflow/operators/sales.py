@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, in_period, month_bounds, ntz, whole_days
 from ..functions.formatting import dash_if_blank, payment_label, rupiah
+from ..session import materialize
 from .windows import running_total
 
 GUEST_NAME = "Pelanggan Umum"  # shown for a sale without a known customer
@@ -366,9 +367,11 @@ def approx_daily_customers(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
     dated = tx.where(F.col("created_at").isNotNull()).select(
         "transaction_id", "customer_id", F.to_date("created_at").alias("sale_date"))
     sales = distinct_sales(dated)
-    per_day = sales.groupBy("sale_date").agg(
+    # One row per day, staged once: both the result and the choice of small
+    # days read it, so the sketch aggregation runs a single time.
+    per_day = materialize(sales.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("transactions"),
-        F.approx_count_distinct("customer_id", rsd).alias("_approx"))
+        F.approx_count_distinct("customer_id", rsd).alias("_approx")), "daily_estimates")
     small = per_day.where(F.col("_approx") < EXACT_BELOW).select("sale_date")
     exact = (dated.where(F.col("customer_id").isNotNull())
              .join(small, "sale_date", "left_semi")
