@@ -86,3 +86,16 @@ def test_rupiah_and_labels(spark):
     methods = spark.createDataFrame([("cash",), ("card",), ("qris",), ("",), (None,), (" card",), ("TUNAI",)],
                                     "m string").select(payment_label(F.col("m")).alias("l")).collect()
     assert [r["l"] for r in methods] == ["Tunai", "Kartu", "QRIS", "-", "-", " card", "Tunai".capitalize()]
+
+
+def test_approx_customers_large_and_small_days(spark):
+    t0, t1 = dt.datetime(2025, 6, 1, 9, 0), dt.datetime(2025, 6, 2, 9, 0)
+    rows = [(i, i % 5000, 1, Decimal("1"), Decimal("0"), "cash", None, t0) for i in range(8000)]
+    rows += [(10_000 + i, i % 40, 1, Decimal("1"), Decimal("0"), "cash", None, t1) for i in range(90)]
+    rows += [(10_000, 0, 1, Decimal("1"), Decimal("0"), "cash", None, t1)]          # a resent copy
+    rows += [(20_000, None, 1, Decimal("1"), Decimal("0"), "cash", None, t1)]       # a guest
+    got = {r["sale_date"]: (r["transactions"], r["customers_approx"])
+           for r in sales.approx_daily_customers(spark.createDataFrame(rows, SCHEMAS["pos_transactions"])).collect()}
+    assert got[dt.date(2025, 6, 2)] == (91, 40)
+    assert got[dt.date(2025, 6, 1)][0] == 8000
+    assert abs(got[dt.date(2025, 6, 1)][1] - 5000) <= 250
