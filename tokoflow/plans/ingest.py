@@ -67,6 +67,9 @@ def ingest_summary(sales: DataFrame, lines: DataFrame) -> DataFrame:
     return summary.where((F.col("sales") > 0) | F.col("sale_month").isNull())
 
 
+WRITERS_PER_MONTH = 16
+
+
 def _append_new(df: DataFrame, path: str, key: str) -> None:
     """Append rows whose key the month-partitioned target does not hold yet.
 
@@ -81,7 +84,12 @@ def _append_new(df: DataFrame, path: str, key: str) -> None:
                 .where(F.col("sale_month").isin(months))
                 .select(key))
         df = df.join(held, key, "left_anti")
-    df.write.mode("append").partitionBy("sale_month").parquet(path)
+    # Each month is spread over WRITERS_PER_MONTH tasks by a hash of the key:
+    # a busy month is not written by one task, and no task opens a file
+    # for every month.
+    spread = F.pmod(F.xxhash64(key), F.lit(WRITERS_PER_MONTH))
+    (df.repartition("sale_month", spread)
+     .write.mode("append").partitionBy("sale_month").parquet(path))
 
 
 def ingest_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so naive timestamps are never shifted,
 # adaptive execution for runtime re-planning (partition coalescing and
-# skew-join splitting), and Arrow for the few pandas-backed steps.
+# skew-join splitting), Arrow for the few pandas-backed steps, and the
+# RocksDB state store, which keeps large streaming state (deduplication
+# keys) on disk instead of in the executors' heap.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
