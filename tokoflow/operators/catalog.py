@@ -186,6 +186,7 @@ def paginate(df: DataFrame, order: list, page: int, per_page: int) -> DataFrame:
 
 
 def paginate_customers(customers: DataFrame, page: int = 3, per_page: int = 20) -> DataFrame:
+    """One page of the customer list ordered by (name, id)."""
     rows = customers.select("customer_id", "name")
     return paginate(rows, [F.col("name").asc_nulls_last(), F.col("customer_id")], page, per_page)
 

@@ -67,6 +67,7 @@ FROM r, st
 
 
 def squared_distance(columns: list[str], center: list[float]) -> Column:
+    """Squared Euclidean distance of the row's ``columns`` to a fixed ``center``."""
     return sum(((F.col(c) - F.lit(float(x))) ** 2 for c, x in zip(columns, center)), F.lit(0.0))
 
 

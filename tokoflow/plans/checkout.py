@@ -11,10 +11,12 @@ from ..sources.tables import Tables
 
 
 def build_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cart lines from till scans: net quantity per cart and product."""
     return ops.build_carts(Tables(spark, tables_dir).scans)
 
 
 def validate_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each checkout request, valid or with the first reason it is refused."""
     t = Tables(spark, tables_dir)
     return ops.validate_carts(t.carts, t.customers, t.products)
 
@@ -24,26 +26,31 @@ def _valid_lines(t: Tables) -> DataFrame:
 
 
 def price_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid carts priced at the catalogue price."""
     t = Tables(spark, tables_dir)
     return ops.price_carts(_valid_lines(t), t.products)
 
 
 def best_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best single promotion each valid cart's customer is entitled to."""
     t = Tables(spark, tables_dir)
     return ops.best_discount(ops.price_carts(_valid_lines(t), t.products), t.carts,
                              t.segment_memberships, t.promotions)
 
 
 def settle_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid carts with the discount capped at gross and the net amount."""
     return ops.settle_carts(best_discount(spark, tables_dir))
 
 
 def admit_by_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which valid carts the stock admits, in arrival order."""
     t = Tables(spark, tables_dir)
     return ops.admit_by_stock(t.carts, _valid_lines(t), t.products)
 
 
 def apply_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock per product after the admitted carts."""
     t = Tables(spark, tables_dir)
     lines = _valid_lines(t)
     return ops.apply_stock(t.products, lines, ops.admit_by_stock(t.carts, lines, t.products))

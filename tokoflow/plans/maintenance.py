@@ -20,6 +20,7 @@ PRODUCT_FIELDS = ["sku", "name", "description", "price", "stock", "category", "u
 
 
 def upsert_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply customer edits; publish the customer table and a quarantine of refused edits."""
     t = Tables(spark, tables_dir)
     customers = t.customers
     decided = materialize(ops.customer_upserts(t.customer_changes, customers), "customer_upserts")
@@ -34,6 +35,7 @@ def upsert_customers(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def upsert_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply catalogue edits; publish the product table and a quarantine of refused edits."""
     t = Tables(spark, tables_dir)
     products = t.products
     decided = materialize(ops.product_upserts(t.product_changes, products), "product_upserts")
@@ -48,6 +50,7 @@ def upsert_products(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def purge_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply customer deletions (refused while they have sales) with their memberships."""
     t = Tables(spark, tables_dir)
     done = ops.purge_customers(t.customer_changes, t.customers, t.pos_transactions, t.segment_memberships)
     out_dir = out_dir or new_run_dir(spark, "purge_customers")
@@ -56,6 +59,7 @@ def purge_customers(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def purge_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply product deletions (refused once a product was sold)."""
     t = Tables(spark, tables_dir)
     done = ops.purge_products(t.product_changes, t.products, t.transaction_items)
     out_dir = out_dir or new_run_dir(spark, "purge_products")

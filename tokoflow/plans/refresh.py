@@ -46,6 +46,7 @@ def fold(stored: DataFrame, new_totals: DataFrame) -> DataFrame:
 
 
 def with_recency(totals: DataFrame, as_of) -> DataFrame:
+    """Stored totals with recency measured at ``as_of``."""
     return totals.select("customer_id", whole_days(F.col("last_purchase"), ntz(as_of)).alias("recency"),
                          "frequency", "monetary", "last_purchase")
 

@@ -23,6 +23,7 @@ RESULT_SCHEMA = ("customer_id bigint, segment_id bigint, segment_name string, cl
 
 
 def standardize_rfm(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Population z-scores of buyers' recency, frequency and spend."""
     t = Tables(spark, tables_dir)
     return clustering.standardize(segmentation.buyer_features(t.pos_transactions, t.customers, as_of)) \
         .select("customer_id", *clustering.SCALED)
@@ -42,6 +43,7 @@ def kmeans_rfm(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 3,
 
 
 def cluster_means(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 3) -> DataFrame:
+    """Per cluster rank: buyers and their mean unscaled recency, frequency and spend."""
     return clustering.cluster_means(_clusters(spark, tables_dir, as_of, k).ranked)
 
 
@@ -70,12 +72,14 @@ def _single_segment_points(spark: SparkSession, tables_dir: str, as_of) -> DataF
 
 
 def silhouette_score(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Exact mean silhouette of the current segments in scaled RFM space."""
     points = _single_segment_points(spark, tables_dir, as_of)
     return clustering.silhouette(points, "customer_id", "segment_id", clustering.SCALED)
 
 
 def silhouette_sampled(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                        sample_size: int = clustering.SAMPLE_SIZE) -> DataFrame:
+    """Mean silhouette of the current segments, from a fixed sample when large."""
     points = _single_segment_points(spark, tables_dir, as_of)
     return clustering.silhouette_sampled(points, "customer_id", "segment_id", clustering.SCALED,
                                          sample_size=sample_size)

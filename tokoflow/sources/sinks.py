@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def snapshot_path(root: str, snapshot_id: str, name: str) -> str:
+    """Folder of table ``name`` in snapshot ``snapshot_id`` under ``root``."""
     return os.path.join(root, "snapshots", snapshot_id, name)
 
 
