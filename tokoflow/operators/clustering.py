@@ -59,9 +59,9 @@ r AS (SELECT s.customer_id,
 st AS (SELECT avg(recency) AS mr, stddev_pop(recency) AS sr, avg(frequency) AS mf,
               stddev_pop(frequency) AS sf, avg(monetary) AS mm, stddev_pop(monetary) AS sm FROM r)
 SELECT customer_id,
-       CASE WHEN sr = 0 OR sr IS NULL THEN 0.0 ELSE (recency - mr) / sr END AS recency_z,
-       CASE WHEN sf = 0 OR sf IS NULL THEN 0.0 ELSE (frequency - mf) / sf END AS frequency_z,
-       CASE WHEN sm = 0 OR sm IS NULL THEN 0.0 ELSE (monetary - mm) / sm END AS monetary_z
+       round(CASE WHEN sr = 0 OR sr IS NULL THEN 0.0 ELSE (recency - mr) / sr END, 9) AS recency_z,
+       round(CASE WHEN sf = 0 OR sf IS NULL THEN 0.0 ELSE (frequency - mf) / sf END, 9) AS frequency_z,
+       round(CASE WHEN sm = 0 OR sm IS NULL THEN 0.0 ELSE (monetary - mm) / sm END, 9) AS monetary_z
 FROM r, st
 """
 
@@ -191,9 +191,9 @@ def cluster_means(ranked: DataFrame) -> DataFrame:
     """Per cluster rank: customers and mean unscaled recency, frequency, spend."""
     return ranked.groupBy("cluster_rank").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.avg("recency").alias("recency_mean"),
-        F.avg("frequency").alias("frequency_mean"),
-        F.avg("monetary").cast("double").alias("monetary_mean"))
+        F.round(F.avg("recency"), 9).alias("recency_mean"),
+        F.round(F.avg("frequency"), 9).alias("frequency_mean"),
+        F.round(F.avg("monetary").cast("double"), 6).alias("monetary_mean"))
 
 
 # ---------------------------------------------------------------- silhouette

@@ -178,9 +178,9 @@ def turnover_comparison(tx: DataFrame, cutoff) -> DataFrame:
     after = F.col("after").cast("double")
     return totals.withColumn(
         "change_pct",
-        F.when(F.col("before") > 0, (after - before) / before * 100.0)
-        .when(F.col("after") > 0, F.lit(100.0))
-        .otherwise(F.lit(0.0)))
+        F.round(F.when(F.col("before") > 0, (after - before) / before * 100.0)
+                .when(F.col("after") > 0, F.lit(100.0))
+                .otherwise(F.lit(0.0)), 9))
 
 
 TURNOVER_COMPARISON_SQL = """
@@ -189,8 +189,8 @@ WITH t AS (
          coalesce(sum(CASE WHEN created_at >= TIMESTAMP '2025-05-01' THEN total_amount END), 0) AS after
   FROM (SELECT DISTINCT * FROM pos_transactions WHERE created_at IS NOT NULL))
 SELECT before, after,
-       CASE WHEN before > 0 THEN (CAST(after AS DOUBLE) - CAST(before AS DOUBLE)) / CAST(before AS DOUBLE) * 100
-            WHEN after > 0 THEN 100.0 ELSE 0.0 END AS change_pct
+       round(CASE WHEN before > 0 THEN (CAST(after AS DOUBLE) - CAST(before AS DOUBLE)) / CAST(before AS DOUBLE) * 100
+                  WHEN after > 0 THEN 100.0 ELSE 0.0 END, 9) AS change_pct
 FROM t
 """
 

@@ -125,29 +125,32 @@ def segment_profile(member_features: DataFrame) -> DataFrame:
         F.max("frequency").alias("frequency_max"), F.stddev_samp("frequency").alias("frequency_std"),
         F.avg(mon).alias("monetary_mean"), F.min(mon).alias("monetary_min"),
         F.max(mon).alias("monetary_max"), F.stddev_samp(mon.cast("double")).alias("monetary_std"))
+    # Statistics are rounded (9 decimals, 6 for rupiah amounts) so that the
+    # order in which tasks combine partial sums cannot change the result.
     return agg.select(
         "segment_id", "segment_name", "color", "members",
-        F.coalesce(F.col("recency_mean"), F.lit(-1.0)).alias("recency_mean"),
+        F.round(F.coalesce(F.col("recency_mean"), F.lit(-1.0)), 9).alias("recency_mean"),
         F.coalesce(F.col("recency_min"), F.lit(-1)).cast("bigint").alias("recency_min"),
         F.coalesce(F.col("recency_max"), F.lit(-1)).cast("bigint").alias("recency_max"),
-        F.coalesce(F.col("recency_std"), F.lit(0.0)).alias("recency_std"),
-        "frequency_mean", "frequency_min", "frequency_max",
-        F.coalesce(F.col("frequency_std"), F.lit(0.0)).alias("frequency_std"),
-        F.col("monetary_mean").cast("double").alias("monetary_mean"),
+        F.round(F.coalesce(F.col("recency_std"), F.lit(0.0)), 9).alias("recency_std"),
+        F.round("frequency_mean", 9).alias("frequency_mean"), "frequency_min", "frequency_max",
+        F.round(F.coalesce(F.col("frequency_std"), F.lit(0.0)), 9).alias("frequency_std"),
+        F.round(F.col("monetary_mean").cast("double"), 6).alias("monetary_mean"),
         "monetary_min", "monetary_max",
-        F.coalesce(F.col("monetary_std"), F.lit(0.0)).alias("monetary_std"))
+        F.round(F.coalesce(F.col("monetary_std"), F.lit(0.0)), 6).alias("monetary_std"))
 
 
 SEGMENT_PROFILE_SQL = _MEMBER_RFM_CTE + """
 SELECT segment_id, segment_name, color, count(*) AS members,
-       coalesce(avg(CASE WHEN recency <> -1 THEN recency END), -1) AS recency_mean,
+       round(coalesce(avg(CASE WHEN recency <> -1 THEN recency END), -1), 9) AS recency_mean,
        coalesce(min(CASE WHEN recency <> -1 THEN recency END), -1) AS recency_min,
        coalesce(max(CASE WHEN recency <> -1 THEN recency END), -1) AS recency_max,
-       coalesce(stddev_samp(CASE WHEN recency <> -1 THEN recency END), 0) AS recency_std,
-       avg(frequency) AS frequency_mean, min(frequency) AS frequency_min,
-       max(frequency) AS frequency_max, coalesce(stddev_samp(frequency), 0) AS frequency_std,
-       CAST(avg(monetary) AS DOUBLE) AS monetary_mean, min(monetary) AS monetary_min,
-       max(monetary) AS monetary_max, coalesce(stddev_samp(CAST(monetary AS DOUBLE)), 0) AS monetary_std
+       round(coalesce(stddev_samp(CASE WHEN recency <> -1 THEN recency END), 0), 9) AS recency_std,
+       round(avg(frequency), 9) AS frequency_mean, min(frequency) AS frequency_min,
+       max(frequency) AS frequency_max, round(coalesce(stddev_samp(frequency), 0), 9) AS frequency_std,
+       round(CAST(avg(monetary) AS DOUBLE), 6) AS monetary_mean, min(monetary) AS monetary_min,
+       max(monetary) AS monetary_max,
+       round(coalesce(stddev_samp(CAST(monetary AS DOUBLE)), 0), 6) AS monetary_std
 FROM mr GROUP BY segment_id, segment_name, color
 """
 
@@ -444,13 +447,13 @@ def rank_groups(member_features: DataFrame, group: str = "segment_id") -> DataFr
     """
     means = (member_features.groupBy(group)
              .agg(F.count(F.lit(1)).alias("members"),
-                  F.avg("monetary").cast("double").alias("monetary_mean")))
+                  F.round(F.avg("monetary").cast("double"), 6).alias("monetary_mean")))
     order = Window.orderBy(F.col("monetary_mean").desc(), F.col(group))
     return means.withColumn("rank", (F.row_number().over(order) - 1).cast("int"))
 
 
 RANK_CLUSTERS_SQL = _MEMBER_RFM_CTE + """
-SELECT segment_id, count(*) AS members, CAST(avg(monetary) AS DOUBLE) AS monetary_mean,
+SELECT segment_id, count(*) AS members, round(CAST(avg(monetary) AS DOUBLE), 6) AS monetary_mean,
        CAST(row_number() OVER (ORDER BY avg(monetary) DESC, segment_id) - 1 AS INTEGER) AS rank
 FROM mr WHERE frequency > 0 GROUP BY segment_id
 """

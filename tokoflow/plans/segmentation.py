@@ -26,7 +26,7 @@ def standardize_rfm(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
     """Population z-scores of buyers' recency, frequency and spend."""
     t = Tables(spark, tables_dir)
     return clustering.standardize(segmentation.buyer_features(t.pos_transactions, t.customers, as_of)) \
-        .select("customer_id", *clustering.SCALED)
+        .select("customer_id", *[F.round(c, 9).alias(c) for c in clustering.SCALED])
 
 
 def _clusters(spark: SparkSession, tables_dir: str, as_of, k: int,
