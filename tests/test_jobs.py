@@ -52,3 +52,23 @@ def test_catalog_positions_and_skus(spark, tmp_path):
     assert (rows[0]["sku"], rows[0]["name"], rows[0]["unit"]) == ("PRD-001", "Beras 5kg", "karung")
     assert (rows[998]["sku"], rows[999]["sku"], rows[1000]["sku"]) == ("PRD-999", "PRD-1000", "PRD-1001")
     assert rows[1]["unit"] == "pcs" and str(rows[1]["price"]) == "1000.50"
+
+
+def test_write_sales_is_idempotent_and_partitioned(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tokoflow.sources.sinks import write_sales
+    from tokoflow.sources.tables import SCHEMAS
+    sales_rows = [(1, 5, 1, Decimal("10"), Decimal("0"), "cash", None, dt.datetime(2025, 10, 31, 23, 0)),
+                  (2, 6, 1, Decimal("20"), Decimal("0"), "qris", None, dt.datetime(2025, 11, 1, 8, 0))]
+    line_rows = [(100, 1, 7, 2, Decimal("5")), (200, 2, 7, 1, Decimal("20"))]
+    sales_df = spark.createDataFrame(sales_rows, SCHEMAS["pos_transactions"])
+    lines_df = spark.createDataFrame(line_rows, SCHEMAS["transaction_items"])
+    write_sales(sales_df, lines_df, str(tmp_path))
+    write_sales(sales_df, lines_df, str(tmp_path))
+    sales = spark.read.parquet(str(tmp_path / "pos_transactions"))
+    lines = spark.read.parquet(str(tmp_path / "transaction_items"))
+    assert sales.count() == 2 and lines.count() == 2
+    months = {r["item_id"]: str(r["sale_month"]) for r in lines.collect()}
+    assert months == {100: "2025-10-01", 200: "2025-11-01"}

@@ -89,6 +89,11 @@ FROM r JOIN customers c ON c.customer_id = r.customer_id
 """
 
 
+def filter_period(tx: DataFrame, start=None, end=None) -> DataFrame:
+    """Rows with ``start <= created_at < end + 1 day`` (either bound optional), pushed to the scan."""
+    return tx.where(in_period(F.col("created_at"), start, end))
+
+
 def period_sales(tx: DataFrame, start=None, end=None) -> DataFrame:
     """Distinct sales with ``start <= created_at < end + 1 day``."""
     return distinct_sales(tx.where(in_period(F.col("created_at"), start, end)))

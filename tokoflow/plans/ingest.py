@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators.sales import distinct_sales
 from ..session import materialize, new_run_dir
+from ..sources.sinks import append_by_month
 from ..sources.tables import SCHEMAS, Tables
 
 
@@ -67,31 +68,6 @@ def ingest_summary(sales: DataFrame, lines: DataFrame) -> DataFrame:
     return summary.where((F.col("sales") > 0) | F.col("sale_month").isNull())
 
 
-WRITERS_PER_MONTH = 16
-
-
-def _append_new(df: DataFrame, path: str, key: str) -> None:
-    """Append rows whose key the month-partitioned target does not hold yet.
-
-    Only the target's months that this input touches are read (partition
-    pruning on ``sale_month``), so the check costs the size of the input's
-    months, not of the whole history.
-    """
-    spark = df.sparkSession
-    if os.path.exists(path) or "://" in path:
-        months = [r["sale_month"] for r in df.select("sale_month").distinct().collect()]  # months
-        held = (spark.read.parquet(path)
-                .where(F.col("sale_month").isin(months))
-                .select(key))
-        df = df.join(held, key, "left_anti")
-    # Each month is spread over WRITERS_PER_MONTH tasks by a hash of the key:
-    # a busy month is not written by one task, and no task opens a file
-    # for every month.
-    spread = F.pmod(F.xxhash64(key), F.lit(WRITERS_PER_MONTH))
-    (df.repartition("sale_month", spread)
-     .write.mode("append").partitionBy("sale_month").parquet(path))
-
-
 def ingest_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                  source_dir: str | None = None) -> DataFrame:
     """Ingest ``pos_transactions`` and ``transaction_items`` of ``source_dir``."""
@@ -102,9 +78,9 @@ def ingest_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     out_dir = out_dir or new_run_dir(spark, "ingest_sales")
     sale_cols = [f.split()[0] for f in SCHEMAS["pos_transactions"].split(", ")]
     line_cols = [f.split()[0] for f in SCHEMAS["transaction_items"].split(", ")]
-    _append_new(sales.where(F.col("reason").isNull()).select(*sale_cols, "sale_month"),
+    append_by_month(sales.where(F.col("reason").isNull()).select(*sale_cols, "sale_month"),
                 os.path.join(out_dir, "pos_transactions"), "transaction_id")
-    _append_new(lines.where(F.col("reason").isNull()).select(*line_cols, "sale_month"),
+    append_by_month(lines.where(F.col("reason").isNull()).select(*line_cols, "sale_month"),
                 os.path.join(out_dir, "transaction_items"), "item_id")
     sales.where(F.col("reason").isNotNull()).select(*sale_cols, "reason") \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", "pos_transactions"))

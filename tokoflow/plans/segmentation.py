@@ -42,9 +42,10 @@ def kmeans_rfm(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 3,
     return _clusters(spark, tables_dir, as_of, k, method).fit.assigned.select("customer_id", "cluster")
 
 
-def cluster_means(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 3) -> DataFrame:
+def cluster_means(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 3,
+                  method: str = "mllib") -> DataFrame:
     """Per cluster rank: buyers and their mean unscaled recency, frequency and spend."""
-    return clustering.cluster_means(_clusters(spark, tables_dir, as_of, k).ranked)
+    return clustering.cluster_means(_clusters(spark, tables_dir, as_of, k, method).ranked)
 
 
 def kmeans_k_sweep(spark: SparkSession, tables_dir: str, as_of=AS_OF, ks=(3, 4, 5)) -> DataFrame:
@@ -85,9 +86,9 @@ def silhouette_sampled(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                                          sample_size=sample_size)
 
 
-def _assignment(spark: SparkSession, tables_dir: str, as_of, k: int):
+def _assignment(spark: SparkSession, tables_dir: str, as_of, k: int, method: str = "mllib"):
     t = Tables(spark, tables_dir)
-    clusters = _clusters(spark, tables_dir, as_of, k)
+    clusters = _clusters(spark, tables_dir, as_of, k, method)
     if clusters.buyers < k:
         return None
     return segmentation.assign_segments(t.customers, t.customer_segments, clusters, k, as_of)
@@ -121,12 +122,12 @@ def membership_changes(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int
 
 
 def segment_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      as_of=AS_OF, k: int = 3) -> DataFrame:
+                      as_of=AS_OF, k: int = 3, method: str = "mllib") -> DataFrame:
     """Run the segmentation and replace all memberships as one snapshot.
 
     With fewer than k buyers nothing is written and the result is empty.
     """
-    done = _assignment(spark, tables_dir, as_of, k)
+    done = _assignment(spark, tables_dir, as_of, k, method)
     if done is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
     out_dir = out_dir or new_run_dir(spark, "segment_customers")

@@ -13,6 +13,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def snapshot_path(root: str, snapshot_id: str, name: str) -> str:
@@ -62,3 +63,44 @@ def export_report(df: DataFrame, path: str, fmt: str) -> int:
     else:
         raise ValueError(f"unknown export format {fmt!r}")
     return back.count()
+
+
+# Each month of a month-partitioned table is written by this many tasks,
+# chosen by a hash of the row key: a busy month is not written by a single
+# task, and no task opens a file in every month.
+WRITERS_PER_MONTH = 16
+
+
+def append_by_month(df: DataFrame, path: str, key: str, month: str = "sale_month") -> None:
+    """Append rows whose ``key`` the month-partitioned table at ``path`` does not hold yet.
+
+    Only the months present in ``df`` are read back for the check (partition
+    pruning), so appending the same rows again adds nothing.
+    """
+    spark = df.sparkSession
+    if os.path.exists(path) or "://" in path:
+        months = [r[month] for r in df.select(month).distinct().collect()]   # one row per month
+        held = spark.read.parquet(path).where(F.col(month).isin(months)).select(key)
+        df = df.join(held, key, "left_anti")
+    spread = F.pmod(F.xxhash64(key), F.lit(WRITERS_PER_MONTH))
+    df.repartition(month, spread).write.mode("append").partitionBy(month).parquet(path)
+
+
+def write_sales(sales: DataFrame, lines: DataFrame, root: str) -> None:
+    """Append sales and their lines to ``root``/pos_transactions and transaction_items by sale month.
+
+    ``sales`` needs ``transaction_id`` and ``created_at``; ``lines`` needs
+    ``item_id`` and ``transaction_id`` and takes the month of its sale.
+    """
+    dated = sales.withColumn("sale_month", F.trunc("created_at", "month"))
+    months = dated.select("transaction_id", "sale_month")
+    append_by_month(dated, os.path.join(root, "pos_transactions"), "transaction_id")
+    append_by_month(lines.join(months, "transaction_id"), os.path.join(root, "transaction_items"), "item_id")
+
+
+def replace_memberships(memberships: DataFrame, root: str, segments: DataFrame | None = None) -> str:
+    """Publish a new membership table (and optionally segment table) as one snapshot."""
+    tables = {"segment_memberships": memberships}
+    if segments is not None:
+        tables["customer_segments"] = segments
+    return publish_snapshot(root, tables)
