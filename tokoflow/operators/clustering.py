@@ -282,11 +282,12 @@ def _sample_sums(points: DataFrame, sample: pd.DataFrame, width: int, rows: int)
     merge a small input into one task).
     """
     points = points.repartition(_compute_partitions(points, rows))
-    s_points = _feature_matrix(sample, width)
-    s_own = sample["cluster"].to_numpy()
-    s_ids = sample["point_id"].to_numpy()
+    # Shipped once per executor as a broadcast variable (bounded by SAMPLE_SIZE rows).
+    shared = points.sparkSession.sparkContext.broadcast(
+        (_feature_matrix(sample, width), sample["cluster"].to_numpy(), sample["point_id"].to_numpy()))
 
     def per_partition(batches):
+        s_points, s_own, s_ids = shared.value
         total = None
         for pdf in batches:
             if pdf.empty:
