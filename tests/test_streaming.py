@@ -17,15 +17,14 @@ from .compare import rows_of
 
 
 def _arrive(spark, rows, schema, folder, chunk):
-    """Write ``rows`` as consecutive files of ``chunk`` rows, in arrival order."""
+    """Write ``rows`` as consecutive files of ``chunk`` rows whose modification times follow arrival."""
     os.makedirs(folder, exist_ok=True)
     for i in range(0, len(rows), chunk):
+        before = set(os.listdir(folder))
         spark.createDataFrame(rows[i:i + chunk], schema).coalesce(1).write.mode("append").parquet(folder)
-        stamp = 1_700_000_000 + i
-        for name in os.listdir(folder):
-            path = os.path.join(folder, name)
-            if name.endswith(".parquet") and os.path.getmtime(path) > stamp + 10_000_000:
-                os.utime(path, (stamp, stamp))
+        stamp = 1_700_000_000 + len(before)
+        for name in set(os.listdir(folder)) - before:
+            os.utime(os.path.join(folder, name), (stamp, stamp))
 
 
 T0 = dt.datetime(2025, 11, 3, 9, 0, 0)

@@ -70,11 +70,6 @@ def known_memberships(memberships: DataFrame, customers: DataFrame,
             .join(segments.select("segment_id", "segment_name", "color"), "segment_id"))
 
 
-def customer_rfm(tx: DataFrame, as_of) -> DataFrame:
-    """RFM per customer id with any customer_id, guests excluded."""
-    return rfm(tx, as_of)
-
-
 def member_rfm(memberships: DataFrame, segments: DataFrame, customers: DataFrame,
                tx: DataFrame, as_of) -> DataFrame:
     """RFM for every known membership; members who never bought get -1, 0, 0."""
