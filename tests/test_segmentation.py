@@ -109,3 +109,10 @@ def test_admission_equals_sequential_on_random_carts(spark, carts, stocks):
                                                                  sequential_lines=limit).collect()
                if r["admitted"]}
         assert got == expect
+
+
+def test_k_sweep_laws(spark, tables_dir):
+    rows = segmentation.kmeans_k_sweep(spark, tables_dir).orderBy("k").collect()
+    assert [r["k"] for r in rows] == [3, 4, 5]
+    assert all(-1 <= r["silhouette"] <= 1 and r["smallest"] >= 1 for r in rows)
+    assert all(b["inertia"] <= 1.02 * a["inertia"] for a, b in zip(rows, rows[1:]))
