@@ -72,3 +72,11 @@ def test_write_sales_is_idempotent_and_partitioned(spark, tmp_path):
     assert sales.count() == 2 and lines.count() == 2
     months = {r["item_id"]: str(r["sale_month"]) for r in lines.collect()}
     assert months == {100: "2025-10-01", 200: "2025-11-01"}
+
+
+def test_command_line_lists_every_job():
+    from tokoflow.__main__ import jobs
+    names = set(jobs())
+    assert {"rfm", "turnover_report", "segment_customers", "checkout", "upsert_customers",
+            "ingest_sales", "rfm_refresh", "export_reports"} <= names
+    assert all(fn.__doc__ for fn in jobs().values())
