@@ -3,9 +3,9 @@
 The flow is: buyers' RFM features (one shuffle by customer), population
 z-scores (a one-row statistics broadcast), K-Means (MLlib; only centroids
 reach the driver), ranking of clusters by mean spend (k rows), and a label
-per rank from the existing segments (k rows). The features are
-checkpointed before clustering so the many K-Means passes read them
-instead of recomputing them from sales.
+per rank from the existing segments (k rows). The features are written
+once as a Parquet stage in the checkpoint folder before clustering, so the
+many K-Means passes read them instead of recomputing them from sales.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def buyer_features(tx: DataFrame, customers: DataFrame, as_of) -> DataFrame:
 
 
 def scaled_buyers(tx: DataFrame, customers: DataFrame, as_of) -> DataFrame:
-    """Buyer features with population z-scores, checkpointed for repeated passes."""
+    """Buyer features with population z-scores, staged once for the repeated K-Means passes."""
     return materialize(clustering.standardize(buyer_features(tx, customers, as_of)), "scaled_buyers")
 
 
