@@ -46,6 +46,8 @@ CASES = [
     (reports.search_products, catalog.SEARCH_PRODUCTS_SQL),
     (reports.resolve_products, catalog.RESOLVE_PRODUCTS_SQL),
     (reports.paginate_customers, catalog.PAGINATE_CUSTOMERS_SQL),
+    (reports.segment_member_pages, catalog.SEGMENT_MEMBER_PAGES_SQL),
+    (reports.ledger_pages, catalog.LEDGER_PAGES_SQL),
     (reports.list_users, catalog.LIST_USERS_SQL),
     (reports.low_stock, catalog.LOW_STOCK_SQL),
     (reports.stock_bands, catalog.STOCK_BANDS_SQL),

@@ -250,3 +250,28 @@ def lookup_rows(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
     return (wanted.join(table.withColumn("found", F.lit(True)), key, "left")
             .withColumn("found", F.coalesce("found", F.lit(False))))
+
+
+SEGMENT_MEMBER_PAGES_SQL = """
+WITH m AS (SELECT customer_id, name, phone, email FROM customers c
+           WHERE EXISTS (SELECT 1 FROM segment_memberships s WHERE s.customer_id = c.customer_id
+                         AND s.segment_id = 3)),
+n AS (SELECT *, row_number() OVER (ORDER BY name, customer_id) AS rn FROM m)
+SELECT customer_id, name, phone, email, rn AS row_number, (SELECT count(*) FROM m) AS total
+FROM n WHERE rn BETWEEN 1 AND 20
+"""
+
+LEDGER_PAGES_SQL = """
+WITH l AS (
+  SELECT s.transaction_id, s.created_at, s.customer_id, coalesce(c.name, 'Pelanggan Umum') AS customer_name,
+         u.username AS cashier, s.payment_method, s.total_amount, s.discount_amount,
+         s.total_amount + coalesce(s.discount_amount, 0) AS gross
+  FROM (SELECT DISTINCT * FROM pos_transactions
+        WHERE created_at >= TIMESTAMP '2025-11-01' AND created_at < TIMESTAMP '2025-12-01') s
+  LEFT JOIN customers c ON c.customer_id = s.customer_id
+  LEFT JOIN app_users u ON u.user_id = s.user_id),
+n AS (SELECT *, row_number() OVER (ORDER BY created_at DESC, transaction_id DESC) AS rn FROM l)
+SELECT transaction_id, created_at, customer_id, customer_name, cashier, payment_method, total_amount,
+       discount_amount, gross, rn AS row_number, (SELECT count(*) FROM l) AS total
+FROM n WHERE rn BETWEEN 1 AND 10
+"""

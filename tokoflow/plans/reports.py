@@ -7,6 +7,7 @@ returns the report as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import catalog, quality, sales, segments
 from ..sources.tables import Tables
@@ -335,3 +336,18 @@ def find_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phone numbers and e-mails held by more than one customer."""
     return quality.duplicate_customers(Tables(spark, tables_dir).customers)
+
+
+def segment_member_pages(spark: SparkSession, tables_dir: str, segment_id: int = 3, page: int = 1,
+                         per_page: int = 20) -> DataFrame:
+    """One page of a segment's member list, by name, with running numbers and the total."""
+    t = Tables(spark, tables_dir)
+    members = segments.segment_members(t.customers, t.segment_memberships, segment_id)
+    return catalog.paginate(members, [F.col("name").asc_nulls_last(), F.col("customer_id")], page, per_page)
+
+
+def ledger_pages(spark: SparkSession, tables_dir: str, start=LEDGER_PERIOD[0], end=LEDGER_PERIOD[1],
+                 page: int = 1, per_page: int = 10) -> DataFrame:
+    """One page of the period ledger, newest first, with running numbers and the total."""
+    rows = transaction_ledger(spark, tables_dir, start, end)
+    return catalog.paginate(rows, [F.col("created_at").desc(), F.col("transaction_id").desc()], page, per_page)
