@@ -20,6 +20,7 @@ CASES = [
     (jobs.price_carts, ops.PRICE_CARTS_SQL),
     (jobs.best_discount, ops.BEST_DISCOUNT_SQL),
     (jobs.settle_carts, ops.SETTLE_CARTS_SQL),
+    (jobs.checkout_preview, ops.PREVIEW_DISCOUNT_SQL),
 ]
 
 

@@ -363,3 +363,49 @@ BEST_DISCOUNT_SQL = _CART_CTE + "SELECT cart_id, gross, discount FROM bd"
 SETTLE_CARTS_SQL = _CART_CTE + """
 SELECT cart_id, gross, least(discount, gross) AS discount, gross - least(discount, gross) AS net FROM bd
 """
+
+
+def preview_discount(priced: DataFrame, carts: DataFrame, memberships: DataFrame,
+                     promotions: DataFrame) -> DataFrame:
+    """The till's preview next to the settled discount of each priced cart.
+
+    The preview applies only the first promotion listed for the customer
+    (lowest segment id, then promotion id), capped at gross and rounded
+    half up; the settled discount is the best single promotion. ``differs``
+    marks carts whose receipt shows another discount than the preview.
+    """
+    owners = distinct_carts(carts).select("cart_id", "customer_id")
+    listed = (memberships.select("customer_id", "segment_id")
+              .join(promotions.select("segment_id", "promotion_id", "promotion_type", "promotion_value"),
+                    "segment_id")
+              .groupBy("customer_id")
+              .agg(F.min(F.struct("segment_id", "promotion_id", "promotion_type", "promotion_value"))
+                   .alias("_first")))
+    kind, value = F.col("_first.promotion_type"), F.col("_first.promotion_value")
+    raw = (F.when(kind == "percentage_discount", F.col("gross") * value / 100)
+           .when(kind == "fixed_discount", value).otherwise(F.lit(0)))
+    preview = F.least(F.round(F.greatest(F.coalesce(raw, F.lit(0)), F.lit(0)), 2), F.col("gross"))
+    settled = settle_carts(best_discount(priced, carts, memberships, promotions)).select(
+        "cart_id", F.col("discount").alias("discount"))
+    return (priced.join(owners, "cart_id").join(listed, "customer_id", "left")
+            .select("cart_id", "gross", preview.cast("decimal(33,2)").alias("preview_discount"))
+            .join(settled, "cart_id")
+            .withColumn("differs", F.col("preview_discount") != F.col("discount")))
+
+
+PREVIEW_DISCOUNT_SQL = _CART_CTE + """,
+fp AS (SELECT sm.customer_id, pm.promotion_type, pm.promotion_value,
+              row_number() OVER (PARTITION BY sm.customer_id ORDER BY sm.segment_id, pm.promotion_id) AS r
+       FROM segment_memberships sm JOIN promotions pm ON pm.segment_id = sm.segment_id),
+pv AS (SELECT pr.cart_id, pr.gross,
+              least(round(greatest(coalesce(CASE WHEN fp.promotion_type = 'percentage_discount'
+                                                    THEN pr.gross * fp.promotion_value * 0.01
+                                                  WHEN fp.promotion_type = 'fixed_discount'
+                                                    THEN fp.promotion_value ELSE 0 END, 0), 0), 2), pr.gross)
+                AS preview_discount
+       FROM pr JOIN c ON c.cart_id = pr.cart_id
+       LEFT JOIN fp ON fp.customer_id = c.customer_id AND fp.r = 1)
+SELECT pv.cart_id, pv.gross, pv.preview_discount, least(bd.discount, bd.gross) AS discount,
+       pv.preview_discount <> least(bd.discount, bd.gross) AS differs
+FROM pv JOIN bd ON bd.cart_id = pv.cart_id
+"""

@@ -73,3 +73,10 @@ def checkout(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
         "rejected_carts": done["decisions"].where("status = 'rejected'").select("cart_id", "reason"),
     })
     return read_current(spark, out_dir, "decisions")
+
+
+def checkout_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The till's first-promotion preview beside the settled best discount, per valid cart."""
+    t = Tables(spark, tables_dir)
+    return ops.preview_discount(ops.price_carts(_valid_lines(t), t.products), t.carts,
+                                t.segment_memberships, t.promotions)
