@@ -7,10 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .benchmark_overlap import benchmark_overlap
+from .language import predict_language, train_language_model
+from .line_templates import drop_recurring_lines
+from .neighbours import nearest_neighbours
 from .packing import pack_documents
+from .quality import quality_score, train_quality
 from .simhash import near_duplicate_groups
+from .toxicity import toxicity_score, train_toxicity
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# A document scoring below this is taken for junk.
+QUALITY_THRESHOLD = 0.3
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,6 +30,42 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def fold(folds: int) -> F.Column:
+    """Fold of a document by its id; a fixed fold is held out of training."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents outside fold 0 of 5 with their labels, if they have any."""
+    marks = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    return docs.where(fold(5) != 0).select("doc_id", "text").join(marks, "doc_id", "left")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    docs = table(spark, tables_dir, "documents")
+    model = train_quality(training_rows(docs, table(spark, tables_dir, "labels")))
+    return docs.select("doc_id", (fold(5) == 0).alias("held_out"), quality_score(model, F.col("text"), spark).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; from 0.5 on it is taken for toxic."""
+    docs = table(spark, tables_dir, "documents")
+    model = train_toxicity(training_rows(docs, table(spark, tables_dir, "labels")))
+    return docs.select("doc_id", (fold(5) == 0).alias("held_out"), toxicity_score(model, F.col("text"), spark).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the labelled ones outside fold 2 of 4."""
+    docs = table(spark, tables_dir, "documents")
+    model = train_language_model(docs.where(fold(4) != 2))
+    return docs.select("doc_id", (fold(4) == 2).alias("held_out"),
+                       predict_language(model, F.col("text"), spark).alias("found")) \
+        .select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(table(spark, tables_dir, "documents"))
@@ -32,3 +76,21 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every token piece of every document in training sequences of 1024 tokens."""
     return pack_documents(table(spark, tables_dir, "documents"), vocabulary_path(tokenizer_dir), keep_ids=False)
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its words that lie in passages of benchmark items."""
+    found = benchmark_overlap(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every vector whose id is divisible by 20."""
+    return nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents, first occurrences aside."""
+    return drop_recurring_lines(table(spark, tables_dir, "documents"), ["doc_id"])

@@ -147,7 +147,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """
     spark = pieces.sparkSession
     salts = max(1, pieces.count() // NUMBERED_TOGETHER)
-    others = [c for c, kind in pieces.dtypes if c != "length" and "map" not in kind]
+    others = [c for c, kind in pieces.dtypes if c != "length" and not kind.startswith(("array", "map"))]
     salted = pieces.withColumn("_salt", F.pmod(F.xxhash64(*others), F.lit(salts)))
     sizes = materialize(salted.groupBy("length", "_salt").agg(F.count(F.lit(1)).alias("_rows")), "lengths")
     counts = np.zeros(capacity + 1, np.int64)
