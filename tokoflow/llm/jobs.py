@@ -14,6 +14,7 @@ from .neighbours import nearest_neighbours
 from .packing import pack_documents
 from .quality import quality_score, train_quality
 from .simhash import near_duplicate_groups
+from .substrings import drop_repeated_passages
 from .toxicity import toxicity_score, train_toxicity
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -94,3 +95,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that recur across documents, first occurrences aside."""
     return drop_recurring_lines(table(spark, tables_dir, "documents"), ["doc_id"])
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document and how many of them lie in passages of documents before it."""
+    found = drop_repeated_passages(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
