@@ -13,6 +13,7 @@ from .line_templates import drop_recurring_lines
 from .neighbours import nearest_neighbours
 from .packing import pack_documents
 from .quality import quality_score, train_quality
+from .repeated_strings import drop_repeated_strings
 from .simhash import near_duplicate_groups
 from .substrings import drop_repeated_passages
 from .toxicity import toxicity_score, train_toxicity
@@ -101,3 +102,9 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     """Words of every document and how many of them lie in passages of documents before it."""
     found = drop_repeated_passages(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document and how many of them lie in 100-byte strings that occur earlier."""
+    found = drop_repeated_strings(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

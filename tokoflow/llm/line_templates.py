@@ -25,13 +25,14 @@ CONSTANT_SHARE = 0.1
 SIMILARITY = 0.8
 
 FIELD = "<*>"
+DIGITS = "[0-9]+"
 # The leaf of lines with too few tokens, which is not searched.
 SHORT = 0
 
 
 def tokens(line: Column) -> Column:
     """Tokens of a line with every run of digits masked."""
-    return F.split(F.regexp_replace(F.trim(line), "[0-9]+", "0"), " ")
+    return F.split(F.regexp_replace(line, DIGITS, "0"), " ")
 
 
 def drop_recurring_lines(docs: DataFrame, ids: list[str], text: str = "text",
@@ -45,13 +46,16 @@ def drop_recurring_lines(docs: DataFrame, ids: list[str], text: str = "text",
     empty text stays as it is, and an empty table gives an empty result.
     """
     name = F.struct(*ids)
+    line = F.col("line")
+    blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    start = F.regexp_replace(F.substring_index(line, " ", LEADING_TOKENS), DIGITS, "0")
     lines = docs.select(name.alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line")) \
-        .select("doc", "at", tokens(F.col("line")).alias("tokens")) \
-        .withColumn("leaf", F.when(F.size("tokens") >= MIN_TOKENS, F.xxhash64(
-            F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(LEADING_TOKENS)])).otherwise(SHORT))
+        .select("doc", "at", F.trim(line).alias("line")) \
+        .withColumn("leaf", F.when(blanks >= MIN_TOKENS - 1, F.xxhash64(blanks, start)).otherwise(SHORT))
     leaves = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("lines")) \
         .where((F.col("lines") >= min_documents) & (F.col("leaf") != SHORT))
-    busy = materialize(lines.join(leaves, "leaf"), "lines")
+    busy = materialize(lines.join(leaves, "leaf").select("doc", "at", "leaf", "lines", tokens(line).alias("tokens")),
+                       "lines")
 
     constants = busy.select("leaf", "lines", F.posexplode("tokens").alias("place", "token")) \
         .groupBy("leaf", "place", "token").agg(F.count(F.lit(1)).alias("times"), F.first("lines").alias("lines")) \
