@@ -19,21 +19,21 @@ from .repeats import LAST, Hashes, ask, grouped, packed, unpacked
 from .suffix_array import suffix_array
 
 LENGTH = 100
-ANCHOR = 50
+ANCHOR = 40
 RUN = LENGTH - ANCHOR + 1
 
-# Text sorted at once; one anchor's stretches are never divided.
+# Text sorted at once.
 SORTED_BYTES = 200_000
 
-STRETCHES = "bucket long, group long, anchors binary, ids binary, starts binary, windows binary, text binary"
-ALL = np.uint64((1 << RUN) - 1)
+STRETCHES = "bucket long, group long, anchors binary, ids binary, starts binary, windows binary, offsets binary, text binary"
+ALL = (1 << RUN) - 1
 
 
-def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows that share an anchor: hash of the anchor, first window, number of windows, hash of the stretch."""
+def stretches(text: bytes) -> tuple[np.ndarray, ...]:
+    """Windows that share an anchor: hash of the anchor, first window, number of windows, hash of the stretch, anchor."""
     windows = len(text) - LENGTH + 1
     if windows <= 0:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
     hashes = Hashes(text)
     at = np.arange(len(text) - ANCHOR + 1)
     runs = hashes(at, at + ANCHOR)
@@ -47,7 +47,7 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
     count = np.diff(np.append(first, windows))
-    return runs[anchor[first]], first, count, hashes(first, first + count + LENGTH - 1)
+    return runs[anchor[first]], first, count, hashes(first, first + count + LENGTH - 1), anchor[first]
 
 
 class Group:
@@ -58,7 +58,8 @@ class Group:
         self.order = np.argsort(ids, kind="stable")
         self.texts = [rows["text"].iloc[i] for i in self.order]
         parts = [stretches(t) for t in self.texts]
-        self.anchors, self.first, self.count, self.content = (np.concatenate([p[k] for p in parts]) for k in range(4))
+        self.anchors, self.first, self.count, self.content, self.at = (
+            np.concatenate([p[k] for p in parts]) for k in range(5))
         self.doc = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
         self.ids = ids[self.order][self.doc]
 
@@ -76,60 +77,101 @@ class Group:
         return at, at[first], which
 
 
-def repeated_windows(anchors: np.ndarray, ids: np.ndarray, starts: np.ndarray, windows: np.ndarray,
+def common(a: bytes, b: bytes) -> int:
+    """Length of the common prefix."""
+    size = min(len(a), len(b))
+    return size - ((int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])).bit_length() + 7) // 8
+
+
+def longest_matches(parts: list[bytes]) -> list[int]:
+    """For each string the longest prefix that it shares with another one; neighbours in order have it."""
+    order = sorted(range(len(parts)), key=parts.__getitem__)
+    found = [0] * len(parts)
+    for i, j in zip(order, order[1:]):
+        size = common(parts[i], parts[j])
+        found[i], found[j] = max(found[i], size), size
+    return found
+
+
+def repeated_windows(anchors: np.ndarray, ids: np.ndarray, starts: np.ndarray, offsets: np.ndarray,
                      texts: list[bytes]) -> np.ndarray:
-    """For each stretch a bit per window: whether the window occurs in an earlier place."""
-    rank = np.empty(len(texts), np.int64)
-    # Places that are equal, as in repeated rows, are not earlier than each other.
+    """For each stretch a bit per window: whether the window occurs in an earlier place.
+
+    Stretches of one anchor are cut to what they share with any other on
+    either side of it, as no window reaching further can be in two of them.
+    """
     ordered = np.lexsort((starts, ids))
+    # Places that are equal, as in repeated rows, are not earlier than each other.
     same = (ids[ordered][1:] == ids[ordered][:-1]) & (starts[ordered][1:] == starts[ordered][:-1])
+    rank = np.empty(len(texts), np.int64)
     rank[ordered] = np.cumsum(np.append(0, ~same))[:len(texts)]
 
-    masks = np.zeros(len(texts), np.uint64)
-    by_anchor: dict[int, dict[bytes, list[int]]] = {}
-    for i, (anchor, text) in enumerate(zip(anchors.tolist(), texts)):
-        by_anchor.setdefault(anchor, {}).setdefault(text, []).append(i)
-    waiting: list[int] = []
+    masks = [0] * len(texts)
+    by_anchor: dict[int, list[int]] = {}
+    for i, anchor in enumerate(anchors.tolist()):
+        by_anchor.setdefault(anchor, []).append(i)
+    waiting: list[tuple[int, int, bytes]] = []
+    seen: set[bytes] = set()
     size = 0
-    for variants in by_anchor.values():
-        heads = []
-        for own in variants.values():
-            head = min(own, key=rank.__getitem__)
-            heads.append(head)
-            for i in own:
-                if rank[i] > rank[head]:
-                    masks[i] = ALL
-        if len(heads) > 1:
-            waiting += heads
-            size += sum(len(texts[i]) for i in heads)
-        if size > SORTED_BYTES:
-            mark_repeats(waiting, texts, windows, rank, masks)
-            waiting, size = [], 0
-    mark_repeats(waiting, texts, windows, rank, masks)
-    return masks
-
-
-def mark_repeats(chosen: list[int], texts: list[bytes], windows: np.ndarray, rank: np.ndarray,
-                 masks: np.ndarray) -> None:
-    """Set the bits of windows of ``chosen`` stretches that a stretch of smaller rank has."""
+    for own in by_anchor.values():
+        if seen:
+            mark_repeats(waiting, rank, masks, seen)
+            waiting, size, seen = [], 0, set()
+        own.sort(key=rank.__getitem__)
+        firsts: dict[bytes, int] = {}
+        for i in own:
+            if rank[i] > rank[firsts.setdefault(texts[i], i)]:
+                masks[i] = ALL
+        heads = list(firsts.values())
+        left = longest_matches([texts[i][:offsets[i]][::-1] for i in heads])
+        right = longest_matches([texts[i][offsets[i]:] for i in heads])
+        shared: dict[bytes, int] = {}
+        for i, before, after in zip(heads, left, right):
+            if before + after >= LENGTH:
+                start = int(offsets[i]) - before
+                text = texts[i][start:start + before + after]
+                if text not in shared:
+                    shared[text] = i
+                    waiting.append((i, start, text))
+                    size += len(text)
+                    if size > SORTED_BYTES:
+                        # More of this anchor may follow, of higher rank: its windows are remembered.
+                        mark_repeats(waiting, rank, masks, seen)
+                        seen.update(t[k:k + LENGTH] for t in shared for k in range(len(t) - LENGTH + 1))
+                        waiting, size = [], 0
+                        shared = {text: i}
+                elif rank[i] > rank[shared[text]]:
+                    masks[i] |= ((1 << (len(text) - LENGTH + 1)) - 1) << start
+    mark_repeats(waiting, rank, masks, seen)
+    return np.array(masks, np.uint64)
+
+
+def mark_repeats(chosen: list[tuple[int, int, bytes]], rank: np.ndarray, masks: list[int], seen: set[bytes]) -> None:
+    """Set the bits of windows that are in ``seen`` or in a string of smaller rank.
+
+    ``chosen`` holds stretch, first window and string.
+    """
     if not chosen:
         return
-    # Bytes 254 and 255 do not occur in UTF-8: they end a stretch and stand for zero.
-    line = b"\xfe".join(texts[i].replace(b"\0", b"\xff") for i in chosen)
-    lengths = np.array([len(texts[i]) for i in chosen])
+    # Bytes 254 and 255 do not occur in UTF-8: they end a string and stand for zero.
+    line = b"\xfe".join(text.replace(b"\0", b"\xff") for _, _, text in chosen)
+    lengths = np.array([len(text) for _, _, text in chosen])
     begin = np.cumsum(lengths + 1) - lengths - 1
     owner = np.repeat(np.arange(len(chosen)), lengths + 1)[:-1]
     inside = np.arange(len(line)) - begin[owner]
-    count = windows[np.array(chosen)]
     order = np.array(suffix_array(line))
-    order = order[inside[order] < count[owner[order]]]
+    order = order[inside[order] <= lengths[owner[order]] - LENGTH]
     found = [line[i:i + LENGTH] for i in order.tolist()]
     new = np.fromiter((a != b for a, b in zip(found, found[1:])), bool, len(found) - 1)
     groups = np.flatnonzero(np.append(True, new))
-    ranks = rank[np.array(chosen)][owner[order]]
+    ranks = rank[np.array([i for i, _, _ in chosen])][owner[order]]
     least = np.repeat(np.minimum.reduceat(ranks, groups), np.diff(np.append(groups, len(order))))
-    late = order[ranks > least]
-    np.bitwise_or.at(masks, np.array(chosen)[owner[late]], np.uint64(1) << inside[late].astype(np.uint64))
+    late = ranks > least
+    if seen:
+        late |= np.fromiter((text.replace(b"\xff", b"\0") in seen for text in found), bool, len(found))
+    for at in order[late].tolist():
+        i, start, _ = chosen[owner[at]]
+        masks[i] |= 1 << (start + int(inside[at]))
 
 
 def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -164,18 +206,19 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                 if j > i:
                     at = first[i:j]
                     out.append((bucket, int(group["group"].iloc[0]), own.anchors[at].tobytes(), own.ids[at].tobytes(),
-                                own.first[at].tobytes(), own.count[at].tobytes(), b"".join(
+                                own.first[at].tobytes(), own.count[at].tobytes(), (own.at[at] - own.first[at]).tobytes(), b"".join(
                                     own.texts[own.doc[k]][own.first[k]:own.first[k] + own.count[k] + LENGTH - 1]
                                     for k in at)))
-        return pd.DataFrame(out, columns=["bucket", "group", "anchors", "ids", "starts", "windows", "text"])
+        return pd.DataFrame(out, columns=["bucket", "group", "anchors", "ids", "starts", "windows", "offsets", "text"])
 
     def sort(bucket: pd.DataFrame) -> pd.DataFrame:
         anchors = np.frombuffer(b"".join(bucket["anchors"]), np.uint64)
-        ids, starts, windows = (np.frombuffer(b"".join(bucket[c]), np.int64) for c in ("ids", "starts", "windows"))
+        ids, starts, windows, offsets = (np.frombuffer(b"".join(bucket[c]), np.int64)
+                                         for c in ("ids", "starts", "windows", "offsets"))
         line = b"".join(bucket["text"])
         ends = np.cumsum(windows + LENGTH - 1)
         texts = [line[i:j] for i, j in zip((ends - windows - LENGTH + 1).tolist(), ends.tolist())]
-        masks = repeated_windows(anchors, ids, starts, windows, texts)
+        masks = repeated_windows(anchors, ids, starts, offsets, texts)
         sizes = bucket["anchors"].map(len).to_numpy() // 8
         stops = np.cumsum(sizes)
         return pd.DataFrame({"group": bucket["group"], "kind": 1, "bucket": bucket["bucket"],
@@ -192,7 +235,7 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         # unless they are in the very same place of a repeated row.
         head = first[which]
         again = (own.ids[at] != own.ids[head]) | (own.first[at] != own.first[head])
-        bits = np.where(again, ALL, masks[which] if len(masks) else np.uint64(0))
+        bits = np.where(again, np.uint64(ALL), masks[which] if len(masks) else np.uint64(0))
         removed, spans, kept = [], [], []
         edge = np.searchsorted(own.doc[at], np.arange(len(own.texts) + 1))
         for text, i, j in zip(own.texts, edge, edge[1:]):

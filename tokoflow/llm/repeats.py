@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 LAST = np.iinfo(np.int64).max
 
 RANDOM = np.random.default_rng(20_240_229)
