@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from .repeats import LAST, Hashes, ask, grouped, packed, unpacked
+from .repeats import BASE, LAST, Hashes, ask, grouped, packed, unpacked
 from .suffix_array import suffix_array
 
 LENGTH = 100
@@ -47,7 +47,8 @@ def stretches(text: bytes) -> tuple[np.ndarray, ...]:
     anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
     count = np.diff(np.append(first, windows))
-    return runs[anchor[first]], first, count, hashes(first, first + count + LENGTH - 1), anchor[first]
+    # Smallest hashes crowd at the low end; an odd factor spreads them over the buckets again.
+    return runs[anchor[first]] * np.uint64(BASE), first, count, hashes(first, first + count + LENGTH - 1), anchor[first]
 
 
 class Group:
