@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 # An e-mail address: exactly one '@', a non-empty local part, and a domain
 # holding a '.' with at least one character on each side; no white space.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 # A colour: '#' and exactly 3 or 6 hexadecimal digits, either case.
-COLOR_PATTERN = r"^#([0-9a-fA-F]{3}|[0-9a-fA-F]{6})$"
+COLOR_PATTERN = r"^#([0-9a-fA-F]{3}|[0-9a-fA-F]{6})\z"
 
 # Product categories the catalogue form accepts.
 PRODUCT_CATEGORIES = ("makanan", "minuman", "elektronik", "pakaian", "sembako", "lainnya")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 
 def contains_ci(column: Column, term: str) -> Column:
-    """``term`` occurs in ``column`` ignoring case; '%' and '_' are wildcards.
+    """``term`` occurs in ``column`` ignoring case; only '%' and '_' are wildcards.
 
     NULL never matches (the comparison is NULL, which a filter drops).
     """
-    return column.ilike(f"%{term}%")
+    literal = term.replace("\\", "\\\\")
+    return column.ilike(f"%{literal}%")
 
 
 def any_contains_ci(columns: list[Column], term: str) -> Column:

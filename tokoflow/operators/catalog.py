@@ -102,7 +102,7 @@ def _substring_matches(catalog: DataFrame, keyed: DataFrame) -> DataFrame:
         grams = part if grams is None else grams.unionByName(part)
     if grams is None:
         return None
-    like = F.concat(F.lit("%"), F.col("term"), F.lit("%"))
+    like = F.concat(F.lit("%"), F.replace(F.col("term"), F.lit("\\"), F.lit("\\\\")), F.lit("%"))
     candidates = keyed.join(grams, ["n", "gram"]).select("term", "product_id").distinct()
     return (candidates.join(catalog, "product_id")
             .where(F.coalesce(F.ilike(F.col("name"), like), F.lit(False))

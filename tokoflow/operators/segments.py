@@ -246,7 +246,7 @@ JOIN customer_segments g ON g.segment_id = m.segment_id
 def never_purchased(customers: DataFrame, tx: DataFrame) -> DataFrame:
     """Customers without any timed sale."""
     buyers = tx.where(F.col("created_at").isNotNull() & F.col("customer_id").isNotNull()) \
-        .select("customer_id")
+        .select("customer_id").distinct()
     return customers.select("customer_id", "name").join(buyers, "customer_id", "left_anti")
 
 

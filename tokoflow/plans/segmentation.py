@@ -36,6 +36,14 @@ def _clusters(spark: SparkSession, tables_dir: str, as_of, k: int,
                                        method=method)
 
 
+def _clusters_if_enough(spark: SparkSession, tables_dir: str, as_of, k: int,
+                        method: str = "mllib") -> segmentation.RankedClusters | None:
+    """Clusters of the buyers, or None when there are fewer than k of them."""
+    t = Tables(spark, tables_dir)
+    scaled = segmentation.scaled_buyers(t.pos_transactions, t.customers, as_of)
+    return segmentation.cluster_buyers(scaled, k, method=method) if scaled.count() >= k else None
+
+
 def kmeans_rfm(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 3,
                method: str = "mllib") -> DataFrame:
     """Buyers' cluster labels: best of ten MLlib starts, or one deterministic Lloyd run."""
@@ -88,8 +96,8 @@ def silhouette_sampled(spark: SparkSession, tables_dir: str, as_of=AS_OF,
 
 def _assignment(spark: SparkSession, tables_dir: str, as_of, k: int, method: str = "mllib"):
     t = Tables(spark, tables_dir)
-    clusters = _clusters(spark, tables_dir, as_of, k, method)
-    if clusters.buyers < k:
+    clusters = _clusters_if_enough(spark, tables_dir, as_of, k, method)
+    if clusters is None:
         return None
     return segmentation.assign_segments(t.customers, t.customer_segments, clusters, k, as_of)
 
@@ -141,8 +149,8 @@ def segmentation_table(spark: SparkSession, tables_dir: str, out_dir: str | None
                        as_of=AS_OF, k: int = 3) -> DataFrame:
     """The batch script: tier buyers, find or create tier segments, replace memberships."""
     t = Tables(spark, tables_dir)
-    clusters = _clusters(spark, tables_dir, as_of, k)
-    if clusters.buyers < k:
+    clusters = _clusters_if_enough(spark, tables_dir, as_of, k)
+    if clusters is None:
         return spark.createDataFrame([], "customer_id bigint, name string, recency bigint, "
                                          "frequency bigint, monetary decimal(22,2), segment_name string")
     tiered, new_segments = segmentation.tier_segments(t.customer_segments, clusters, k)
@@ -168,8 +176,11 @@ def segment_and_profile(spark: SparkSession, tables_dir: str, out_dir: str | Non
     from ..operators import segments
 
     out_dir = out_dir or new_run_dir(spark, "segment_and_profile")
-    segment_customers(spark, tables_dir, out_dir, as_of, k)
     t = Tables(spark, tables_dir)
+    if segment_customers(spark, tables_dir, out_dir, as_of, k).isEmpty():
+        # Too few buyers to segment: nothing was published and there is nothing to profile.
+        return segments.segment_profile(segments.member_rfm(
+            t.segment_memberships, t.customer_segments, t.customers, t.pos_transactions, as_of)).limit(0)
     members = segments.member_rfm(read_current(spark, out_dir, "segment_memberships"),
                                   read_current(spark, out_dir, "customer_segments"),
                                   t.customers, t.pos_transactions, as_of)

@@ -51,12 +51,17 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(snapshot_path(root, snapshot_id, name))
 
 
+# Spaces around a value are part of it, and quotes are doubled as in any
+# spreadsheet.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def export_report(df: DataFrame, path: str, fmt: str) -> int:
     """Write ``df`` as CSV with a header or as JSON lines; return the rows read back."""
     spark = df.sparkSession
     if fmt == "csv":
-        df.write.mode("overwrite").option("header", True).csv(path)
-        back = spark.read.option("header", True).option("multiLine", True).csv(path)
+        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        back = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
     elif fmt == "json":
         df.write.mode("overwrite").json(path)
         back = spark.read.json(path)
