@@ -147,9 +147,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vector
         sizes[number] = count
     enough = max(share * sizes.sum(), 4 * k)
     # Neighbouring cells share a shard; a cell larger than that has several.
-    shard = np.cumsum(sizes) // SHARD_ROWS
     parts = np.maximum(1, -(-sizes // SHARD_ROWS))
-    shard = shard + np.cumsum(parts) - parts
+    shard = np.cumsum(sizes) // SHARD_ROWS + np.cumsum(parts - 1) - (parts - 1)
     groups = max(1, rows.where("query").count() // QUERIES_TOGETHER)
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
