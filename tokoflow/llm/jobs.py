@@ -38,9 +38,13 @@ def fold(folds: int) -> F.Column:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents outside fold 0 of 5 with their labels, if they have any."""
+    """Documents outside fold 0 of 5 with their labels, if they have any.
+
+    ``text_key`` is hashed before the join, so that choosing texts by it moves no texts.
+    """
     marks = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    return docs.where(fold(5) != 0).select("doc_id", "text").join(marks, "doc_id", "left")
+    return docs.where(fold(5) != 0).select("doc_id", "text", F.xxhash64("text").alias("text_key")) \
+        .join(marks, "doc_id", "left")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +58,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document; from 0.5 on it is taken for toxic."""
     docs = table(spark, tables_dir, "documents")
-    model = train_toxicity(training_rows(docs, table(spark, tables_dir, "labels")))
+    model = train_toxicity(training_rows(docs, table(spark, tables_dir, "labels")), key=F.col("text_key"))
     return docs.select("doc_id", (fold(5) == 0).alias("held_out"), toxicity_score(model, F.col("text"), spark).alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -10,7 +10,6 @@ kept from going below zero, where it would reward over-fitting.
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -40,21 +39,20 @@ def fit_toxicity(examples: list[bytes], unlabelled: list[bytes], prior: float, s
 
     Without examples the model has no words and calls everything clean.
     """
-    positive, other = [words_of(t) for t in examples], [words_of(t) for t in unlabelled]
-    if not positive or not other:
+    if not examples or not unlabelled:
         return {"weights": {}, "bias": -1.0}
-    times, background = (Counter(w for words in docs for w in words) for docs in (positive, other))
-    least = max(MIN_EXAMPLES, MIN_SHARE * len(positive))
-    vocabulary = sorted(w for w, n in times.items()
-                        if n >= least and n / len(positive) >= MIN_LIFT * background[w] / len(other))
-    place = {w: i for i, w in enumerate(vocabulary)}
-
-    docs = positive + other
-    found = [[place[w] for w in words if w in place] for words in docs]
-    column = np.array([i for own in found for i in own], np.int64)
-    row = np.repeat(np.arange(len(docs)), [len(own) for own in found])
-    toxic = np.arange(len(docs)) < len(positive)
-    n_toxic, n_other = len(positive), len(other)
+    # Documents become arrays of word numbers, so each word is held once.
+    numbers: dict[bytes, int] = {}
+    docs = [np.array([numbers.setdefault(w, len(numbers)) for w in sorted(words_of(t))], np.int64)
+            for t in (*examples, *unlabelled)]
+    toxic = np.arange(len(docs)) < len(examples)
+    row, column = np.repeat(np.arange(len(docs)), [len(own) for own in docs]), np.concatenate(docs)
+    times, background = (np.bincount(column[toxic[row] == kind], minlength=len(numbers)) for kind in (True, False))
+    n_toxic, n_other = len(examples), len(unlabelled)
+    useful = (times >= max(MIN_EXAMPLES, MIN_SHARE * n_toxic)) \
+        & (times / n_toxic >= MIN_LIFT * background / n_other)
+    vocabulary = [w for w, known in zip(numbers, useful) if known]
+    row, column = row[useful[column]], (np.cumsum(useful) - 1)[column[useful[column]]]
 
     theta = np.zeros(len(vocabulary) + 1)
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
@@ -74,21 +72,31 @@ def fit_toxicity(examples: list[bytes], unlabelled: list[bytes], prior: float, s
     return {"weights": dict(zip(vocabulary, theta[:-1].tolist())), "bias": float(theta[-1])}
 
 
-def train_toxicity(docs: DataFrame, text: str = "text", toxic: str = "toxic") -> dict[str, object]:
+def train_toxicity(docs: DataFrame, text: str = "text", toxic: str = "toxic",
+                   key: Column | None = None) -> dict[str, object]:
     """Fit on documents of which some are marked toxic (1), some clean (0) and most not at all.
 
     The marks give the confirmed examples and the toxic share; clean marks
     are used for nothing else. At most ``MAX_CONFIRMED`` and
-    ``MAX_UNLABELLED`` distinct texts, chosen by hash, reach the driver.
+    ``MAX_UNLABELLED`` distinct texts are used, those with the smallest
+    ``key`` (a hash of the text, unless ``docs`` has one ready); only the
+    words they contain reach the driver.
     """
-    share = docs.where(F.col(text).isNotNull()).agg(F.avg(F.col(toxic).cast("double"))).first()[0]
-    rows = docs.where(F.col(text).isNotNull()).select(F.col(text).cast("binary").alias("text"), F.col(toxic).alias("toxic"))
+    @F.pandas_udf("binary")
+    def distinct_words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: b" ".join(sorted(words_of(t))))
+
+    known = docs.where(F.col(text).isNotNull())
+    share = known.agg(F.avg(F.col(toxic).cast("double"))).first()[0]
+    rows = known.select(F.col(text).cast("binary").alias("text"), F.col(toxic).alias("toxic"),
+                        (F.xxhash64(F.col(text)) if key is None else key).alias("key"))
 
     def sample(kind: DataFrame, most: int) -> list[bytes]:
-        key = F.xxhash64("text")
-        keys = kind.select(key.alias("key")).distinct().orderBy("key").limit(most)
-        return [r[0] for r in kind.withColumn("key", key).join(F.broadcast(keys), "key")
-                .groupBy("key").agg(F.first("text")).select("first(text)").collect()]
+        edge = kind.select("key").distinct().orderBy("key").limit(most).agg(F.max("key")).first()[0]
+        if edge is None:
+            return []
+        chosen = kind.where(F.col("key") <= edge).groupBy("key").agg(F.first("text").alias("text"))
+        return [r.words for r in sorted(chosen.select("key", distinct_words("text").alias("words")).collect())]
 
     return fit_toxicity(sample(rows.where("toxic = 1"), MAX_CONFIRMED), sample(rows, MAX_UNLABELLED),
                         min(max(share or 0.0, 1e-3), 0.999))
