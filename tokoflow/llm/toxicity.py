@@ -92,10 +92,9 @@ def train_toxicity(docs: DataFrame, text: str = "text", toxic: str = "toxic",
                         (F.xxhash64(F.col(text)) if key is None else key).alias("key"))
 
     def sample(kind: DataFrame, most: int) -> list[bytes]:
-        edge = kind.select("key").distinct().orderBy("key").limit(most).agg(F.max("key")).first()[0]
-        if edge is None:
-            return []
-        chosen = kind.where(F.col("key") <= edge).groupBy("key").agg(F.first("text").alias("text"))
+        # The texts are read without their marks, so only the chosen ones are shuffled.
+        keys = F.broadcast(kind.select("key").distinct().orderBy("key").limit(most))
+        chosen = rows.select("key", "text").join(keys, "key").groupBy("key").agg(F.first("text").alias("text"))
         return [r.words for r in sorted(chosen.select("key", distinct_words("text").alias("words")).collect())]
 
     return fit_toxicity(sample(rows.where("toxic = 1"), MAX_CONFIRMED), sample(rows, MAX_UNLABELLED),
