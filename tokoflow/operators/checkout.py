@@ -299,6 +299,7 @@ def checkout(carts: DataFrame, customers: DataFrame, products: DataFrame, member
                          F.when(~F.col("valid"), F.col("reason"))
                          .when(~F.col("admitted"), F.lit("out_of_stock")).alias("reason"),
                          *money))
+    decisions = materialize(decisions, "cart_decisions")
     unique = distinct_carts(carts)
     sales = (decisions.where(F.col("status") == "accepted")
              .join(unique.select("cart_id", "customer_id", "user_id", "created_at"), "cart_id")
@@ -314,8 +315,7 @@ def checkout(carts: DataFrame, customers: DataFrame, products: DataFrame, member
                      F.col("quantity").cast("int").alias("quantity"), "price"))
     stock_source = starting_stock if starting_stock is not None else products.select("product_id", "stock")
     stock = apply_stock(stock_source, lines, admitted)
-    return {"decisions": materialize(decisions, "cart_decisions"), "sales": sales, "items": items,
-            "stock": stock}
+    return {"decisions": decisions, "sales": sales, "items": items, "stock": stock}
 
 
 _CART_CTE = """

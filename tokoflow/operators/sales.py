@@ -18,20 +18,25 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, in_period, month_bounds, ntz, whole_days
 from ..functions.formatting import dash_if_blank, payment_label, rupiah
-from ..session import materialize
 from .windows import running_total
 
 GUEST_NAME = "Pelanggan Umum"  # shown for a sale without a known customer
 
 
-def distinct_sales(tx: DataFrame) -> DataFrame:
-    """One row per sale: repeated rows are exact copies of each other.
+# What the turnover figures need of a sale.
+TURNOVER_COLUMNS = ("transaction_id", "customer_id", "total_amount", "created_at")
+
+
+def distinct_sales(tx: DataFrame, *columns: str) -> DataFrame:
+    """One row per sale, with ``columns`` or all: repeated rows are exact copies of each other.
+
+    ``columns`` must hold ``transaction_id``; only they are read and shuffled.
 
     ``distinct`` groups on the whole (projected) row, which Spark runs as a
     hash aggregate; keeping one row per key with ``dropDuplicates`` would
     need a sort-based aggregate for the string columns.
     """
-    return tx.distinct()
+    return (tx.select(*columns) if columns else tx).distinct()
 
 
 def rfm(tx: DataFrame, as_of) -> DataFrame:
@@ -94,9 +99,9 @@ def filter_period(tx: DataFrame, start=None, end=None) -> DataFrame:
     return tx.where(in_period(F.col("created_at"), start, end))
 
 
-def period_sales(tx: DataFrame, start=None, end=None) -> DataFrame:
+def period_sales(tx: DataFrame, start=None, end=None, columns: tuple[str, ...] = TURNOVER_COLUMNS) -> DataFrame:
     """Distinct sales with ``start <= created_at < end + 1 day``."""
-    return distinct_sales(tx.where(in_period(F.col("created_at"), start, end)))
+    return distinct_sales(filter_period(tx, start, end), *columns)
 
 
 def _turnover_aggregates() -> list[Column]:
@@ -175,7 +180,7 @@ def turnover_comparison(tx: DataFrame, cutoff) -> DataFrame:
     """Net turnover before and from ``cutoff`` in one scan, with the change in %."""
     at = ntz(cutoff)
     zero = F.lit(0).cast("decimal(22,2)")
-    sales = distinct_sales(tx.where(F.col("created_at").isNotNull()))
+    sales = distinct_sales(tx.where(F.col("created_at").isNotNull()), *TURNOVER_COLUMNS)
     totals = sales.agg(
         F.coalesce(F.sum(F.when(F.col("created_at") < at, F.col("total_amount"))), zero).alias("before"),
         F.coalesce(F.sum(F.when(F.col("created_at") >= at, F.col("total_amount"))), zero).alias("after"))
@@ -203,7 +208,8 @@ FROM t
 def monthly_turnover(tx: DataFrame, today) -> DataFrame:
     """Net turnover of the whole calendar month holding ``today`` (half-open)."""
     start, nxt = month_bounds(today)
-    month = distinct_sales(tx.where((F.col("created_at") >= ntz(start)) & (F.col("created_at") < ntz(nxt))))
+    month = distinct_sales(tx.where((F.col("created_at") >= ntz(start)) & (F.col("created_at") < ntz(nxt))),
+                           *TURNOVER_COLUMNS)
     return month.agg(F.coalesce(F.sum("total_amount"), F.lit(0).cast("decimal(22,2)")).alias("net_total")) \
         .select(F.lit(start).cast("date").alias("month_start"), "net_total")
 
@@ -224,7 +230,7 @@ def dashboard_kpis(products: DataFrame, customers: DataFrame, tx: DataFrame, tod
                          F.count_if(F.col("stock") < threshold).alias("low_stock"))
     people = customers.agg(F.count(F.lit(1)).alias("customers"))
     in_month = (F.col("created_at") >= ntz(start)) & (F.col("created_at") < ntz(nxt))
-    sales = (distinct_sales(tx.where(in_month))
+    sales = (distinct_sales(tx.where(in_month), *TURNOVER_COLUMNS)
              .agg(F.count_if(F.to_date("created_at") == F.lit(day)).alias("sales_today"),
                   F.coalesce(F.sum("total_amount"), F.lit(0).cast("decimal(22,2)")).alias("month_turnover")))
     one = F.lit(1).alias("_one")
@@ -284,7 +290,7 @@ def receipt_totals(tx: DataFrame, items: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("lines"),
                   F.sum("quantity").cast("bigint").alias("quantity"),
                   F.sum(F.col("price") * F.col("quantity")).alias("gross_from_lines")))
-    sales = distinct_sales(tx).select("transaction_id", "discount_amount", "total_amount")
+    sales = distinct_sales(tx, "transaction_id", "discount_amount", "total_amount")
     return (sales.join(lines, "transaction_id", "left")
             .select("transaction_id",
                     F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
@@ -318,7 +324,7 @@ def with_customer_name(df: DataFrame, customers: DataFrame) -> DataFrame:
 def receipt_lines(tx: DataFrame, items: DataFrame, products: DataFrame,
                   customers: DataFrame) -> DataFrame:
     """Every distinct sale line with product name and ``price x quantity``."""
-    sales = with_customer_name(distinct_sales(tx).select("transaction_id", "customer_id"), customers)
+    sales = with_customer_name(distinct_sales(tx, "transaction_id", "customer_id"), customers)
     return (items.distinct()
             .join(sales, "transaction_id")
             .join(products.select("product_id", "sku", F.col("name").alias("product_name")),
@@ -357,55 +363,43 @@ WHERE CAST(d AS DATE) NOT IN (
   SELECT CAST(created_at AS DATE) FROM pos_transactions WHERE created_at IS NOT NULL)
 """
 
-# Below this estimate a day's distinct customers are counted exactly; the
-# estimate's relative error (about 1%) keeps days under 100 well below it.
-EXACT_BELOW = 200
 
+def approx_daily_customers(tx: DataFrame) -> DataFrame:
+    """Per day: distinct sales and distinct customers.
 
-def approx_daily_customers(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day: exact distinct sales and a HyperLogLog++ customer estimate.
-
-    Small days (estimate under ``EXACT_BELOW``) get an exact count instead,
-    computed only over their own rows, so the estimate is exact when it is
-    small and within a few tenths of a percent otherwise.
+    The sales, already shuffled to drop repeats, are counted per day and
+    customer and then per day, so both figures are exact after one scan.
     """
-    dated = tx.where(F.col("created_at").isNotNull()).select(
-        "transaction_id", "customer_id", F.to_date("created_at").alias("sale_date"))
-    sales = distinct_sales(dated)
-    # One row per day, staged once: both the result and the choice of small
-    # days read it, so the sketch aggregation runs a single time.
-    per_day = materialize(sales.groupBy("sale_date").agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.approx_count_distinct("customer_id", rsd).alias("_approx")), "daily_estimates")
-    small = per_day.where(F.col("_approx") < EXACT_BELOW).select("sale_date")
-    exact = (dated.where(F.col("customer_id").isNotNull())
-             .join(small, "sale_date", "left_semi")
-             .groupBy("sale_date").agg(F.count_distinct("customer_id").alias("_exact")))
-    return (per_day.join(exact, "sale_date", "left")
-            .select("sale_date", "transactions",
-                    F.when(F.col("_approx") < EXACT_BELOW, F.coalesce("_exact", F.lit(0)))
-                    .otherwise(F.col("_approx")).cast("bigint").alias("customers_approx")))
-
-
-def ledger(tx: DataFrame, customers: DataFrame, users: DataFrame, start=None, end=None) -> DataFrame:
+    sales = distinct_sales(tx.where(F.col("created_at").isNotNull()), "transaction_id", "customer_id", "created_at")
+    per_customer = (sales.groupBy(F.to_date("created_at").alias("sale_date"), "customer_id")
+                    .agg(F.count(F.lit(1)).alias("sales")))
+    return per_customer.groupBy("sale_date").agg(F.sum("sales").alias("transactions"),
+                                                 F.count("customer_id").alias("customers_approx"))
+
+
+LEDGER_COLUMNS = (*TURNOVER_COLUMNS, "user_id", "discount_amount", "payment_method")
+
+
+def ledger(tx: DataFrame, customers: DataFrame, users: DataFrame, start=None, end=None,
+           extra: tuple[str, ...] = ()) -> DataFrame:
     """Period sales with customer name, cashier and gross; newest first.
 
-    Keeps ``notes`` for the formatted export.
+    ``extra`` names further columns of the sale to keep.
     """
-    sales = period_sales(tx, start, end)
+    sales = period_sales(tx, start, end, (*LEDGER_COLUMNS, *extra))
     return (with_customer_name(sales, customers)
             .join(users.select("user_id", F.col("username").alias("cashier")), "user_id", "left")
             .select("transaction_id", "created_at", "customer_id", "customer_name", "cashier",
                     "payment_method", "total_amount", "discount_amount",
                     (F.col("total_amount") + F.coalesce("discount_amount", F.lit(0))).alias("gross"),
-                    "notes")
+                    *extra)
             .orderBy(F.col("created_at").desc(), F.col("transaction_id").desc()))
 
 
 def transaction_ledger(tx: DataFrame, customers: DataFrame, users: DataFrame,
                        start=None, end=None) -> DataFrame:
     """The ledger columns shown on screen."""
-    return ledger(tx, customers, users, start, end).drop("notes")
+    return ledger(tx, customers, users, start, end)
 
 
 TRANSACTION_LEDGER_SQL = """
@@ -422,7 +416,7 @@ LEFT JOIN app_users u ON u.user_id = s.user_id
 def formatted_ledger(tx: DataFrame, customers: DataFrame, users: DataFrame,
                      start=None, end=None) -> DataFrame:
     """Ledger rows as text for export: rupiah, day and time, payment labels, dashes."""
-    rows = ledger(tx, customers, users, start, end)
+    rows = ledger(tx, customers, users, start, end, extra=("notes",))
     return rows.select(
         "transaction_id",
         F.date_format("created_at", "dd/MM/yyyy").alias("date_label"),
@@ -437,7 +431,7 @@ def formatted_ledger(tx: DataFrame, customers: DataFrame, users: DataFrame,
 
 def recent_transactions(tx: DataFrame, customers: DataFrame, users: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` newest sales (top-k, no full sort) with customer and cashier."""
-    newest = (distinct_sales(tx.where(F.col("created_at").isNotNull()))
+    newest = (distinct_sales(tx.where(F.col("created_at").isNotNull()), *TURNOVER_COLUMNS, "user_id")
               .orderBy(F.col("created_at").desc(), F.col("transaction_id").desc()).limit(n))
     return (with_customer_name(newest, customers)
             .join(users.select("user_id", F.col("username").alias("cashier")), "user_id", "left")

@@ -91,7 +91,7 @@ def missing_sales_days(spark: SparkSession, tables_dir: str, start=HISTORY_PERIO
 
 
 def approx_daily_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day: exact sales and an estimate of distinct customers (exact when small)."""
+    """Per day: distinct sales and distinct customers."""
     return sales.approx_daily_customers(Tables(spark, tables_dir).pos_transactions)
 
 

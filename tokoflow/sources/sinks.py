@@ -2,8 +2,8 @@
 
 Parquet has no multi-table transaction. A snapshot writes every table of
 one change into a new folder ``snapshots/<id>/<table>`` and publishes it
-last by rewriting the one-row ``CURRENT`` pointer, so a reader sees either
-the old or the new set of tables, never a mix. Rewriting a snapshot id
+last by adding a numbered pointer to ``CURRENT``, of which the highest counts,
+so a reader sees either the old or the new set of tables, never a mix. Rewriting a snapshot id
 (after a retry) overwrites only that snapshot's own folders.
 """
 
@@ -12,9 +12,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists
+
 
 def snapshot_path(root: str, snapshot_id: str, name: str) -> str:
     """Folder of table ``name`` in snapshot ``snapshot_id`` under ``root``."""
@@ -29,17 +31,26 @@ def publish_snapshot(root: str, tables: dict[str, DataFrame], snapshot_id: str |
         df.write.mode("overwrite").parquet(snapshot_path(root, snapshot_id, name))
         spark = df.sparkSession
     if spark is not None:
-        spark.createDataFrame([(snapshot_id,)], "snapshot string").coalesce(1) \
-            .write.mode("overwrite").json(os.path.join(root, "CURRENT"))
+        last = _last_pointer(spark, root)
+        number = last["number"] + 1 if last else 1
+        spark.createDataFrame([(number, snapshot_id)], POINTER).coalesce(1) \
+            .write.mode("append").json(os.path.join(root, "CURRENT"))
     return snapshot_id
 
 
+POINTER = "number long, snapshot string"
+
+
+def _last_pointer(spark: SparkSession, root: str) -> Row | None:
+    path = os.path.join(root, "CURRENT")
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema(POINTER).json(path).orderBy(F.desc("number")).first()
+
+
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Id of the published snapshot under ``root``, or None."""
-    try:
-        row = spark.read.schema("snapshot string").json(os.path.join(root, "CURRENT")).first()
-    except Exception:
-        return None
+    row = _last_pointer(spark, root)
     return row["snapshot"] if row else None
 
 
@@ -83,7 +94,7 @@ def append_by_month(df: DataFrame, path: str, key: str, month: str = "sale_month
     pruning), so appending the same rows again adds nothing.
     """
     spark = df.sparkSession
-    if os.path.exists(path) or "://" in path:
+    if path_exists(spark, path):
         months = [r[month] for r in df.select(month).distinct().collect()]   # one row per month
         held = spark.read.parquet(path).where(F.col(month).isin(months)).select(key)
         df = df.join(held, key, "left_anti")

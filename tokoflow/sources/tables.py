@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists
+
 SCHEMAS: dict[str, str] = {
     "customers": (
         "customer_id BIGINT, name STRING, phone STRING, email STRING, "
@@ -52,17 +54,15 @@ SCHEMAS: dict[str, str] = {
 }
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``name.parquet`` or ``name/``."""
     single = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+    return single if path_exists(spark, single) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, root, name))
 
 
 class Tables:

@@ -18,26 +18,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import checkout as ops
+from ..session import materialize, path_exists
 from ..sources.tables import SCHEMAS
 from .common import run_available, write_batch
 
 TABLES = ("decisions", "sales", "items", "stock")
 
 
-def _published(spark: SparkSession, output_dir: str, before: int | None = None) -> list[int]:
+def _last_published(spark: SparkSession, output_dir: str, before: int | None = None) -> int | None:
+    """The last published batch; batches are published in order, so all up to it are."""
     path = os.path.join(output_dir, "published")
-    if not os.path.exists(path) and "://" not in path:
-        return []
+    if not path_exists(spark, path):
+        return None
     ids = spark.read.schema("batch long").json(path)
     if before is not None:
         ids = ids.where(F.col("batch") < before)
-    return sorted({r["batch"] for r in ids.distinct().collect()})   # one row per batch
+    return ids.agg(F.max("batch")).first()[0]
 
 
-def _published_rows(spark: SparkSession, output_dir: str, table: str, batches: list[int]) -> DataFrame | None:
-    if not batches:
+def _published_rows(spark: SparkSession, output_dir: str, table: str) -> DataFrame | None:
+    last = _last_published(spark, output_dir)
+    if last is None:
         return None
-    return spark.read.parquet(os.path.join(output_dir, table)).where(F.col("batch").isin(batches))
+    return spark.read.parquet(os.path.join(output_dir, table)).where(F.col("batch") <= last)
 
 
 def checkout_stream(spark: SparkSession, carts_source: str, customers: DataFrame, products: DataFrame,
@@ -52,11 +55,12 @@ def checkout_stream(spark: SparkSession, carts_source: str, customers: DataFrame
              .dropDuplicates(["cart_id"]))
 
     def settle(fresh: DataFrame, batch_id: int) -> None:
-        earlier = _published(spark, output_dir, before=batch_id)
+        fresh = materialize(fresh, "fresh_carts")
+        earlier = _last_published(spark, output_dir, before=batch_id)
         stock = None
-        if earlier:
+        if earlier is not None:
             stock = (spark.read.parquet(os.path.join(output_dir, "stock"))
-                     .where(F.col("batch") == earlier[-1])
+                     .where(F.col("batch") == earlier)
                      .select("product_id", F.col("stock_after").cast("int").alias("stock")))
         done = ops.checkout(fresh, customers, products, memberships, promotions, starting_stock=stock)
         for table in TABLES:
@@ -69,8 +73,7 @@ def checkout_stream(spark: SparkSession, carts_source: str, customers: DataFrame
 
 def settled_carts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Decisions of every published batch: one row per cart."""
-    batches = _published(spark, output_dir)
-    rows = _published_rows(spark, output_dir, "decisions", batches)
+    rows = _published_rows(spark, output_dir, "decisions")
     if rows is None:
         return spark.createDataFrame([], "cart_id long, status string, reason string, gross decimal(22,2), "
                                          "discount decimal(22,2), net decimal(22,2)")
@@ -79,7 +82,7 @@ def settled_carts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def recorded(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
     """Rows of ``table`` (sales, items, stock) over the published batches."""
-    rows = _published_rows(spark, output_dir, table, _published(spark, output_dir))
+    rows = _published_rows(spark, output_dir, table)
     if rows is None:
         raise FileNotFoundError(f"no published batch under {output_dir}")
     return rows

@@ -8,11 +8,11 @@ Readers take, per key, the row of the highest published batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows under ``batch=<id>`` (replays overwrite their own)."""
@@ -27,7 +27,7 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: str | N
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
-    if not os.path.exists(path) and "://" not in path:
+    if not path_exists(spark, path):
         raise FileNotFoundError(path)
     rows = reader.parquet(path)
     if up_to_batch is not None:

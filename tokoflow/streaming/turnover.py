@@ -22,6 +22,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists
 from ..sources.tables import SCHEMAS
 from .common import latest_rows, run_available, write_batch
 
@@ -59,7 +60,7 @@ def current_turnover(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per day: sales count, distinct customers and net total, as of the last batch."""
     totals = latest_rows(spark, os.path.join(output_dir, "totals"), ["sale_date"]).drop("batch")
     path = os.path.join(output_dir, "customers")
-    if os.path.exists(path) or "://" in path:
+    if path_exists(spark, path):
         buyers = latest_rows(spark, path, ["sale_date"]).drop("batch")
         totals = totals.join(buyers, "sale_date", "left")
     else:
