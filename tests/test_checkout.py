@@ -36,20 +36,30 @@ def _cart_rows(spark, specs):
     return spark.createDataFrame(rows, SCHEMAS["carts"])
 
 
-@pytest.mark.parametrize("sequential_lines", [0, 1000])
-def test_rejected_cart_frees_stock(spark, sequential_lines):
+def test_rejected_cart_frees_stock(spark):
     # Stock A = 5, B = 1. Cart 2 wants 2 of B and is refused; cart 3 still fits.
     carts = _cart_rows(spark, [(1, [(10, 3)]), (2, [(10, 2), (11, 2)]), (3, [(10, 2)]), (4, [(10, 1)])])
     products = spark.createDataFrame([(10, 5), (11, 1)], "product_id long, stock int")
     lines = ops.merged_lines(carts)
     got = {r["cart_id"]: r["admitted"] for r in
-           ops.admit_by_stock(carts, lines, products, sequential_lines=sequential_lines).collect()}
+           ops.admit_by_stock(carts, lines, products).collect()}
     assert got == {1: True, 2: False, 3: True, 4: False}
     stock = {r["product_id"]: r["stock_after"] for r in
              ops.apply_stock(products, lines, ops.admit_by_stock(carts, lines, products)).collect()}
     assert stock == {10: 0, 11: 1}
 
 
+def test_repeated_keys_and_missing_times_settle(spark):
+    """A product listed twice has its lower stock; a cart without a time comes first."""
+    rows = [(1, dt.datetime(2025, 12, 1, 9), [(10, 2)]), (1, dt.datetime(2025, 12, 1, 11), [(10, 2)]),
+            (2, dt.datetime(2025, 12, 1, 10), [(10, 2)]), (3, None, [(10, 1)])]
+    carts = spark.createDataFrame([(c, t, t, 1, 1, items, "cash", None) for c, t, items in rows], SCHEMAS["carts"])
+    products = spark.createDataFrame([(10, 4), (10, 9)], "product_id long, stock int")
+    lines = spark.createDataFrame([(1, 10, 2), (2, 10, 2), (3, 10, 1)], "cart_id long, product_id long, quantity long")
+    got = {r["cart_id"]: r["admitted"] for r in ops.admit_by_stock(carts, lines, products).collect()}
+    assert got == {1: True, 2: False, 3: True}
+
+
 def test_null_stock_admits_nothing(spark):
     carts = _cart_rows(spark, [(1, [(10, 1)])])
     products = spark.createDataFrame([(10, None)], "product_id long, stock int")
@@ -88,8 +98,7 @@ def _sequential(lines, order, stock):
     return accepted
 
 
-@pytest.mark.parametrize("sequential_lines", [0, ops.SEQUENTIAL_LINES])
-def test_admission_equals_sequential_loop(spark, tables_dir, sequential_lines):
+def test_admission_equals_sequential_loop(spark, tables_dir):
     t = Tables(spark, tables_dir)
     lines = ops.valid_lines(t.carts, ops.validate_carts(t.carts, t.customers, t.products))
     by_cart = {}
@@ -98,8 +107,7 @@ def test_admission_equals_sequential_loop(spark, tables_dir, sequential_lines):
     order = [r["cart_id"] for r in ops.distinct_carts(t.carts).where(
         F.col("cart_id").isin(list(by_cart))).orderBy("received_at", "cart_id").collect()]
     stock = {r["product_id"]: r["stock"] for r in t.products.collect()}
-    got = {r["cart_id"] for r in ops.admit_by_stock(t.carts, lines, t.products,
-                                                    sequential_lines=sequential_lines).collect() if r["admitted"]}
+    got = {r["cart_id"] for r in ops.admit_by_stock(t.carts, lines, t.products).collect() if r["admitted"]}
     assert got == _sequential(by_cart, order, stock)
 
 

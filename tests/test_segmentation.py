@@ -104,11 +104,8 @@ def test_admission_equals_sequential_on_random_carts(spark, carts, stocks):
     lines = checkout_ops.merged_lines(cart_df)
     expect = _sequential([(i + 1, lines_) for i, lines_ in enumerate(carts)],
                          {p + 1: s for p, s in enumerate(stocks)})
-    for limit in (0, 10_000):
-        got = {r["cart_id"] for r in checkout_ops.admit_by_stock(cart_df, lines, products,
-                                                                 sequential_lines=limit).collect()
-               if r["admitted"]}
-        assert got == expect
+    got = {r["cart_id"] for r in checkout_ops.admit_by_stock(cart_df, lines, products).collect() if r["admitted"]}
+    assert got == expect
 
 
 def test_k_sweep_laws(spark, tables_dir):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.formatting import dash_if_blank
-from ..functions.text import any_contains_ci, contains_ci
+from ..functions.text import any_contains_ci
 from .windows import numbered
 
 
@@ -65,10 +65,6 @@ SELECT product_id, sku, name, category, price, stock,
 FROM products WHERE name ILIKE '%beras%' OR sku ILIKE '%beras%' OR category ILIKE '%beras%'
 """
 
-# Open search terms without a literal piece to index ('%', '_', or with an
-# escape character) are answered one top-n query each, up to this many.
-MAX_UNINDEXED_TERMS = 1_000
-
 # Longest piece of a term used as its index key (a trigram).
 GRAM = 3
 
@@ -87,9 +83,8 @@ def _term_keys(terms: DataFrame) -> DataFrame:
     pieces = F.split(F.lower(F.col("term")), "[%_]")
     longest = F.array_sort(pieces, lambda a, b: F.char_length(b) - F.char_length(a))[0]
     size = F.least(F.char_length(longest), F.lit(GRAM))
-    plain = ~F.col("term").contains("\\")
-    return terms.select("term", F.when(plain & (size > 0), size).alias("n"),
-                        F.when(plain & (size > 0), F.substring(longest, 1, size)).alias("gram"))
+    return terms.select("term", F.when(size > 0, size).alias("n"),
+                        F.when(size > 0, F.substring(longest, 1, size)).alias("gram"))
 
 
 def _substring_matches(catalog: DataFrame, keyed: DataFrame) -> DataFrame:
@@ -109,6 +104,23 @@ def _substring_matches(catalog: DataFrame, keyed: DataFrame) -> DataFrame:
                    | F.coalesce(F.ilike(F.col("sku"), like), F.lit(False))))
 
 
+def _length_matches(catalog: DataFrame, open_terms: DataFrame, n: int) -> DataFrame:
+    """First ``n`` or more products by name for terms of wildcards only.
+
+    Such a term asks for a name or SKU of at least as many characters as it
+    has '_'. The first ``n`` products of every text length hold the first
+    ``n`` of any least length; each is listed under all lengths it reaches.
+    """
+    by_name = Window.partitionBy("length").orderBy(F.col("name").asc_nulls_last(), F.col("product_id"))
+    first = (catalog.withColumn("length", F.greatest(F.char_length("name"), F.char_length("sku")))
+             .where(F.col("length").isNotNull())
+             .withColumn("_rank", F.row_number().over(by_name)).where(F.col("_rank") <= n))
+    reached = first.select("product_id", "sku", "name",
+                           F.explode(F.sequence(F.lit(0), F.col("length"))).alias("length"))
+    return (open_terms.select("term", F.char_length(F.replace(F.col("term"), F.lit("%"), F.lit(""))).alias("length"))
+            .join(reached, "length").select("term", "product_id", "sku", "name"))
+
+
 def resolve_products(products: DataFrame, terms: DataFrame, n: int = 10) -> DataFrame:
     """Resolve search terms to products.
 
@@ -119,9 +131,8 @@ def resolve_products(products: DataFrame, terms: DataFrame, n: int = 10) -> Data
     n-grams: a term's key is (up to) the first three characters of its
     longest literal piece, every product contributes the n-grams of its
     name and SKU, and candidates are then checked with ILIKE, so no
-    product is paired with a term it shares no key with. Terms with no
-    literal piece (or with an escape character) are answered one top-n
-    query each.
+    product is paired with a term it shares no key with. Terms of wildcards
+    only are joined on text length.
     """
     term_rows = terms.select(F.col("term").cast("string").alias("term")).where(
         F.col("term").isNotNull() & (F.col("term") != "")).distinct()
@@ -131,24 +142,15 @@ def resolve_products(products: DataFrame, terms: DataFrame, n: int = 10) -> Data
              .where("_rank = 1")
              .select("term", F.lit(1).alias("position"), "product_id", "sku", "name"))
     keyed = _term_keys(term_rows.join(exact.select("term"), "term", "left_anti"))
-    matched = _substring_matches(catalog, keyed.where(F.col("gram").isNotNull()))
-    unindexed = [r["term"] for r in keyed.where(F.col("gram").isNull()).limit(MAX_UNINDEXED_TERMS + 1).collect()]
-    if len(unindexed) > MAX_UNINDEXED_TERMS:
-        raise ValueError(f"more than {MAX_UNINDEXED_TERMS} search terms without a literal piece")
-    for term in unindexed:
-        top = (catalog.where(F.coalesce(contains_ci(F.col("name"), term), F.lit(False))
-                             | F.coalesce(contains_ci(F.col("sku"), term), F.lit(False)))
-               .orderBy(F.col("name").asc_nulls_last(), "product_id").limit(n)
-               .select(F.lit(term).alias("term"), "product_id", "sku", "name"))
-        matched = top if matched is None else matched.unionByName(top)
+    matched = _length_matches(catalog, keyed.where(F.col("gram").isNull()), n)
+    by_gram = _substring_matches(catalog, keyed.where(F.col("gram").isNotNull()))
+    if by_gram is not None:
+        matched = matched.unionByName(by_gram.select(matched.columns))
     first = Window.partitionBy("term").orderBy(F.col("name").asc_nulls_last(), F.col("product_id"))
-    result = exact
-    if matched is not None:
-        subs = (matched.withColumn("position", F.row_number().over(first))
-                .where(F.col("position") <= n)
-                .select("term", "position", "product_id", "sku", "name"))
-        result = result.unionByName(subs)
-    return result.withColumn("position", F.col("position").cast("int"))
+    subs = (matched.withColumn("position", F.row_number().over(first))
+            .where(F.col("position") <= n)
+            .select("term", "position", "product_id", "sku", "name"))
+    return exact.unionByName(subs).withColumn("position", F.col("position").cast("int"))
 
 
 RESOLVE_TERMS = ["PRD-007", "prd-007", "beras", "PRD-01", "", "zzzz"]

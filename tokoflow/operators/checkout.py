@@ -14,8 +14,6 @@ from __future__ import annotations
 
 import logging
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +31,6 @@ REASONS = ["missing_fields", "empty_cart", "unknown_customer", "unknown_product"
 # over tasks (one hour, in microseconds).
 BUCKET_MICROS = 3_600_000_000
 
-# Undecided lines settled in one task, in order, once no more remain; a
-# fixed bound, independent of the data volume.
-SEQUENTIAL_LINES = 50_000
-
 # Recorded sale lines are numbered cart_id * LINES_PER_CART + line number.
 LINES_PER_CART = 100_000
 
@@ -159,37 +153,12 @@ def settle_carts(discounted: DataFrame) -> DataFrame:
 
 def _order_bucket() -> Column:
     micros = F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), F.col("received_at"))
-    return F.floor(micros / BUCKET_MICROS)
-
-
-def _settle_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential admission of the remaining undecided carts (one bounded group).
-
-    Each line carries ``_acc_before``: demand of already accepted carts
-    before its cart. Carts accepted here add their own demand in order.
-    """
-    pdf = pdf.sort_values(["received_at", "cart_id"], kind="stable")
-    carts = pdf["cart_id"].to_numpy()
-    products = pdf["product_id"].to_numpy()
-    wanted = pdf["quantity"].to_numpy()
-    before = pdf["_acc_before"].to_numpy()
-    stock = pdf["stock"].to_numpy()
-    starts = np.flatnonzero(np.r_[True, carts[1:] != carts[:-1]])
-    ends = np.r_[starts[1:], len(carts)]
-    extra: dict[int, int] = {}
-    verdicts = []
-    for a, b in zip(starts, ends):
-        fits = all(before[i] + extra.get(products[i], 0) + wanted[i] <= stock[i] for i in range(a, b))
-        if fits:
-            for i in range(a, b):
-                extra[products[i]] = extra.get(products[i], 0) + wanted[i]
-        verdicts.append("accepted" if fits else "rejected")
-    return pd.DataFrame({"cart_id": carts[starts].astype("int64"), "_new": verdicts})
+    # A cart without an arrival time comes first, as NULL does in a window's order.
+    return F.coalesce(F.floor(micros / BUCKET_MICROS), F.lit(-(1 << 62)))
 
 
 def admit_by_stock(carts: DataFrame, lines: DataFrame, products: DataFrame,
-                   starting_stock: DataFrame | None = None,
-                   sequential_lines: int = SEQUENTIAL_LINES) -> DataFrame:
+                   starting_stock: DataFrame | None = None) -> DataFrame:
     """Admit carts in (received_at, cart_id) order if every line fits the stock left.
 
     Equal to the sequential rule, computed in rounds. In each round, for
@@ -200,68 +169,46 @@ def admit_by_stock(carts: DataFrame, lines: DataFrame, products: DataFrame,
     accepted when every line fits the second (it fits whatever the earlier
     undecided carts turn out to be). The earliest undecided cart always
     settles, so every round makes progress; decided carts are written to
-    the checkpoint folder each round to keep plans short. Once the
-    undecided carts hold at most ``sequential_lines`` lines, one task
-    settles them in order, exactly, from the accepted demand before each.
-
-    ``carts`` has ``cart_id`` and ``received_at``; ``lines`` has ``cart_id``,
-    ``product_id`` and a positive ``quantity``; stock comes from
-    ``starting_stock`` (``product_id``, ``stock``) when given, else from
-    ``products``. NULL stock admits nothing.
+    the checkpoint folder each round to keep plans short. Products without
+    an undecided cart take no part in later rounds.
+
+    ``carts`` has ``cart_id`` and ``received_at``; ``lines`` has one row per
+    ``cart_id`` and ``product_id`` with a positive ``quantity``; stock comes
+    from ``starting_stock`` (``product_id``, ``stock``) when given, else from
+    ``products``. NULL stock admits nothing. Of a cart with several arrival
+    times the first counts, of a product with several stocks the lowest.
     """
-    stock = (starting_stock if starting_stock is not None else products).select("product_id", "stock")
-    order = distinct_carts(carts).select("cart_id", "received_at")
+    stock = (starting_stock if starting_stock is not None else products) \
+        .groupBy("product_id").agg(F.min("stock").alias("stock"))
+    order = carts.groupBy("cart_id").agg(F.min("received_at").alias("received_at"))
     work = (lines.select("cart_id", "product_id", "quantity")
             .join(order, "cart_id")
             .join(stock, "product_id", "left")
             .withColumn("_bucket", _order_bucket()))
     work = materialize(work, "admission_lines")
     # A line that cannot fit even alone (or has no stock) rejects its cart at once.
-    status = (work.groupBy("cart_id")
-              .agg(F.max(F.col("stock").isNull() | (F.col("quantity") > F.col("stock"))).alias("_hopeless"),
-                   F.count(F.lit(1)).alias("_lines"))
-              .select("cart_id", "_lines",
-                      F.when(F.col("_hopeless"), F.lit("rejected")).otherwise(F.lit("open")).alias("status")))
+    hopeless = F.max(F.col("stock").isNull() | (F.col("quantity") > F.col("stock")))
+    status = materialize(work.groupBy("cart_id").agg(
+        F.when(hopeless, F.lit("rejected")).otherwise(F.lit("open")).alias("status")), "admission_status")
     line_order = [F.col("received_at"), F.col("cart_id")]
     rounds = 0
-    while True:
-        left = status.agg(
-            F.count_if(F.col("status") == "open").alias("carts"),
-            F.sum(F.when(F.col("status") == "open", F.col("_lines"))).alias("lines"),
-            F.count_if(F.col("status") == "accepted").alias("accepted")).first()
-        if not left["carts"]:
-            break
+    while undecided := status.where(F.col("status") == "open").count():
         rounds += 1
-        log.info("stock admission round %d: %d carts with %d lines undecided",
-                 rounds, left["carts"], left["lines"])
-        live = (work.join(status.where(F.col("status") != "rejected").drop("_lines"), "cart_id")
-                .withColumn("_is_acc", F.col("status") == "accepted"))
-        finish = left["lines"] <= sequential_lines
-        if finish and not left["accepted"]:
-            # Nothing accepted yet: no demand precedes any line.
-            pending = live.withColumn("_acc_before", F.lit(0).cast("bigint"))
-        else:
-            sums = running_totals(live, ["product_id"], "_bucket", line_order, {
-                "_acc_before": F.when(F.col("_is_acc"), F.col("quantity")).otherwise(F.lit(0)),
-                "_all_through": F.col("quantity"),
-            })
-            pending = sums.where(F.col("status") == "open")
-        if finish:
-            verdict = (pending.select("cart_id", "received_at", "product_id", "quantity", "stock",
-                                      "_acc_before")
-                       .groupBy(F.lit(0).alias("_all"))
-                       .applyInPandas(_settle_in_order, "cart_id long, _new string"))
-        else:
-            verdict = (pending
-                       .withColumn("_all_before", F.col("_all_through") - F.col("quantity"))
-                       .groupBy("cart_id")
-                       .agg(F.max(F.col("_acc_before") + F.col("quantity") > F.col("stock")).alias("_reject"),
-                            F.min(F.col("_all_before") + F.col("quantity") <= F.col("stock")).alias("_accept"))
-                       .select("cart_id", F.when(F.col("_reject"), F.lit("rejected"))
-                               .when(F.col("_accept"), F.lit("accepted")).alias("_new")))
+        log.info("stock admission round %d: %d carts undecided", rounds, undecided)
+        live = (work.join(status.where(F.col("status") != "rejected"), "cart_id")
+                .withColumn("_open", F.col("status") == "open"))
+        contested = live.where("_open").select("product_id").distinct()
+        sums = running_totals(live.join(contested, "product_id", "left_semi"), ["product_id"], "_bucket", line_order, {
+            "_accepted_before": F.when(F.col("_open"), F.lit(0)).otherwise(F.col("quantity")),
+            "_all_through": F.col("quantity"),
+        })
+        verdict = (sums.where("_open").groupBy("cart_id")
+                   .agg(F.max(F.col("_accepted_before") + F.col("quantity") > F.col("stock")).alias("_reject"),
+                        F.min(F.col("_all_through") <= F.col("stock")).alias("_accept"))
+                   .select("cart_id", F.when(F.col("_reject"), F.lit("rejected"))
+                           .when(F.col("_accept"), F.lit("accepted")).alias("_new")))
         status = materialize(status.join(verdict, "cart_id", "left")
-                             .select("cart_id", "_lines", F.coalesce("_new", "status").alias("status")),
-                             "admission_status")
+                             .select("cart_id", F.coalesce("_new", "status").alias("status")), "admission_status")
     return status.select("cart_id", (F.col("status") == "accepted").alias("admitted"))
 
 

@@ -270,8 +270,12 @@ def _grid_sums(points: DataFrame, width: int, blocks: int) -> DataFrame:
 
 
 def _compute_partitions(points: DataFrame, rows: int) -> int:
-    """Partitions for an all-points distance pass: at least one per core."""
-    return max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / 50_000))
+    """Partitions for an all-points distance pass: at least one per core.
+
+    A partition returns one row per sampled point and cluster, so it should
+    read many more points than that.
+    """
+    return max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / 2_000_000))
 
 
 def _sample_sums(points: DataFrame, sample: pd.DataFrame, width: int, rows: int) -> DataFrame:
@@ -294,25 +298,14 @@ def _sample_sums(points: DataFrame, sample: pd.DataFrame, width: int, rows: int)
                 continue
             part = _distance_sums(s_points, s_own, s_ids, _feature_matrix(pdf, width),
                                   pdf["cluster"].to_numpy())
-            total = part if total is None else pd.concat([total, part])
+            total = part if total is None else \
+                pd.concat([total, part]).groupby(["point_id", "own", "target"], as_index=False).sum()
         if total is not None:
-            yield total.groupby(["point_id", "own", "target"], as_index=False).sum()
+            yield total
 
     return points.mapInPandas(per_partition, _SUMS_SCHEMA)
 
 
-def _exact_sums(points: DataFrame, width: int, rows: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Per-point, per-cluster distance sums over all pairs.
-
-    Up to ``SAMPLE_SIZE`` points the whole point set is small enough by that
-    bound to ship to every task (no replication, no shuffle of points);
-    beyond it the block grid is used.
-    """
-    if rows <= SAMPLE_SIZE:
-        return _sample_sums(points, points.toPandas(), width, rows)
-    return _grid_sums(points, width, max(1, math.ceil(rows / block_rows)))
-
-
 def _score(sums: DataFrame) -> DataFrame:
     """Mean silhouette from per-point, per-cluster distance sums (self included)."""
     per = sums.groupBy("point_id", "own", "target").agg(F.sum("dist_sum").alias("d"), F.sum("n").alias("n"))
@@ -348,7 +341,7 @@ def silhouette(df: DataFrame, id_col: str, cluster_col: str, columns: list[str],
         n, k = _counts(points)
         value = None
         if k >= 2 and n > k:
-            value = _score(_exact_sums(points, len(columns), n, block_rows)).first()["silhouette"]
+            value = _score(_grid_sums(points, len(columns), math.ceil(n / block_rows))).first()["silhouette"]
     finally:
         points.unpersist()
     return spark.createDataFrame([(n, k, value)], "points bigint, clusters bigint, silhouette double")
@@ -356,7 +349,7 @@ def silhouette(df: DataFrame, id_col: str, cluster_col: str, columns: list[str],
 
 def silhouette_sampled(df: DataFrame, id_col: str, cluster_col: str, columns: list[str],
                        sample_size: int = SAMPLE_SIZE, seed: int = 42) -> DataFrame:
-    """Mean silhouette, exact up to ``sample_size`` points, else from a fixed sample.
+    """Mean silhouette of a fixed sample against all points; exact if the sample holds them all.
 
     The sample is the ``sample_size`` points with the smallest hash of their
     id (a top-k, the same on every run); it is small enough by construction
@@ -368,13 +361,10 @@ def silhouette_sampled(df: DataFrame, id_col: str, cluster_col: str, columns: li
         n, k = _counts(points)
         value, sampled = None, n
         if k >= 2 and n > k:
-            if n <= sample_size:
-                value = _score(_exact_sums(points, len(columns), n)).first()["silhouette"]
-            else:
-                chosen = (points.orderBy(F.xxhash64("point_id", F.lit(seed)), "point_id")
-                          .limit(sample_size).toPandas())
-                result = _score(_sample_sums(points, chosen, len(columns), n)).first()
-                value, sampled = result["silhouette"], int(result["_scored"])
+            chosen = (points.orderBy(F.xxhash64("point_id", F.lit(seed)), "point_id")
+                      .limit(sample_size).toPandas())
+            result = _score(_sample_sums(points, chosen, len(columns), n)).first()
+            value, sampled = result["silhouette"], int(result["_scored"])
     finally:
         points.unpersist()
     return spark.createDataFrame([(n, k, sampled, value)],

@@ -36,9 +36,11 @@ def _considered(upserts: DataFrame, key: str) -> DataFrame:
 def _value_taken(considered: DataFrame, table: DataFrame, key: str, field: str, usable) -> DataFrame:
     """``change_id`` of considered changes whose ``field`` another row or earlier change holds."""
     mine = considered.where(usable(F.col(field))).select("change_id", key, "changed_at", field)
-    held = table.where(usable(F.col(field))).select(F.col(key).alias("_holder"), field)
+    # The lowest and highest holder tell whether anyone else holds the value,
+    # however many rows share it.
+    held = table.where(usable(F.col(field))).groupBy(field).agg(F.min(key).alias("_low"), F.max(key).alias("_high"))
     by_table = (mine.join(held, field)
-                .where(F.col(key).isNull() | (F.col(key) != F.col("_holder")))
+                .where(F.col(key).isNull() | (F.col(key) != F.col("_low")) | (F.col(key) != F.col("_high")))
                 .select("change_id"))
     first = mine.groupBy(field).agg(F.min(F.struct("changed_at", "change_id")).alias("_first"))
     by_change = (mine.join(first, field)
@@ -116,7 +118,8 @@ def upserts(changes: DataFrame, table: DataFrame, key: str, rules: list[tuple[st
     unknown key, and each ``unique`` field whose value another row or an
     earlier considered change holds. Applied new rows get fresh ids.
     """
-    return _assign_new_ids(_outcomes(changes, table, key, rules, unique, entity), table, key)
+    outcomes = materialize(_outcomes(changes, table, key, rules, unique, entity), "upsert_outcomes")
+    return _assign_new_ids(outcomes, table, key)
 
 
 def promotion_upserts(changes: DataFrame, promotions: DataFrame, segments: DataFrame) -> DataFrame:

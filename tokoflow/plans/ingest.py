@@ -5,12 +5,15 @@ dropped. A sale is quarantined without a time or with a customer id that
 does not exist; a line is quarantined when its sale is missing or
 quarantined or its product does not exist. Clean rows are appended,
 partitioned by sale month, after an anti-join with what the target
-already holds, so running the same input again adds nothing.
+already holds, so running the same input again adds nothing. Refused rows
+go to the quarantine with their reason, one ``load`` partition a run.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,10 +85,11 @@ def ingest_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
                 os.path.join(out_dir, "pos_transactions"), "transaction_id")
     append_by_month(lines.where(F.col("reason").isNull()).select(*line_cols, "sale_month"),
                 os.path.join(out_dir, "transaction_items"), "item_id")
+    load = f"load={dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     sales.where(F.col("reason").isNotNull()).select(*sale_cols, "reason") \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", "pos_transactions"))
+        .write.parquet(os.path.join(out_dir, "quarantine", "pos_transactions", load))
     lines.where(F.col("reason").isNotNull()).select(*line_cols, "reason") \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", "transaction_items"))
+        .write.parquet(os.path.join(out_dir, "quarantine", "transaction_items", load))
     return ingest_summary(sales, lines)
 
 

@@ -1,9 +1,9 @@
-"""Product catalogue delivered as one JSON array file.
+"""Product catalogue delivered as JSON array files.
 
-Each element holds a product's name, category, price, stock and unit. The
-file is one document, so it is read whole (one task per file); elements
-are exploded with their position, and the SKU is ``PRD-`` plus the
-1-based position padded to at least three digits.
+Each element holds a product's name, category, price, stock and unit.
+Products are numbered in the order of the file names and of the elements
+in each file; the SKU is ``PRD-`` plus that number, padded to at least
+three digits.
 """
 
 from __future__ import annotations
@@ -11,19 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.windows import numbered
+
 CATALOG_ITEM = ("name STRING, description STRING, category STRING, price DECIMAL(12,2), "
                 "stock INT, unit STRING")
 
 
 def load_catalog(spark: SparkSession, path: str, first_id: int = 1) -> DataFrame:
     """Products from catalogue file(s) at ``path``, ids and SKUs by position."""
-    docs = spark.read.text(path, wholetext=True)
-    items = docs.select(F.posexplode(F.from_json("value", f"ARRAY<STRUCT<{CATALOG_ITEM}>>")))
-    position = F.col("pos") + 1
-    return items.select(
+    items = (spark.read.schema(CATALOG_ITEM).json(path, multiLine=True)
+             .withColumns({"_file": F.col("_metadata.file_path"), "_element": F.monotonically_increasing_id()}))
+    position = F.col("position")
+    return numbered(items, [F.col("_file"), F.col("_element")]).select(
         (position + first_id - 1).cast("bigint").alias("product_id"),
         F.format_string("PRD-%03d", position).alias("sku"),
-        F.col("col.name").alias("name"), F.col("col.description").alias("description"),
-        F.col("col.price").alias("price"), F.col("col.stock").alias("stock"),
-        F.col("col.category").alias("category"),
-        F.coalesce(F.col("col.unit"), F.lit("pcs")).alias("unit"))
+        "name", "description", "price", "stock", "category",
+        F.coalesce("unit", F.lit("pcs")).alias("unit"))

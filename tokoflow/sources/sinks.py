@@ -81,25 +81,19 @@ def export_report(df: DataFrame, path: str, fmt: str) -> int:
     return back.count()
 
 
-# Each month of a month-partitioned table is written by this many tasks,
-# chosen by a hash of the row key: a busy month is not written by a single
-# task, and no task opens a file in every month.
-WRITERS_PER_MONTH = 16
-
-
 def append_by_month(df: DataFrame, path: str, key: str, month: str = "sale_month") -> None:
     """Append rows whose ``key`` the month-partitioned table at ``path`` does not hold yet.
 
     Only the months present in ``df`` are read back for the check (partition
-    pruning), so appending the same rows again adds nothing.
+    pruning), so appending the same rows again adds nothing. Rows are dealt to
+    writers by month, and busy months are split by size.
     """
     spark = df.sparkSession
     if path_exists(spark, path):
         months = [r[month] for r in df.select(month).distinct().collect()]   # one row per month
         held = spark.read.parquet(path).where(F.col(month).isin(months)).select(key)
         df = df.join(held, key, "left_anti")
-    spread = F.pmod(F.xxhash64(key), F.lit(WRITERS_PER_MONTH))
-    df.repartition(month, spread).write.mode("append").partitionBy(month).parquet(path)
+    df.hint("rebalance", month).write.mode("append").partitionBy(month).parquet(path)
 
 
 def write_sales(sales: DataFrame, lines: DataFrame, root: str) -> None:
