@@ -24,6 +24,8 @@ def canon(value):
         return str(value)
     if isinstance(value, (dt.datetime, dt.date)):
         return value.isoformat()
+    if isinstance(value, dict):   # a struct from SQL; Spark gives a row
+        value = list(value.values())
     if isinstance(value, (list, tuple)):
         return "[" + ",".join(canon(v) for v in value) + "]"
     return str(value)

@@ -154,14 +154,15 @@ def test_lloyd_method_is_deterministic_and_matches_numpy(spark):
 
 
 def test_nested_offers(spark):
-    customers = spark.createDataFrame([(1, "Ani", None, None, None, None), (2, "Budi", None, None, None, None)],
-                                      SCHEMAS["customers"])
+    customers = spark.createDataFrame([(1, "Ani", None, None, None, None), (2, "Budi", None, None, None, None),
+                                       (3, "Citra", None, None, None, None)], SCHEMAS["customers"])
     segs = spark.createDataFrame([(1, "VIP", None, None, None), (2, "Baru", None, None, None)],
                                  SCHEMAS["customer_segments"])
     members = spark.createDataFrame([(1, 1, None), (1, 2, None), (2, 2, None)], SCHEMAS["segment_memberships"])
     promos = spark.createDataFrame([(1, 1, "percentage_discount", Decimal("10"), None),
                                     (2, 1, "fixed_discount", Decimal("3000"), None)], SCHEMAS["promotions"])
-    rows = {r["customer_id"]: r["segments"] for r in
-            segments.customer_offers_nested(customers, members, segs, promos).collect()}
-    assert [(s["segment_id"], [p["promotion_id"] for p in s["promotions"]]) for s in rows[1]] == [(1, [1, 2]), (2, [])]
-    assert [(s["segment_id"], s["promotions"]) for s in rows[2]] == [(2, [])]
+    rows = {r["customer_id"]: r for r in segments.till_offers(customers, members, segs, promos).collect()}
+    assert [s["name"] for s in rows[1]["segments"]] == ["VIP", "Baru"]
+    assert [p["value"] for p in rows[1]["promotions"]] == [10, 3000]
+    assert [s["name"] for s in rows[2]["segments"]] == ["Baru"] and rows[2]["promotions"] == []
+    assert rows[3]["segments"] == [] and rows[3]["promotions"] == []

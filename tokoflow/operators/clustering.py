@@ -306,21 +306,25 @@ def _sample_sums(points: DataFrame, sample: pd.DataFrame, width: int, rows: int)
     return points.mapInPandas(per_partition, _SUMS_SCHEMA)
 
 
-def _score(sums: DataFrame) -> DataFrame:
-    """Mean silhouette from per-point, per-cluster distance sums (self included)."""
+def _point_scores(sums: DataFrame) -> DataFrame:
+    """Silhouette ``s`` of every point from its distance sums per cluster (self included)."""
     per = sums.groupBy("point_id", "own", "target").agg(F.sum("dist_sum").alias("d"), F.sum("n").alias("n"))
     own = per.where(F.col("own") == F.col("target")).select(
-        "point_id", F.col("n").alias("own_n"),
+        "point_id", F.col("own").alias("cluster"), F.col("n").alias("own_n"),
         F.when(F.col("n") > 1, F.col("d") / (F.col("n") - 1)).alias("a"))
     other = (per.where(F.col("own") != F.col("target"))
              .groupBy("point_id").agg(F.min(F.col("d") / F.col("n")).alias("b")))
     s = (F.when(F.col("own_n") <= 1, F.lit(0.0))
          .when((F.col("a") == 0) & (F.col("b") == 0), F.lit(0.0))
          .otherwise((F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b"))))
+    return own.join(other, "point_id").select("cluster", s.alias("s"))
+
+
+def _score(sums: DataFrame) -> DataFrame:
+    """Mean silhouette and number of the points scored."""
     # Rounded so that the summation order of the tasks cannot change the
     # last bits: the same input gives the same score on every run.
-    return own.join(other, "point_id").agg(F.round(F.avg(s), 12).alias("silhouette"),
-                                           F.count(F.lit(1)).alias("_scored"))
+    return _point_scores(sums).agg(F.round(F.avg("s"), 12).alias("silhouette"), F.count(F.lit(1)).alias("_scored"))
 
 
 def _counts(points: DataFrame) -> tuple[int, int]:
@@ -369,3 +373,18 @@ def silhouette_sampled(df: DataFrame, id_col: str, cluster_col: str, columns: li
         points.unpersist()
     return spark.createDataFrame([(n, k, sampled, value)],
                                  "points bigint, clusters bigint, sampled bigint, silhouette double")
+
+
+def silhouette_by_cluster(df: DataFrame, id_col: str, cluster_col: str, columns: list[str],
+                          per_cluster: int = SAMPLE_SIZE, seed: int = 42) -> DataFrame:
+    """Mean silhouette of each cluster, from at most ``per_cluster`` of its points against all points."""
+    points = _points(df, id_col, cluster_col, columns).persist()
+    try:
+        by_hash = Window.partitionBy("cluster").orderBy(F.xxhash64("point_id", F.lit(seed)), "point_id")
+        chosen = (points.withColumn("_nth", F.row_number().over(by_hash))
+                  .where(F.col("_nth") <= per_cluster).drop("_nth").toPandas())
+        sums = _sample_sums(points, chosen, len(columns), points.count())
+        rows = _point_scores(sums).groupBy("cluster").agg(F.round(F.avg("s"), 12).alias("silhouette")).collect()
+    finally:
+        points.unpersist()
+    return df.sparkSession.createDataFrame([tuple(r) for r in rows], f"{cluster_col} int, silhouette double")

@@ -553,16 +553,44 @@ FROM customer_segments
 """
 
 
-def customer_offers_nested(customers: DataFrame, memberships: DataFrame, segments: DataFrame,
-                           promotions: DataFrame) -> DataFrame:
-    """One row per customer with its segments, each with its promotions, as nested arrays.
+_TILL_SEGMENTS = "array<struct<id:bigint,name:string,color:string>>"
+_TILL_PROMOTIONS = "array<struct<type:string,value:decimal(10,2),description:string>>"
 
-    The shape the till receives: ``segments`` is an array of (segment id,
-    name, promotions), ``promotions`` an array of (id, type, value).
+
+def till_offers(customers: DataFrame, memberships: DataFrame, segments: DataFrame,
+                promotions: DataFrame) -> DataFrame:
+    """One record per customer with the segments and promotions the till shows, as nested lists.
+
+    Segments come by id, promotions by segment and promotion id; both lists
+    are empty when there is nothing to show. Promotions are gathered per
+    segment first, so each is gathered once and not once per member.
     """
-    flat = customer_offers(customers, memberships, segments, promotions)
-    per_segment = flat.groupBy("customer_id", "segment_id", "segment_name").agg(
-        F.sort_array(F.collect_list(F.when(F.col("promotion_id").isNotNull(), F.struct(
-            "promotion_id", "promotion_type", "promotion_value")))).alias("promotions"))
-    return per_segment.groupBy("customer_id").agg(
-        F.sort_array(F.collect_list(F.struct("segment_id", "segment_name", "promotions"))).alias("segments"))
+    offers = promotions.groupBy("segment_id").agg(F.sort_array(F.collect_list(F.struct(
+        "promotion_id", "promotion_type", "promotion_value", "description"))).alias("offers"))
+    shown = segments.select("segment_id", "segment_name", "color").join(offers, "segment_id", "left")
+    listed = (memberships.select("customer_id", "segment_id").distinct().join(shown, "segment_id")
+              .groupBy("customer_id")
+              .agg(F.sort_array(F.collect_list(F.struct("segment_id", "segment_name", "color", "offers")))
+                   .alias("_listed")))
+    own = F.transform("_listed", lambda s: F.struct(s.segment_id, s.segment_name, s.color)).cast(_TILL_SEGMENTS)
+    promoted = F.flatten(F.filter(F.transform("_listed", lambda s: s.offers), lambda o: o.isNotNull()))
+    promoted = F.transform(promoted, lambda o: F.struct(o.promotion_type, o.promotion_value, o.description)) \
+        .cast(_TILL_PROMOTIONS)
+    return (customers.select("customer_id", "name").join(listed, "customer_id", "left")
+            .select("customer_id", "name",
+                    F.coalesce(own, F.array().cast(_TILL_SEGMENTS)).alias("segments"),
+                    F.coalesce(promoted, F.array().cast(_TILL_PROMOTIONS)).alias("promotions")))
+
+
+TILL_OFFERS_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, segment_id FROM segment_memberships),
+s AS (SELECT m.customer_id, list({'id': g.segment_id, 'name': g.segment_name, 'color': g.color}
+                                 ORDER BY g.segment_id) AS segments
+      FROM m JOIN customer_segments g ON g.segment_id = m.segment_id GROUP BY m.customer_id),
+p AS (SELECT m.customer_id, list({'type': p.promotion_type, 'value': p.promotion_value,
+                                  'description': p.description} ORDER BY p.segment_id, p.promotion_id) AS promotions
+      FROM m JOIN customer_segments g ON g.segment_id = m.segment_id
+      JOIN promotions p ON p.segment_id = m.segment_id GROUP BY m.customer_id)
+SELECT c.customer_id, c.name, coalesce(s.segments, []) AS segments, coalesce(p.promotions, []) AS promotions
+FROM customers c LEFT JOIN s ON s.customer_id = c.customer_id LEFT JOIN p ON p.customer_id = c.customer_id
+"""

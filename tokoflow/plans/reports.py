@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalog, quality, sales, segments
+from ..operators import catalog, products, quality, sales, segments
 from ..sources.tables import Tables
 
 # Clock values of the standard reports: features are measured at AS_OF,
@@ -351,3 +351,26 @@ def ledger_pages(spark: SparkSession, tables_dir: str, start=LEDGER_PERIOD[0], e
     """One page of the period ledger, newest first, with running numbers and the total."""
     rows = transaction_ledger(spark, tables_dir, start, end)
     return catalog.paginate(rows, [F.col("created_at").desc(), F.col("transaction_id").desc()], page, per_page)
+
+
+def product_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales, units and turnover of every product, ranked within the month."""
+    t = Tables(spark, tables_dir)
+    return products.product_turnover(t.pos_transactions, t.transaction_items, t.products)
+
+
+def restock_plan(spark: SparkSession, tables_dir: str, today=TODAY, days: int = 30) -> DataFrame:
+    """Every product by how soon its stock runs out at the recent rate of sale."""
+    t = Tables(spark, tables_dir)
+    return products.restock_plan(t.products, t.pos_transactions, t.transaction_items, today, days)
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that sell together, with the lift of each pair, as a basis for bundles."""
+    t = Tables(spark, tables_dir)
+    return products.bought_together(t.pos_transactions, t.transaction_items)
+
+
+def product_pages(spark: SparkSession, tables_dir: str, per_page: int = 20) -> DataFrame:
+    """The whole product list split into the pages of its screen."""
+    return products.product_pages(Tables(spark, tables_dir).products, per_page)

@@ -9,7 +9,7 @@ from that snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import clustering, segmentation
@@ -94,6 +94,24 @@ def silhouette_sampled(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                                          sample_size=sample_size)
 
 
+def segmentation_score(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 3) -> DataFrame:
+    """Segment the buyers afresh and report how well the new segments separate.
+
+    One row per cluster rank with its buyers, their mean features and
+    silhouette, and the silhouette over all buyers. Empty with fewer than k buyers.
+    """
+    clusters = _clusters_if_enough(spark, tables_dir, as_of, k)
+    if clusters is None:
+        return spark.createDataFrame([], "cluster_rank int, customers bigint, recency_mean double, "
+                                         "frequency_mean double, monetary_mean double, silhouette double, "
+                                         "score double")
+    separation = clustering.silhouette_by_cluster(clusters.ranked, "customer_id", "cluster_rank", clustering.SCALED)
+    everyone = Window.partitionBy()   # over k rows
+    return (clustering.cluster_means(clusters.ranked).join(separation, "cluster_rank", "left")
+            .withColumn("score", F.sum(F.col("silhouette") * F.col("customers")).over(everyone)
+                        / F.sum("customers").over(everyone)))
+
+
 def _assignment(spark: SparkSession, tables_dir: str, as_of, k: int, method: str = "mllib"):
     t = Tables(spark, tables_dir)
     clusters = _clusters_if_enough(spark, tables_dir, as_of, k, method)
