@@ -112,6 +112,20 @@ def test_recurring_lines(spark):
     assert found[50].text is None and found[51].text == ""
 
 
+def without_recurring(spark, texts):
+    """The texts after recurring lines are dropped, by position."""
+    docs = spark.createDataFrame([(i, text, "x", 1) for i, text in enumerate(texts)], DOCS)
+    return [r.text for r in drop_recurring_lines(docs, ["doc_id"]).orderBy("doc_id").collect()]
+
+
+NAMES = [chr(97 + i) * 4 for i in range(12)]
+
+
+def test_one_field_in_five_tokens_recurs(spark):
+    found = without_recurring(spark, [f"filed under the topic {n}" for n in NAMES])
+    assert found == ["filed under the topic aaaa"] + [""] * 11
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 8))

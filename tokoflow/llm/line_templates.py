@@ -19,10 +19,10 @@ from ..session import materialize
 MIN_DOCUMENTS = 10
 MIN_TOKENS = 5
 LEADING_TOKENS = 3
-# Share of a leaf's lines with a token at a position that makes it constant,
-# and the share of constant tokens that a line needs to follow a template.
+# Share of a leaf's lines with a token at a position that makes it constant.
 CONSTANT_SHARE = 0.1
-SIMILARITY = 0.8
+# A template has at most one variable field for this many tokens.
+TOKENS_PER_FIELD = 5
 
 FIELD = "<*>"
 DIGITS = "[0-9]+"
@@ -66,7 +66,7 @@ def drop_recurring_lines(docs: DataFrame, ids: list[str], text: str = "text",
     fields = F.size(F.filter("general", lambda token: token == FIELD))
     templates = busy.join(constants, "leaf", "left") \
         .withColumn("general", F.coalesce(general, F.col("tokens"))) \
-        .withColumn("template", F.when(fields <= (1 - SIMILARITY) * F.size("tokens"), F.col("general"))
+        .withColumn("template", F.when(fields * TOKENS_PER_FIELD <= F.size("tokens"), F.col("general"))
                     .otherwise(F.col("tokens"))) \
         .select("doc", "at", F.sha2(F.array_join("template", " "), 256).alias("template"))
     templates = materialize(templates, "templates")
