@@ -126,6 +126,26 @@ def test_one_field_in_five_tokens_recurs(spark):
     assert found == ["filed under the topic aaaa"] + [""] * 11
 
 
+def test_any_token_can_be_a_field(spark):
+    found = without_recurring(spark, [f"Posted by {n} in news\n{n} sent this from a phone" for n in NAMES])
+    assert found == ["Posted by aaaa in news\naaaa sent this from a phone"] + [""] * 11
+
+
+def test_templates_recur_beside_much_other_text(spark):
+    # Every value of both fields is common, no pair of values is.
+    lines = [f"last changed on the {a} by {b} of our team" for a in NAMES for b in NAMES]
+    other = [f"last changed on the {' '.join(f'{w}{n}' for w in ('up', 'to', 'so', 'no', 'go', 'we'))}"
+             for n in (a + b + c for a in NAMES for b in NAMES for c in NAMES)]
+    found = without_recurring(spark, lines + other)
+    assert found == lines[:1] + [""] * (len(lines) - 1) + other
+
+
+def test_short_lines_recur_unless_their_words_are_common(spark):
+    own = [" ".join(f"so {n}{m}" for m in NAMES) for n in NAMES]
+    found = without_recurring(spark, [f"{line}\nAll rights reserved.\nSo." for line in own])
+    assert found == [f"{own[0]}\nAll rights reserved.\nSo."] + [f"{line}\nSo." for line in own[1:]]
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 8))

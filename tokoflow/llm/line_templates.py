@@ -1,33 +1,42 @@
-"""Removal of lines that recur across documents, by a tree of line templates.
-
-The tree has a fixed depth: a line goes down by its number of tokens and its
-first three tokens, with digits masked. In a leaf the tokens that a fair
-share of its lines have at a position are constant and the others are
-variable fields, so "Posted by ana in news" and "Posted by tom in news" are
-one template. Templates found in many documents are boilerplate: their lines
-stay in the first document only. All steps are DataFrame expressions.
+"""Removal of lines that recur across documents, found as line templates.
+
+Lines of one template have the same number of tokens, digits masked, and
+differ in at most one token out of five, so "Posted by ana in news" and
+"Posted by tom in news" are one template. A line is cut into one stretch more
+than it may have fields; whichever tokens vary, one stretch is the same in all
+lines of the template and brings them together in a group. Within a group the
+tokens that the fewest lines share are the fields: the constant ones are in
+every line of the template and a field's values only in some. Templates found
+in many documents, and in many more than the frequencies of their words
+predict, are boilerplate: their lines stay in the first document only. All
+steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
 
-# Documents that make a template recur, and the fewest tokens that tell one.
+# Documents that make a template recur.
 MIN_DOCUMENTS = 10
-MIN_TOKENS = 5
-LEADING_TOKENS = 3
-# Share of a leaf's lines with a token at a position that makes it constant.
-CONSTANT_SHARE = 0.1
 # A template has at most one variable field for this many tokens.
 TOKENS_PER_FIELD = 5
+# A template recurs by chance if it is in fewer documents than this many times
+# the lines expected of its words. Ordinary one-word sentences are in up to
+# five times as many, as words do not follow each other independently.
+OVER_CHANCE = 10
 
 FIELD = "<*>"
 DIGITS = "[0-9]+"
-# The leaf of lines with too few tokens, which is not searched.
-SHORT = 0
+
+
+def computed_once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is not computed anew wherever ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def tokens(line: Column) -> Column:
@@ -35,6 +44,48 @@ def tokens(line: Column) -> Column:
     return F.split(F.regexp_replace(line, DIGITS, "0"), " ")
 
 
+def words(text: Column) -> Column:
+    """Lower-cased words of a text, letters only; some may be empty."""
+    return F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}\s]", "")), r"\s+")
+
+
+def most_fields(line: Column) -> Column:
+    """Variable fields that a template of a line's tokens may have."""
+    return (F.size(line) / TOKENS_PER_FIELD).cast("int")
+
+
+def stretches(line: Column) -> Column:
+    """Hashes of a line's stretches, each with its place and the line's number of tokens."""
+    number = most_fields(line) + 1
+
+    def edge(at: Column) -> Column:
+        return (at * F.size(line) / number).cast("int")
+
+    return F.transform(F.sequence(F.lit(0), number - 1), lambda at: F.xxhash64(
+        F.size(line), at, F.slice(line, edge(at) + 1, edge(at + 1) - edge(at))))
+
+
+def generalised(line: Column, times: Column) -> Column:
+    """A line's tokens with the least shared ones as fields; ``times`` counts the lines by place and token."""
+    shared = F.transform(line, lambda token, at: F.struct(
+        F.coalesce(times[F.xxhash64(at, token)], F.lit(0)).alias("times"), at.alias("at")))
+    fields = F.slice(F.array_sort(shared), 1, most_fields(line))["at"]
+    return computed_once(fields, lambda chosen: F.transform(
+        line, lambda token, at: F.when(F.array_contains(chosen, at), FIELD).otherwise(token)))
+
+
+def over_chance(recurring: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """``recurring`` templates in many more documents than their words' frequencies predict."""
+    known = materialize(docs.select(F.explode(words(F.col(text))).alias("word")).where("word != ''")
+                        .groupBy("word").agg(F.count(F.lit(1)).alias("times")), "words")
+    total = known.agg(F.sum("times")).first()[0] or 1
+    lines = docs.agg(F.sum(F.size(F.split(text, "\n")).cast("long"))).first()[0] or 1
+    expected = recurring.select("template", F.explode(words(F.array_join("general", " "))).alias("word")) \
+        .join(known, "word").groupBy("template").agg(F.sum(F.log(F.col("times") / total)).alias("chance"))
+    return recurring.join(expected, "template") \
+        .where(F.col("documents") >= OVER_CHANCE * lines * F.exp("chance")).select("template", "documents")
+
+
 def drop_recurring_lines(docs: DataFrame, ids: list[str], text: str = "text",
                          min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` without lines whose template is in at least ``min_documents`` documents.
@@ -42,38 +93,45 @@ def drop_recurring_lines(docs: DataFrame, ids: list[str], text: str = "text",
     Such a line stays in the document with the smallest ``ids`` that has it.
     ``ids`` must tell documents apart and are returned with all other
     columns; rows that agree in them count as one document and are treated
-    alike. Lines of fewer than five tokens are never dropped, a null or
-    empty text stays as it is, and an empty table gives an empty result.
+    alike. Lines that recur no more than their words let expect, such as
+    one-word sentences, and lines without letters are never dropped. A null
+    or empty text stays as it is, and an empty table gives an empty result.
     """
     name = F.struct(*ids)
-    line = F.col("line")
-    blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    start = F.regexp_replace(F.substring_index(line, " ", LEADING_TOKENS), DIGITS, "0")
     lines = docs.select(name.alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line")) \
-        .select("doc", "at", F.trim(line).alias("line")) \
-        .withColumn("leaf", F.when(blanks >= MIN_TOKENS - 1, F.xxhash64(blanks, start)).otherwise(SHORT))
-    leaves = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("lines")) \
-        .where((F.col("lines") >= min_documents) & (F.col("leaf") != SHORT))
-    busy = materialize(lines.join(leaves, "leaf").select("doc", "at", "leaf", "lines", tokens(line).alias("tokens")),
+        .select("doc", "at", F.trim("line").alias("line")).where("line != ''") \
+        .select("doc", "at", F.xxhash64("doc", "at").alias("key"), tokens(F.col("line")).alias("tokens"))
+    places = lines.select("key", F.explode(computed_once(F.col("tokens"), stretches)).alias("stretch"))
+    # Stretches that the same lines have make one group, named by those lines.
+    groups = places.groupBy("stretch").agg(F.count(F.lit(1)).alias("lines"), F.sum(F.shiftright("key", 32)).alias("group")) \
+        .where(F.col("lines") >= min_documents).select("stretch", F.xxhash64("lines", "group").alias("group"))
+    found = places.join(groups, "stretch").groupBy("key").agg(F.collect_set("group").alias("groups"))
+    busy = materialize(lines.join(found, "key").select("doc", "at", F.xxhash64("tokens").alias("form"), "tokens", "groups"),
                        "lines")
 
-    constants = busy.select("leaf", "lines", F.posexplode("tokens").alias("place", "token")) \
-        .groupBy("leaf", "place", "token").agg(F.count(F.lit(1)).alias("times"), F.first("lines").alias("lines")) \
-        .where((F.col("times") >= min_documents) & (F.col("times") >= CONSTANT_SHARE * F.col("lines"))) \
-        .groupBy("leaf").agg(F.collect_set(F.xxhash64("place", "token")).alias("constants"))
-    general = F.transform("tokens", lambda token, place: F.when(
-        F.array_contains("constants", F.xxhash64(place, token)), token).otherwise(FIELD))
-    fields = F.size(F.filter("general", lambda token: token == FIELD))
-    templates = busy.join(constants, "leaf", "left") \
-        .withColumn("general", F.coalesce(general, F.col("tokens"))) \
-        .withColumn("template", F.when(fields * TOKENS_PER_FIELD <= F.size("tokens"), F.col("general"))
-                    .otherwise(F.col("tokens"))) \
-        .select("doc", "at", F.sha2(F.array_join("template", " "), 256).alias("template"))
-    templates = materialize(templates, "templates")
-    recurring = templates.select("template", "doc").distinct().groupBy("template") \
-        .agg(F.count(F.lit(1)).alias("documents"), F.min("doc").alias("first")) \
-        .where(F.col("documents") >= min_documents)
-    dropped = templates.join(recurring, "template").where(~F.col("doc").eqNullSafe(F.col("first"))) \
+    forms = materialize(busy.groupBy("form").agg(F.count(F.lit(1)).alias("lines"), F.first("tokens").alias("tokens"),
+                                                 F.first("groups").alias("groups"))
+                        .select("form", "lines", "tokens", F.explode("groups").alias("group")), "forms")
+    times = forms.select("group", "lines", F.posexplode("tokens").alias("at", "token")) \
+        .groupBy("group", F.xxhash64("at", "token").alias("place")).agg(F.sum("lines").alias("times")) \
+        .where(F.col("times") >= min_documents) \
+        .groupBy("group").agg(F.map_from_entries(F.collect_list(F.struct("place", "times"))).alias("times"))
+    templates = materialize(forms.join(times, "group")
+                            .select("form", generalised(F.col("tokens"), F.col("times")).alias("general"))
+                            .withColumn("template", F.sha2(F.array_join("general", " "), 256))
+                            .dropDuplicates(["form", "template"]), "templates")
+
+    placed = busy.select("doc", "at", "form")
+    recurring = placed.join(templates.select("form", "template"), "form").select("template", "doc").distinct() \
+        .groupBy("template").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= min_documents) \
+        .join(templates.select("template", "general").dropDuplicates(["template"]), "template")
+    recurring = over_chance(materialize(recurring, "recurring"), docs, text)
+    # A line of several templates goes by the one in most documents, so each template keeps its first line.
+    chosen = templates.select("form", "template").join(recurring, "template") \
+        .groupBy("form").agg(F.max(F.struct("documents", "template"))["template"].alias("template"))
+    chosen = materialize(placed.join(chosen, "form").select("doc", "at", "template"), "recurring-lines")
+    first = chosen.groupBy("template").agg(F.min("doc").alias("first"))
+    dropped = chosen.join(first, "template").where(~F.col("doc").eqNullSafe(F.col("first"))) \
         .groupBy("doc").agg(F.collect_set("at").alias("dropped"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("dropped", at)), "\n")
     # The row travels as one struct, so no column of it can clash with the join's own.
