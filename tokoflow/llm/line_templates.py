@@ -100,14 +100,14 @@ def drop_recurring_lines(docs: DataFrame, ids: list[str], text: str = "text",
     name = F.struct(*ids)
     lines = docs.select(name.alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line")) \
         .select("doc", "at", F.trim("line").alias("line")).where("line != ''") \
-        .select("doc", "at", F.xxhash64("doc", "at").alias("key"), tokens(F.col("line")).alias("tokens"))
-    places = lines.select("key", F.explode(computed_once(F.col("tokens"), stretches)).alias("stretch"))
+        .select("doc", "at", F.xxhash64("doc", "at").alias("key"), "line")
+    places = lines.select("key", F.explode(computed_once(tokens(F.col("line")), stretches)).alias("stretch"))
     # Stretches that the same lines have make one group, named by those lines.
     groups = places.groupBy("stretch").agg(F.count(F.lit(1)).alias("lines"), F.sum(F.shiftright("key", 32)).alias("group")) \
         .where(F.col("lines") >= min_documents).select("stretch", F.xxhash64("lines", "group").alias("group"))
     found = places.join(groups, "stretch").groupBy("key").agg(F.collect_set("group").alias("groups"))
-    busy = materialize(lines.join(found, "key").select("doc", "at", F.xxhash64("tokens").alias("form"), "tokens", "groups"),
-                       "lines")
+    busy = materialize(lines.join(found, "key").withColumn("tokens", tokens(F.col("line")))
+                       .select("doc", "at", F.xxhash64("tokens").alias("form"), "tokens", "groups"), "lines")
 
     forms = materialize(busy.groupBy("form").agg(F.count(F.lit(1)).alias("lines"), F.first("tokens").alias("tokens"),
                                                  F.first("groups").alias("groups"))
