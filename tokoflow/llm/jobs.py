@@ -12,13 +12,17 @@ from .language import predict_language, train_language_model
 from .line_templates import drop_recurring_lines
 from .neighbours import nearest_neighbours
 from .packing import pack_documents
+from .periodic_runs import repeated_words
 from .quality import quality_score, train_quality
 from .repeated_strings import drop_repeated_strings
 from .simhash import near_duplicate_groups
 from .substrings import drop_repeated_passages
+from .target_resampling import resample
+from .token_codec import decode_tokens, encode_text
 from .toxicity import toxicity_score, train_toxicity
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
 # A document scoring below this is taken for junk.
 QUALITY_THRESHOLD = 0.3
 
@@ -27,9 +31,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    """The byte-pair rank file in ``folder``, by default the one TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """A vocabulary file in ``folder``, by default the folder TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def fold(folds: int) -> F.Column:
@@ -112,3 +116,30 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
     """Bytes of every document and how many of them lie in 100-byte strings that occur earlier."""
     found = drop_repeated_strings(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: how many, the longest one, and digests of all and of the rest."""
+    found = docs.select("doc_id", repeated_words(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again: the number of tokens and digests of both."""
+    path = vocabulary_path(tokenizer_dir, WORD_VOCABULARY)
+    tokens = table(spark, tables_dir, "documents").select("doc_id", encode_text(F.col("text"), path).alias("ids"))
+    return tokens.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                         F.sha2(decode_tokens(F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents drawn for their likeness to the benchmark's texts."""
+    return resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
