@@ -18,7 +18,7 @@ from .repeated_strings import drop_repeated_strings
 from .simhash import near_duplicate_groups
 from .substrings import drop_repeated_passages
 from .target_resampling import resample
-from .token_codec import decode_tokens, encode_text
+from .token_codec import encode_documents
 from .toxicity import toxicity_score, train_toxicity
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -135,9 +135,9 @@ def word_runs(docs: DataFrame) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: the number of tokens and digests of both."""
     path = vocabulary_path(tokenizer_dir, WORD_VOCABULARY)
-    tokens = table(spark, tables_dir, "documents").select("doc_id", encode_text(F.col("text"), path).alias("ids"))
-    return tokens.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                         F.sha2(decode_tokens(F.col("ids"), path), 256).alias("decoded_sha256"))
+    coded = encode_documents(table(spark, tables_dir, "documents"), path)
+    return coded.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

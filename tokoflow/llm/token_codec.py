@@ -20,15 +20,17 @@ from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 # Letters of distinct words whose tokens a Python process remembers at a time.
 REMEMBERED_LETTERS = 1 << 22
+REMEMBERED_PAIRS = 1 << 18
+# Rows whose tokens are held at once.
+ROWS = 256
 NEVER = 1 << 62
 # Latin letters and signs, which every normaliser treats one by one, and words
 # that have others. Nothing is joined across ASCII white space.
@@ -53,11 +55,10 @@ class TokenCodec:
         self.special = {token["content"]: token["id"] for token in added}
         self.prepare = Tokenizer.from_file(path)
         self.is_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")" if added else r"(?!)()")
-        latin = [chr(letter) for letter in LATIN]
         normal = self.prepare.normalizer.normalize_str
-        self.normal_latin = {ord(letter): normal(letter) for letter in latin}
+        self.normal_latin = {letter: normal(chr(letter)) for letter in LATIN}
         as_letters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.latin_bytes = {ord(letter): as_letters(letter)[0][0] for letter in latin}
+        self.latin_bytes = {ord(letter): as_letters(letter)[0][0] for letter in set("".join(self.normal_latin.values()))}
         self.pattern = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         # Each merge: its parts, and its place in the order of merges.
         self.merges = {}
@@ -66,7 +67,7 @@ class TokenCodec:
             pair = self.ids[left], self.ids[right]
             self.merges[pair] = order
             self.parts.setdefault(self.ids[left + right], (*pair, order))
-        self.beside = lru_cache(1 << 20)(self.can_stand_beside)
+        self.beside = lru_cache(REMEMBERED_PAIRS)(self.can_stand_beside)
         # A token whose own text is merged into others is never found whole.
         found = set(self.ids.values()) - set(self.parts)
         found.update(number for number, (left, right, order) in self.parts.items()
@@ -224,26 +225,23 @@ def load_codec(path: str) -> TokenCodec:
     return TokenCodec(path)
 
 
-def encode_text(text: Column, path: str) -> Column:
-    """Tokens of a text as little-endian unsigned 32-bit integers; none for a null text.
+def encode_documents(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Tokens of every text, and what they decode to.
 
-    ``path`` is a tokenizer file that every executor can read. The strings of
-    special tokens are found in the text, none are added.
+    ``path`` is a tokenizer file that every executor can read. Returns the id,
+    ``ids`` (the tokens as little-endian unsigned 32-bit integers) and
+    ``decoded``. The strings of special tokens are found in the text, none are
+    added. A null text is encoded as an empty one, which has no tokens.
     """
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(path)
-        return pd.Series([codec.encode(content or "").tobytes() for content in texts], dtype=object)
-
-    # Marked so that Spark never encodes a text again for each use of its tokens.
-    return encode.asNondeterministic()(text)
-
-
-def decode_tokens(tokens: Column, path: str) -> Column:
-    """Text of tokens given as ``encode_text`` returns them, special tokens included."""
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        codec = load_codec(path)
-        return pd.Series([codec.decode(np.frombuffer(row or b"", "<u4")) for row in rows], dtype=object)
-
-    return decode(tokens)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                part = batch.slice(start, ROWS)
+                tokens = [codec.encode(content or "") for content in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([own.tobytes() for own in tokens], pa.binary()),
+                     pa.array(map(codec.decode, tokens), pa.string())], [doc_id, "ids", "decoded"])
+
+    kind = dict(docs.dtypes)[doc_id]
+    return docs.select(doc_id, text).mapInArrow(encode, f"`{doc_id}` {kind}, ids binary, decoded string")
