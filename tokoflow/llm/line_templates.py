@@ -1,21 +1,19 @@
-"""Removal of lines that recur across documents, found as line templates.
-
-Lines of one template have the same number of tokens, digits masked, and
-differ in at most one token out of five, so "Posted by ana in news" and
-"Posted by tom in news" are one template. A line is cut into one stretch more
-than it may have fields; whichever tokens vary, one stretch is the same in all
-lines of the template and brings them together in a group. Within a group the
-tokens that the fewest lines share are the fields: the constant ones are in
-every line of the template and a field's values only in some. Templates found
-in many documents, and in many more than the frequencies of their words
-predict, are boilerplate: their lines stay in the first document only. All
+"""Removal of lines that recur across documents, found by a tree of line templates.
+
+Digits are masked, then a line goes down a tree of fixed depth: by its number of
+tokens, then by each of its leading tokens. A leading token that few lines share
+at its place goes to a wildcard child, so "Posted by ana in news", "Posted by tom
+in news" and even "ana sent this from a phone" each meet their kind in one leaf.
+Within a leaf the tokens that the fewest lines share are the fields of a template,
+at most one token out of five: the constant ones are in every line of the template
+and a field's values only in some. Lines of fewer than five tokens have no fields.
+Templates found in many documents, and in many more than the frequencies of their
+words predict, are boilerplate: their lines stay in the first document only. All
 steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,18 +28,80 @@ TOKENS_PER_FIELD = 5
 # five times as many, as words do not follow each other independently.
 OVER_CHANCE = 10
 
+# Leading tokens by which a line goes down the tree; one of them may be a field.
+LEADING_TOKENS = 3
+
 FIELD = "<*>"
 DIGITS = "[0-9]+"
 
 
-def computed_once(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is not computed anew wherever ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+def masked_lines(docs: DataFrame, text: str, *columns: Column) -> DataFrame:
+    """All lines that are not blank, with ``columns`` and the line's place, every run of digits masked."""
+    lines = F.split(F.regexp_replace(text, DIGITS, "0"), "\n")
+    return docs.select(*columns, F.posexplode(lines).alias("at", "line")) \
+        .withColumn("line", F.trim("line")).where("line != ''")
+
 
+def with_leading_tokens(lines: DataFrame) -> DataFrame:
+    """Add the number of tokens, ``size``, and hashes of the leading ones."""
+    tokens = F.split("line", " ")
+    return lines.withColumns({"size": F.size(tokens), **{
+        f"token{at}": F.xxhash64(F.get(tokens, F.lit(at))) for at in range(LEADING_TOKENS)}})
 
-def tokens(line: Column) -> Column:
-    """Tokens of a line with every run of digits masked."""
-    return F.split(F.regexp_replace(line, DIGITS, "0"), " ")
+
+def descend(lines: DataFrame, children: list[DataFrame]) -> DataFrame:
+    """Add the ``node`` that a line reaches through the levels whose busy ``children`` are known.
+
+    Lines that would need more wildcards than they may have fields are left out.
+    """
+    lines = lines.withColumns({"node": F.col("size").cast("long"), "wildcards": F.lit(0)})
+    for at, busy in enumerate(children):
+        rare = F.col("busy").isNull()
+        lines = lines.withColumn("child", F.xxhash64("node", f"token{at}")).join(busy, "child", "left") \
+            .withColumns({"node": F.when(rare, F.xxhash64("node", F.lit(FIELD))).otherwise(F.col("child")),
+                          "wildcards": F.col("wildcards") + rare.cast("int")}) \
+            .where((F.col("wildcards") <= 1) & (F.col("wildcards") * TOKENS_PER_FIELD <= F.col("size"))) \
+            .drop("child", "busy")
+    return lines
+
+
+def busy_nodes(lines: DataFrame, node: Column, name: str, least: int) -> DataFrame:
+    """Nodes that at least ``least`` lines reach."""
+    counts = lines.groupBy(node.alias(name)).agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= least)
+    return materialize(counts.select(name, F.lit(True).alias("busy")), "nodes")
+
+
+def line_templates(docs: DataFrame, text: str, min_documents: int) -> DataFrame:
+    """Templates that at least ``min_documents`` lines share: ``form`` (hash of a masked line), ``template``, ``general``."""
+    starts = materialize(with_leading_tokens(masked_lines(docs, text)).drop("at", "line"), "line-starts")
+    children: list[DataFrame] = []
+    for at in range(LEADING_TOKENS):
+        child = F.xxhash64("node", f"token{at}")
+        children.append(busy_nodes(descend(starts, children), child, "child", min_documents))
+    leaves = busy_nodes(descend(starts, children), F.col("node"), "node", min_documents)
+
+    found = descend(with_leading_tokens(masked_lines(docs, text)), children).join(leaves, "node")
+    forms = materialize(found.groupBy("node", "size", "line").agg(F.count(F.lit(1)).alias("lines"))
+                        .withColumn("form", F.xxhash64("line")), "forms")
+    placed = forms.where(F.col("size") >= TOKENS_PER_FIELD) \
+        .select("form", "size", "node", "lines", F.posexplode(F.split("line", " ")).alias("at", "token")) \
+        .withColumn("place", F.xxhash64("node", "at", "token"))
+    shared = materialize(placed.groupBy("place").agg(F.sum("lines").alias("times"))
+                         .where(F.col("times") >= min_documents), "shared-tokens")
+    # Tokens that few lines share are fields, and so are the least shared others, up to the most fields allowed.
+    tokens = F.array_sort(F.collect_list(F.struct("times", "at", "token")))
+    constant = (F.col("size") - F.floor(F.col("size") / TOKENS_PER_FIELD)).cast("int")
+    general = placed.join(shared, "place").groupBy("form", "size").agg(tokens.alias("tokens")) \
+        .where(F.size("tokens") >= constant) \
+        .select("form", F.array_sort(F.transform(F.slice("tokens", -constant, constant), lambda token: F.struct(
+            token["at"].alias("at"), token["token"].alias("token")))).alias("constants"), "size")
+    general = general.select("form", F.xxhash64("size", "constants").alias("template"),
+                             F.array_join("constants.token", " ").alias("general"))
+    # A line that is no template with fields stands for itself.
+    own = forms.join(general, "form", "left") \
+        .select("form", "lines", F.coalesce("template", "form").alias("template"), F.coalesce("general", "line").alias("general"))
+    common = own.groupBy("template").agg(F.sum("lines").alias("all")).where(F.col("all") >= min_documents)
+    return materialize(own.join(common, "template").select("form", "template", "general"), "templates")
 
 
 def words(text: Column) -> Column:
@@ -76,14 +136,16 @@ def generalised(line: Column, times: Column) -> Column:
 
 def over_chance(recurring: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """``recurring`` templates in many more documents than their words' frequencies predict."""
-    known = materialize(docs.select(F.explode(words(F.col(text))).alias("word")).where("word != ''")
-                        .groupBy("word").agg(F.count(F.lit(1)).alias("times")), "words")
-    total = known.agg(F.sum("times")).first()[0] or 1
-    lines = docs.agg(F.sum(F.size(F.split(text, "\n")).cast("long"))).first()[0] or 1
-    expected = recurring.select("template", F.explode(words(F.array_join("general", " "))).alias("word")) \
-        .join(known, "word").groupBy("template").agg(F.sum(F.log(F.col("times") / total)).alias("chance"))
-    return recurring.join(expected, "template") \
-        .where(F.col("documents") >= OVER_CHANCE * lines * F.exp("chance")).select("template", "documents")
+    parts = materialize(recurring.select("template", "documents", F.explode(words(F.col("general"))).alias("word"))
+                        .where("word != ''"), "template-words")
+    every = docs.select(F.explode(words(F.col(text))).alias("word")).where("word != ''")
+    known = every.join(parts.select("word").distinct(), "word", "left_semi") \
+        .groupBy("word").agg(F.count(F.lit(1)).alias("times"))
+    total, lines = docs.agg(F.sum(F.size(F.filter(words(F.col(text)), lambda word: word != "")).cast("long")),
+                            F.sum(F.size(F.split(text, "\n")).cast("long"))).first()
+    return parts.join(known, "word").groupBy("template", "documents") \
+        .agg(F.sum(F.log(F.col("times") / (total or 1))).alias("chance")) \
+        .where(F.col("documents") >= OVER_CHANCE * (lines or 1) * F.exp("chance")).select("template")
 
 
 def drop_recurring_lines(docs: DataFrame, ids: list[str], text: str = "text",
@@ -98,40 +160,18 @@ def drop_recurring_lines(docs: DataFrame, ids: list[str], text: str = "text",
     or empty text stays as it is, and an empty table gives an empty result.
     """
     name = F.struct(*ids)
-    lines = docs.select(name.alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line")) \
-        .select("doc", "at", F.trim("line").alias("line")).where("line != ''") \
-        .select("doc", "at", F.xxhash64("doc", "at").alias("key"), "line")
-    places = lines.select("key", F.explode(computed_once(tokens(F.col("line")), stretches)).alias("stretch"))
-    # Stretches that the same lines have make one group, named by those lines.
-    groups = places.groupBy("stretch").agg(F.count(F.lit(1)).alias("lines"), F.sum(F.shiftright("key", 32)).alias("group")) \
-        .where(F.col("lines") >= min_documents).select("stretch", F.xxhash64("lines", "group").alias("group"))
-    found = places.join(groups, "stretch").groupBy("key").agg(F.collect_set("group").alias("groups"))
-    busy = materialize(lines.join(found, "key").withColumn("tokens", tokens(F.col("line")))
-                       .select("doc", "at", F.xxhash64("tokens").alias("form"), "tokens", "groups"), "lines")
-
-    forms = materialize(busy.groupBy("form").agg(F.count(F.lit(1)).alias("lines"), F.first("tokens").alias("tokens"),
-                                                 F.first("groups").alias("groups"))
-                        .select("form", "lines", "tokens", F.explode("groups").alias("group")), "forms")
-    times = forms.select("group", "lines", F.posexplode("tokens").alias("at", "token")) \
-        .groupBy("group", F.xxhash64("at", "token").alias("place")).agg(F.sum("lines").alias("times")) \
-        .where(F.col("times") >= min_documents) \
-        .groupBy("group").agg(F.map_from_entries(F.collect_list(F.struct("place", "times"))).alias("times"))
-    templates = materialize(forms.join(times, "group")
-                            .select("form", generalised(F.col("tokens"), F.col("times")).alias("general"))
-                            .withColumn("template", F.sha2(F.array_join("general", " "), 256))
-                            .dropDuplicates(["form", "template"]), "templates")
-
-    placed = busy.select("doc", "at", "form")
-    recurring = placed.join(templates.select("form", "template"), "form").select("template", "doc").distinct() \
-        .groupBy("template").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= min_documents) \
-        .join(templates.select("template", "general").dropDuplicates(["template"]), "template")
-    recurring = over_chance(materialize(recurring, "recurring"), docs, text)
-    # A line of several templates goes by the one in most documents, so each template keeps its first line.
-    chosen = templates.select("form", "template").join(recurring, "template") \
-        .groupBy("form").agg(F.max(F.struct("documents", "template"))["template"].alias("template"))
-    chosen = materialize(placed.join(chosen, "form").select("doc", "at", "template"), "recurring-lines")
-    first = chosen.groupBy("template").agg(F.min("doc").alias("first"))
-    dropped = chosen.join(first, "template").where(~F.col("doc").eqNullSafe(F.col("first"))) \
+    templates = line_templates(docs, text, min_documents)
+    # Few lines recur, so only those are kept of this pass over all texts.
+    placed = materialize(masked_lines(docs, text, name.alias("doc")).withColumn("form", F.xxhash64("line"))
+                         .join(templates.select("form", "template").distinct(), "form")
+                         .select("doc", "at", "template"), "recurring-lines")
+    documents = placed.select("template", "doc").distinct() \
+        .groupBy("template").agg(F.count(F.lit(1)).alias("documents"), F.min("doc").alias("first")) \
+        .where(F.col("documents") >= min_documents)
+    recurring = materialize(documents.join(templates.groupBy("template").agg(F.min("general").alias("general")), "template"),
+                            "recurring")
+    chosen = recurring.join(over_chance(recurring, docs, text), "template").select("template", "first")
+    dropped = placed.join(chosen, "template").where(~F.col("doc").eqNullSafe(F.col("first"))) \
         .groupBy("doc").agg(F.collect_set("at").alias("dropped"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("dropped", at)), "\n")
     # The row travels as one struct, so no column of it can clash with the join's own.
