@@ -32,6 +32,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
+def is_white(text: Column) -> Column:
+    """NULL, or nothing but white space of any kind."""
+    return text.isNull() | text.rlike(r"(?U)\A\s*\z")
+
+
 def is_empty(text: Column) -> Column:
     """NULL or the empty string."""
     return text.isNull() | (text == "")

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rules import (COLOR_PATTERN, PRODUCT_CATEGORIES, PROMOTION_TYPES, USER_ROLES, is_blank,
-                               is_empty, length_outside, well_formed_email)
+                               is_empty, is_white, length_outside, well_formed_email)
 from ..session import materialize
+from .ordered_edits import after_edits, apply_in_order
 from .windows import numbered
 
 
@@ -98,8 +99,8 @@ def product_upserts(changes: DataFrame, products: DataFrame,
     """Every product upsert with its outcome and reasons; applied new rows get ids."""
     sku, name = F.col("sku"), F.col("name")
     rules = [
-        ("sku", is_empty(sku) | (F.char_length(sku) > 50)),
-        ("name", is_empty(name) | (F.char_length(name) > 100)),
+        ("sku", is_white(sku) | (F.char_length(sku) > 50)),
+        ("name", is_white(name) | (F.char_length(name) > 100)),
         ("price", F.col("price").isNull() | (F.col("price") < 0)),
         ("stock", F.col("stock").isNull() | (F.col("stock") < 0)),
         ("category", F.col("category").isNull() | ~F.col("category").isin(*categories)),
@@ -219,6 +220,80 @@ def purge_segments(changes: DataFrame, segments: DataFrame, memberships: DataFra
             "promotions": promotions.join(gone, "segment_id", "left_anti")}
 
 
+def promotion_changes(edits: DataFrame, promotions: DataFrame, segments: DataFrame) -> dict[str, DataFrame]:
+    """Promotion edits in order, at most one promotion per segment: outcomes, and the table after them.
+
+    Where a segment has two promotions from before, they stay until edited or deleted.
+    """
+    fields = ["segment_id", "promotion_type", "promotion_value", "description"]
+    kind, value, upsert = F.col("promotion_type"), F.col("promotion_value"), F.col("op") == "upsert"
+    known = segments.select("segment_id", F.lit(True).alias("known_segment")).distinct()
+    rules = [
+        ("unknown_segment", upsert & F.col("known_segment").isNull()),
+        ("type", upsert & (kind.isNull() | ~kind.isin(*PROMOTION_TYPES))),
+        ("value", upsert & (value.isNull() | (value < 0) | (kind.eqNullSafe("percentage_discount") & (value > 100)))),
+    ]
+    decided = apply_in_order(edits.join(known, "segment_id", "left"), promotions, "promotion_id", fields,
+                             {"segment_id": "segment_taken"}, rules, "unknown_promotion")
+    return {"outcomes": decided.select("change_id", "promotion_id", "outcome", "reasons"),
+            "promotions": after_edits(promotions, decided, "promotion_id", fields)}
+
+
+def segment_changes(edits: DataFrame, segments: DataFrame, memberships: DataFrame,
+                    promotions: DataFrame) -> dict[str, DataFrame]:
+    """Segment edits in order: outcomes, and the segment and promotion tables after them.
+
+    Names stay unique, segments with members stay, no segment is added, and a
+    deleted segment takes its promotions along.
+    """
+    fields = ["segment_name", "description", "color"]
+    name, color, upsert = F.col("segment_name"), F.col("color"), F.col("op") == "upsert"
+    members = memberships.select("segment_id", F.lit(True).alias("members")).distinct()
+    rules = [
+        ("name", upsert & (is_white(name) | length_outside(name, 3, 50))),
+        ("color", upsert & (color.isNull() | ~color.rlike(COLOR_PATTERN))),
+        ("has_members", ~upsert & F.col("members").isNotNull()),
+    ]
+    decided = apply_in_order(edits.join(members, "segment_id", "left"), segments, "segment_id", fields,
+                             {"segment_name": "name_taken"}, rules, "unknown_segment", adds_rows=False)
+    # A deleted segment never returns, so it is deleted once.
+    gone = decided.where("op = 'delete' and outcome = 'applied'").select("segment_id", "change_id")
+    removed = promotions.join(gone, "segment_id").groupBy("change_id").agg(F.count(F.lit(1)).alias("promotions_removed"))
+    return {"outcomes": decided.join(removed, "change_id", "left")
+                               .select("change_id", "segment_id", "outcome", "reasons",
+                                       F.coalesce("promotions_removed", F.lit(0)).cast("bigint").alias("promotions_removed")),
+            "customer_segments": after_edits(segments, decided, "segment_id", fields),
+            "promotions": promotions.join(gone, "segment_id", "left_anti").select(promotions.columns)}
+
+
+def user_changes(edits: DataFrame, users: DataFrame, tx: DataFrame) -> dict[str, DataFrame]:
+    """User edits in order: outcomes, and the user and sales tables after them.
+
+    Usernames and e-mails stay unique. Sales of a deleted user stay, without a
+    cashier, also if the user is added again later.
+    """
+    fields = ["username", "email", "role"]
+    email, role, upsert = F.col("email"), F.col("role"), F.col("op") == "upsert"
+    rules = [
+        ("username", upsert & (is_white(F.col("username")) | length_outside(F.col("username"), 4, 25))),
+        ("email", upsert & (is_empty(email) | ~well_formed_email(email))),
+        ("role", upsert & (role.isNull() | ~role.isin(*USER_ROLES))),
+    ]
+    decided = apply_in_order(edits, users, "user_id", fields, {"username": "username_taken", "email": "email_taken"},
+                             rules, "unknown_user")
+    # Only the first deletion finds sales that still name the user.
+    gone = materialize(decided.where("op = 'delete' and outcome = 'applied'").groupBy("user_id")
+                       .agg(F.min_by("change_id", "at").alias("change_id")), "deleted_users")
+    cleared = tx.join(gone, "user_id").select("change_id", "transaction_id").distinct() \
+        .groupBy("change_id").agg(F.count(F.lit(1)).alias("sales_cleared"))
+    kept = tx.join(gone.select("user_id", F.lit(True).alias("gone")), "user_id", "left") \
+        .withColumn("user_id", F.when(F.col("gone").isNull(), F.col("user_id"))).select(tx.columns)
+    return {"outcomes": decided.join(cleared, "change_id", "left")
+                               .select("change_id", "user_id", "outcome", "reasons",
+                                       F.coalesce("sales_cleared", F.lit(0)).cast("bigint").alias("sales_cleared")),
+            "app_users": after_edits(users, decided, "user_id", fields), "pos_transactions": kept}
+
+
 def delete_transactions(tx: DataFrame, items: DataFrame, transaction_ids: DataFrame) -> dict[str, DataFrame]:
     """Remove sales and, with them, their lines."""
     gone = transaction_ids.select("transaction_id").distinct()
@@ -307,8 +382,8 @@ chk AS (
   SELECT c.change_id, list_filter([
     CASE WHEN c.product_id IS NOT NULL AND c.product_id NOT IN (SELECT product_id FROM products)
          THEN 'unknown_product' END,
-    CASE WHEN c.sku IS NULL OR c.sku = '' OR length(c.sku) > 50 THEN 'sku' END,
-    CASE WHEN c.name IS NULL OR c.name = '' OR length(c.name) > 100 THEN 'name' END,
+    CASE WHEN c.sku IS NULL OR regexp_full_match(c.sku, '\\s*') OR length(c.sku) > 50 THEN 'sku' END,
+    CASE WHEN c.name IS NULL OR regexp_full_match(c.name, '\\s*') OR length(c.name) > 100 THEN 'name' END,
     CASE WHEN c.price IS NULL OR c.price < 0 THEN 'price' END,
     CASE WHEN c.stock IS NULL OR c.stock < 0 THEN 'stock' END,
     CASE WHEN c.category IS NULL OR c.category NOT IN

@@ -65,3 +65,29 @@ def purge_products(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out_dir = out_dir or new_run_dir(spark, "purge_products")
     publish_snapshot(out_dir, done)
     return read_current(spark, out_dir, "outcomes")
+
+
+def _publish(spark: SparkSession, job: str, tables: dict[str, DataFrame], out_dir: str | None) -> DataFrame:
+    out_dir = out_dir or new_run_dir(spark, job)
+    publish_snapshot(out_dir, tables)
+    return read_current(spark, out_dir, "outcomes")
+
+
+def promotion_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply promotion edits in order, with at most one promotion per segment; publish the promotions."""
+    t = Tables(spark, tables_dir)
+    return _publish(spark, "promotion_changes",
+                    ops.promotion_changes(t.promotion_edits, t.promotions, t.customer_segments), out_dir)
+
+
+def segment_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply segment edits and deletions in order; publish the segments and the promotions left."""
+    t = Tables(spark, tables_dir)
+    return _publish(spark, "segment_changes",
+                    ops.segment_changes(t.segment_edits, t.customer_segments, t.segment_memberships, t.promotions), out_dir)
+
+
+def user_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply user edits and deletions in order; publish the users and the sales, cleared of deleted cashiers."""
+    t = Tables(spark, tables_dir)
+    return _publish(spark, "user_changes", ops.user_changes(t.user_edits, t.app_users, t.pos_transactions), out_dir)

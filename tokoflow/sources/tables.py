@@ -51,6 +51,15 @@ SCHEMAS: dict[str, str] = {
         "change_id BIGINT, changed_at TIMESTAMP_NTZ, op STRING, product_id BIGINT, "
         "sku STRING, name STRING, description STRING, price DECIMAL(12,2), stock INT, "
         "category STRING, unit STRING"),
+    "promotion_edits": (
+        "change_id BIGINT, changed_at TIMESTAMP_NTZ, op STRING, promotion_id BIGINT, "
+        "segment_id BIGINT, promotion_type STRING, promotion_value DECIMAL(10,2), description STRING"),
+    "segment_edits": (
+        "change_id BIGINT, changed_at TIMESTAMP_NTZ, op STRING, segment_id BIGINT, "
+        "segment_name STRING, description STRING, color STRING"),
+    "user_edits": (
+        "change_id BIGINT, changed_at TIMESTAMP_NTZ, op STRING, user_id BIGINT, "
+        "username STRING, email STRING, role STRING"),
 }
 
 
