@@ -106,11 +106,11 @@ MEMBER_RFM_SQL = _MEMBER_RFM_CTE + "SELECT * FROM mr"
 def segment_profile(member_features: DataFrame) -> DataFrame:
     """Per segment: members and mean, min, max, sample deviation of R, F and M.
 
-    Recency statistics skip the -1 of members without sales; if none is
-    left mean, min and max are -1. A deviation over fewer than two values
+    Recency statistics cover members with a sale; if there are none
+    mean, min and max are -1. A deviation over fewer than two values
     is 0.
     """
-    rec = F.when(F.col("recency") != -1, F.col("recency"))
+    rec = F.when(F.col("frequency") > 0, F.col("recency"))
     mon = F.col("monetary")
     agg = member_features.groupBy("segment_id", "segment_name", "color").agg(
         F.count(F.lit(1)).alias("members"),
@@ -137,10 +137,10 @@ def segment_profile(member_features: DataFrame) -> DataFrame:
 
 SEGMENT_PROFILE_SQL = _MEMBER_RFM_CTE + """
 SELECT segment_id, segment_name, color, count(*) AS members,
-       round(coalesce(avg(CASE WHEN recency <> -1 THEN recency END), -1), 9) AS recency_mean,
-       coalesce(min(CASE WHEN recency <> -1 THEN recency END), -1) AS recency_min,
-       coalesce(max(CASE WHEN recency <> -1 THEN recency END), -1) AS recency_max,
-       round(coalesce(stddev_samp(CASE WHEN recency <> -1 THEN recency END), 0), 9) AS recency_std,
+       round(coalesce(avg(CASE WHEN frequency > 0 THEN recency END), -1), 9) AS recency_mean,
+       coalesce(min(CASE WHEN frequency > 0 THEN recency END), -1) AS recency_min,
+       coalesce(max(CASE WHEN frequency > 0 THEN recency END), -1) AS recency_max,
+       round(coalesce(stddev_samp(CASE WHEN frequency > 0 THEN recency END), 0), 9) AS recency_std,
        round(avg(frequency), 9) AS frequency_mean, min(frequency) AS frequency_min,
        max(frequency) AS frequency_max, round(coalesce(stddev_samp(frequency), 0), 9) AS frequency_std,
        round(CAST(avg(monetary) AS DOUBLE), 6) AS monetary_mean, min(monetary) AS monetary_min,

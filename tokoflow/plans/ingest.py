@@ -47,7 +47,7 @@ def classify_sales(tx: DataFrame, items: DataFrame, customers: DataFrame,
 
 
 def ingest_summary(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per clean sale month: clean sales, lines and net; quarantined sales and lines.
+    """Per sale month: clean sales, lines and net; quarantined sales and lines.
 
     Sales and lines are stacked into one table of per-row counts and
     aggregated once by month. Quarantined rows without a month (no sale,
@@ -63,12 +63,11 @@ def ingest_summary(sales: DataFrame, lines: DataFrame) -> DataFrame:
         "sale_month", zero.alias("sales"), F.when(clean, one).otherwise(zero).alias("lines"),
         F.lit(None).cast("decimal(12,2)").alias("net"),
         zero.alias("quarantined_sales"), F.when(bad, one).otherwise(zero).alias("quarantined_lines")))
-    summary = stacked.groupBy("sale_month").agg(
+    return stacked.groupBy("sale_month").agg(
         F.sum("sales").cast("bigint").alias("sales"), F.sum("lines").cast("bigint").alias("lines"),
         F.coalesce(F.sum("net"), F.lit(0)).cast("decimal(22,2)").alias("net_total"),
         F.sum("quarantined_sales").cast("bigint").alias("quarantined_sales"),
         F.sum("quarantined_lines").cast("bigint").alias("quarantined_lines"))
-    return summary.where((F.col("sales") > 0) | F.col("sale_month").isNull())
 
 
 def ingest_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -107,8 +106,9 @@ l AS (
               WHEN i.product_id NOT IN (SELECT product_id FROM products) THEN 'unknown_product' END AS reason
   FROM (SELECT DISTINCT * FROM transaction_items) i
   LEFT JOIN s ON s.transaction_id = i.transaction_id),
-months AS (SELECT sale_month, count(*) AS sales, sum(total_amount) AS net_total FROM s
-           WHERE reason IS NULL GROUP BY sale_month)
+months AS (SELECT sale_month, count(*) FILTER (reason IS NULL) AS sales,
+                  coalesce(sum(total_amount) FILTER (reason IS NULL), 0) AS net_total
+           FROM s WHERE sale_month IS NOT NULL GROUP BY sale_month)
 SELECT m.sale_month, m.sales,
        (SELECT count(*) FROM l WHERE l.reason IS NULL AND l.sale_month = m.sale_month) AS lines,
        m.net_total,

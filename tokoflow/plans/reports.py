@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalog, products, quality, sales, segments
+from ..operators import catalog, products, promotions, quality, sales, segments
 from ..sources.tables import Tables
 
 # Clock values of the standard reports: features are measured at AS_OF,
@@ -374,3 +374,9 @@ def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_pages(spark: SparkSession, tables_dir: str, per_page: int = 20) -> DataFrame:
     """The whole product list split into the pages of its screen."""
     return products.product_pages(Tables(spark, tables_dir).products, per_page)
+
+
+def promotion_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of today's promotions would have cost over the whole sales history."""
+    t = Tables(spark, tables_dir)
+    return promotions.promotion_backtest(t.pos_transactions, t.customers, t.segment_memberships, t.promotions)
