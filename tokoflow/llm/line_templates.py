@@ -136,16 +136,13 @@ def generalised(line: Column, times: Column) -> Column:
 
 def over_chance(recurring: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """``recurring`` templates in many more documents than their words' frequencies predict."""
-    parts = materialize(recurring.select("template", "documents", F.explode(words(F.col("general"))).alias("word"))
-                        .where("word != ''"), "template-words")
-    every = docs.select(F.explode(words(F.col(text))).alias("word")).where("word != ''")
-    known = every.join(parts.select("word").distinct(), "word", "left_semi") \
-        .groupBy("word").agg(F.count(F.lit(1)).alias("times"))
-    total, lines = docs.agg(F.sum(F.size(F.filter(words(F.col(text)), lambda word: word != "")).cast("long")),
-                            F.sum(F.size(F.split(text, "\n")).cast("long"))).first()
-    return parts.join(known, "word").groupBy("template", "documents") \
-        .agg(F.sum(F.log(F.col("times") / (total or 1))).alias("chance")) \
-        .where(F.col("documents") >= OVER_CHANCE * (lines or 1) * F.exp("chance")).select("template")
+    known = materialize(docs.select(F.explode(words(F.col(text))).alias("word")).where("word != ''")
+                        .groupBy("word").agg(F.count(F.lit(1)).alias("times")), "words")
+    total = known.agg(F.sum("times")).first()[0] or 1
+    lines = docs.agg(F.sum(F.size(F.split(text, "\n")).cast("long"))).first()[0] or 1
+    return recurring.select("template", "documents", F.explode(words(F.col("general"))).alias("word")) \
+        .join(known, "word").groupBy("template", "documents").agg(F.sum(F.log(F.col("times") / total)).alias("chance")) \
+        .where(F.col("documents") >= OVER_CHANCE * lines * F.exp("chance")).select("template")
 
 
 def drop_recurring_lines(docs: DataFrame, ids: list[str], text: str = "text",
