@@ -10,10 +10,13 @@ replacement: the documents with the highest sums are taken.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import PreTokenizedString, Regex
@@ -27,29 +30,42 @@ LONGEST_FEATURE = 2
 FEWEST_WORDS = 20
 # Words are runs of ASCII digits, lower-case letters and all other than ASCII characters.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-LOWER = {letter: letter + 32 for letter in range(ord("A"), ord("Z") + 1)}
-
-
-def feature_buckets(text: Column, longest: int = LONGEST_FEATURE, buckets: int = BUCKETS) -> Column:
-    """Struct of ``n_words`` and the bucket of every run of 1 to ``longest`` words; none for a null text."""
-    @F.pandas_udf("n_words long, buckets array<int>")
-    def hashed(texts: pd.Series) -> pd.DataFrame:
+# Rows whose features are held at once.
+ROWS = 256
+
+
+def text_buckets(text: str, splitter: Split, longest: int, buckets: int) -> tuple[int, np.ndarray]:
+    """Number of words of a text, and the bucket of every run of 1 to ``longest`` of them."""
+    lowered = text.encode().lower()  # lowers ASCII letters only
+    split = PreTokenizedString(lowered.decode())
+    splitter.pre_tokenize(split)
+    words = [lowered[start:end] for _, (start, end), _ in split.get_splits("original", "byte")]
+    windows = list(map(crc32, words))
+    found = [windows]
+    for size in range(1, longest):
+        # The hash of a window is carried on by a space and the next word.
+        windows = list(map(crc32, words[size:], map(crc32, repeat(b" "), windows)))
+        found.append(windows)
+    return len(words), (np.concatenate([np.array(part, np.int64) for part in found]) % buckets).astype(np.int32)
+
+
+def feature_buckets(docs: DataFrame, text: str = "text", longest: int = LONGEST_FEATURE,
+                    buckets: int = BUCKETS, doc_id: str | None = None) -> DataFrame:
+    """Number of words and feature buckets of every row, with its id as ``doc_id`` if asked for."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = Split(Regex(WORD), "removed", invert=True)
-        rows = []
-        for content in texts:
-            split = PreTokenizedString((content or "").translate(LOWER))
-            splitter.pre_tokenize(split)
-            raw = split.get_splits("original", "char")
-            words = [word.encode() for word, _, _ in raw]
-            # Hashes of the windows that end with the word before, to be carried on by the next.
-            found, open_windows = [], []
-            for word in words:
-                open_windows = [crc32(word), *[crc32(word, crc32(b" ", window)) for window in open_windows]][:longest]
-                found.extend(open_windows)
-            rows.append((len(words), np.array(found, np.int64) % buckets))
-        return pd.DataFrame(rows, columns=["n_words", "buckets"])
-
-    return hashed(text)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                part = batch.slice(start, ROWS)
+                found = [text_buckets(content or "", splitter, longest, buckets) for content in part["text"].to_pylist()]
+                edges = np.cumsum([0, *(len(own) for _, own in found)])
+                lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), np.concatenate([own for _, own in found]))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array([n for n, _ in found], pa.int64()), lists],
+                                                 ["doc_id", "n_words", "buckets"])
+
+    name = F.col(doc_id) if doc_id else F.lit(0)
+    rows = docs.select(name.alias("doc_id"), F.col(text).alias("text"))
+    return rows.mapInArrow(hashed, f"doc_id {rows.dtypes[0][1]}, n_words long, buckets array<int>")
 
 
 def bucket_counts(features: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
@@ -84,9 +100,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, seed: int =
     weight 0. With an empty target the weights tell rare features from common
     ones. Only one count per bucket and per score reaches one place.
     """
-    features = materialize(docs.select(F.col(doc_id).alias("doc_id"), feature_buckets(F.col(text)).alias("found"))
-                           .select("doc_id", "found.*"), "features")
-    wanted = target.select(feature_buckets(F.col(target_text)).alias("found")).select("found.buckets")
+    features = materialize(feature_buckets(docs, text, doc_id=doc_id), "features")
+    wanted = feature_buckets(target, target_text)
     gains = docs.sparkSession.sparkContext.broadcast(
         np.array(bucket_gains(bucket_counts(features), bucket_counts(wanted)), np.int64))
 
