@@ -67,7 +67,7 @@ def test_near_duplicates(spark):
 
 
 def test_packing(spark):
-    texts = ["", None, "one", "two words", "long text " * 900, "Ünïcode ß 中文 it's 42", "one"]
+    texts = ["", None, "one", "two words", "long text " * 900, "Ünïcode ß 中文 it's 42", "one", "a<|endoftext|> b"]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], DOCS)
     rows = pack_documents(docs, jobs.vocabulary_path(), capacity=64).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -185,7 +185,7 @@ def test_held_out_accuracy(accuracy):
 
 
 def test_scores_of_odd_texts(spark):
-    rows = spark.createDataFrame([(1, None, "en", 1), (2, "", "en", 0), (3, "123 !!", "en", 0), (4, "hello there", "en", 1)],
+    rows = spark.createDataFrame([(1, None, "en", 1), (2, "", "en", 0), (3, "123 ½²① !!", "en", 0), (4, "hello there", "en", 1)],
                                  "doc_id long, text string, lang string, mark int")
     for train in (rows, rows.limit(0)):
         scores = rows.select(

@@ -22,6 +22,9 @@ END_OF_DOCUMENT = 2
 # belongs to the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Strings in a text that stand for one token of the vocabulary.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 # Fillings tried for one largest piece before the best one so far is taken.
 SEARCH_STEPS = 3_000
 # Pieces of one length numbered by one task.
@@ -34,7 +37,7 @@ def load_encoder(path: str) -> tiktoken.Encoding:
     """A byte-pair encoder from a rank file (one base64 token and its id per line)."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text",
@@ -57,7 +60,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", t
         for batch in batches:
             rows: list[list] = [[], [], [], [], [], []]
             for at, content in enumerate(batch.column(1).to_pylist()):
-                ids = np.array([*encoder.encode_ordinary(content or ""), end_id], "<u4")
+                ids = np.array([*encoder.encode(content or "", allowed_special="all"), end_id], "<u4")
                 edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for piece, (start, stop) in enumerate(zip(edges, edges[1:])):
                     own = ids[start:stop]
