@@ -130,3 +130,44 @@ SELECT product_id, sku, name, category, price, unit, stock, rn AS row_number, (r
        (SELECT count(*) FROM products) AS total
 FROM (SELECT *, row_number() OVER (ORDER BY name, product_id) AS rn FROM products)
 """
+
+
+def segment_products(tx: DataFrame, items: DataFrame, memberships: DataFrame, segments: DataFrame) -> DataFrame:
+    """What each segment's members buy, and how much more often than customers at large (``lift``).
+
+    Lines are summed per customer and product once; members and all customers
+    are counted from those sums. Units and turnover cover members' purchases.
+    """
+    sales = tx.where(F.col("customer_id").isNotNull()).select("transaction_id", "customer_id").distinct()
+    bought = materialize(items.distinct().join(sales, "transaction_id").groupBy("customer_id", "product_id").agg(
+        F.sum("quantity").alias("units"), F.sum(F.col("price") * F.col("quantity")).alias("turnover")), "bought")
+    buyers = bought.select("customer_id").distinct()
+    members = memberships.select("customer_id", "segment_id").distinct() \
+        .join(segments.select("segment_id"), "segment_id", "left_semi")
+    per_segment = members.join(buyers, "customer_id").groupBy("segment_id").agg(F.count(F.lit(1)).alias("segment_buyers"))
+    everyone = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("all_buyers"))
+    share = F.col("buyers") / F.col("segment_buyers")
+    return (bought.join(members, "customer_id").groupBy("segment_id", "product_id")
+            .agg(F.count(F.lit(1)).alias("buyers"), F.sum("units").alias("units"),
+                 F.sum("turnover").cast("decimal(33,2)").alias("turnover"))
+            .join(per_segment, "segment_id").join(everyone, "product_id")
+            .select("segment_id", "product_id", "buyers", "segment_buyers", "units", "turnover",
+                    (share / (F.col("all_buyers") / F.lit(buyers.count()))).alias("lift")))
+
+
+SEGMENT_PRODUCTS_SQL = """
+WITH s AS (SELECT DISTINCT transaction_id, customer_id FROM pos_transactions WHERE customer_id IS NOT NULL),
+b AS (SELECT s.customer_id, i.product_id, i.quantity, i.price
+      FROM (SELECT DISTINCT * FROM transaction_items) i JOIN s ON s.transaction_id = i.transaction_id),
+m AS (SELECT DISTINCT customer_id, segment_id FROM segment_memberships
+      WHERE segment_id IN (SELECT segment_id FROM customer_segments)),
+n AS (SELECT m.segment_id, count(DISTINCT b.customer_id) AS segment_buyers
+      FROM b JOIN m ON m.customer_id = b.customer_id GROUP BY 1),
+a AS (SELECT product_id, count(DISTINCT customer_id) AS all_buyers FROM b GROUP BY 1)
+SELECT m.segment_id, b.product_id, count(DISTINCT b.customer_id) AS buyers, n.segment_buyers,
+       CAST(sum(b.quantity) AS BIGINT) AS units, sum(b.price * b.quantity) AS turnover,
+       (count(DISTINCT b.customer_id)::DOUBLE / n.segment_buyers)
+         / (a.all_buyers::DOUBLE / (SELECT count(DISTINCT customer_id) FROM b)) AS lift
+FROM b JOIN m ON m.customer_id = b.customer_id JOIN n ON n.segment_id = m.segment_id JOIN a ON a.product_id = b.product_id
+GROUP BY m.segment_id, b.product_id, n.segment_buyers, a.all_buyers
+"""

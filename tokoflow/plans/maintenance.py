@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import customers as customer_ops
 from ..operators import maintenance as ops
 from ..session import materialize, new_run_dir
 from ..sources.sinks import publish_snapshot, read_current
@@ -91,3 +92,10 @@ def user_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Apply user edits and deletions in order; publish the users and the sales, cleared of deleted cashiers."""
     t = Tables(spark, tables_dir)
     return _publish(spark, "user_changes", ops.user_changes(t.user_edits, t.app_users, t.pos_transactions), out_dir)
+
+
+def merge_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge customers registered more than once; publish the customers, sales and memberships."""
+    t = Tables(spark, tables_dir)
+    return _publish(spark, "merge_customers",
+                    customer_ops.merge_customers(t.customers, t.pos_transactions, t.segment_memberships), out_dir)

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalog, products, promotions, quality, sales, segments
+from ..operators import catalog, customers, products, promotions, quality, sales, segments
+from ..session import new_run_dir
+from ..sources.sinks import publish_snapshot, read_current
 from ..sources.tables import Tables
 
 # Clock values of the standard reports: features are measured at AS_OF,
@@ -380,3 +382,21 @@ def promotion_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each of today's promotions would have cost over the whole sales history."""
     t = Tables(spark, tables_dir)
     return promotions.promotion_backtest(t.pos_transactions, t.customers, t.segment_memberships, t.promotions)
+
+
+def segment_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products each segment's members favour over other customers."""
+    t = Tables(spark, tables_dir)
+    return products.segment_products(t.pos_transactions, t.transaction_items, t.segment_memberships, t.customer_segments)
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers keep buying, and for how much, in the months after their first purchase."""
+    return customers.customer_retention(Tables(spark, tables_dir).pos_transactions)
+
+
+def period_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct customers of every month, quarter and year, answered from stored daily summaries."""
+    out_dir = out_dir or new_run_dir(spark, "period_customers")
+    publish_snapshot(out_dir, {"daily_customers": customers.daily_customers(Tables(spark, tables_dir).pos_transactions)})
+    return customers.period_customers(read_current(spark, out_dir, "daily_customers"))
