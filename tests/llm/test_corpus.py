@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tokoflow.llm import jobs
 from tokoflow.llm.benchmark_overlap import benchmark_overlap
-from tokoflow.llm.components import connected_components
+from tokoflow.operators.components import connected_components
 from tokoflow.llm.hamming import hamming_links
 from tokoflow.llm.language import predict_language, train_language_model
 from tokoflow.llm.line_templates import drop_recurring_lines

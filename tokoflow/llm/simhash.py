@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .components import connected_components
+from ..operators.components import connected_components
 from .hamming import hamming_links
 
 SHINGLE_WORDS = 3
