@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from tokoflow.functions.text import any_contains_ci
 from tokoflow.operators import customers, products
 from tokoflow.plans import maintenance, reports
 from tokoflow.sources.sinks import read_current
@@ -60,6 +62,23 @@ def test_many_customers_are_estimated_within_bounds(spark):
     assert len(rows) == 2 and all(abs(r.customers_approx - 100_000) < 5_000 for r in rows)
 
 
+def test_index_equals_a_search_of_the_updated_table(spark, tables_dir, odd_dir, tmp_path):
+    terms = [*maintenance.SEARCH_TERMS, "sari", "%", "a\\b", "6281", "@example.com"]
+    for folder in (tables_dir, odd_dir):
+        name = folder.rsplit("/", 1)[1]
+        maintenance.upsert_customers(spark, folder, str(tmp_path / f"edits-{name}"))
+        purged = {r.customer_id for r in maintenance.purge_customers(spark, folder).where("outcome = 'deleted'").collect()}
+        table = read_current(spark, str(tmp_path / f"edits-{name}"), "customers").where(~F.col("customer_id").isin(purged))
+        got = defaultdict(list)
+        for r in maintenance.search_index(spark, folder, str(tmp_path / f"index-{name}"), terms).orderBy("position").collect():
+            got[r.term].append((r.position, r.name, r.phone, r.email, r.matches))
+        for term in terms:
+            rows = table.where(any_contains_ci([F.col(c) for c in ("name", "phone", "email")], term)).collect() if term else []
+            rows.sort(key=lambda r: [(v is not None, v or "") for v in (r.name, r.phone, r.email)])
+            assert got[term] == [(i, r.name, r.phone, r.email or "-", len(rows)) for i, r in enumerate(rows[:10], 1)], term
+        assert got["SARI"] == got["sari"] and got["@"]
+
+
 def merged_by_hand(rows):
     """Group customers by repeated passes over all pairs of values."""
     def keys(row):

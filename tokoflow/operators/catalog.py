@@ -69,7 +69,7 @@ FROM products WHERE name ILIKE '%beras%' OR sku ILIKE '%beras%' OR category ILIK
 GRAM = 3
 
 
-def _grams(text, n: int):
+def search_grams(text, n: int):
     """Array of all length-``n`` substrings of ``lower(text)`` (NULL-safe, empty if shorter)."""
     low = F.lower(F.coalesce(text, F.lit("")))
     count = F.char_length(low) - n + 1
@@ -78,7 +78,7 @@ def _grams(text, n: int):
         .otherwise(F.array().cast("array<string>"))
 
 
-def _term_keys(terms: DataFrame) -> DataFrame:
+def term_keys(terms: DataFrame) -> DataFrame:
     """Each term with its index key: up to GRAM leading characters of its longest literal piece."""
     pieces = F.split(F.lower(F.col("term")), "[%_]")
     longest = F.array_sort(pieces, lambda a, b: F.char_length(b) - F.char_length(a))[0]
@@ -93,7 +93,7 @@ def _substring_matches(catalog: DataFrame, keyed: DataFrame) -> DataFrame:
     grams = None
     for n in sizes:
         part = catalog.select("product_id", F.lit(n).alias("n"), F.explode(
-            F.array_distinct(F.concat(_grams(F.col("name"), n), _grams(F.col("sku"), n)))).alias("gram"))
+            F.array_distinct(F.concat(search_grams(F.col("name"), n), search_grams(F.col("sku"), n)))).alias("gram"))
         grams = part if grams is None else grams.unionByName(part)
     if grams is None:
         return None
@@ -141,7 +141,7 @@ def resolve_products(products: DataFrame, terms: DataFrame, n: int = 10) -> Data
              .withColumn("_rank", F.row_number().over(Window.partitionBy("term").orderBy("product_id")))
              .where("_rank = 1")
              .select("term", F.lit(1).alias("position"), "product_id", "sku", "name"))
-    keyed = _term_keys(term_rows.join(exact.select("term"), "term", "left_anti"))
+    keyed = term_keys(term_rows.join(exact.select("term"), "term", "left_anti"))
     matched = _length_matches(catalog, keyed.where(F.col("gram").isNull()), n)
     by_gram = _substring_matches(catalog, keyed.where(F.col("gram").isNotNull()))
     if by_gram is not None:

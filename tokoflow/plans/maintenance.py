@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from ..operators import customers as customer_ops
 from ..operators import maintenance as ops
+from ..operators import search_index as index
 from ..session import materialize, new_run_dir
 from ..sources.sinks import publish_snapshot, read_current
 from ..sources.tables import Tables
 
 CUSTOMER_FIELDS = ["name", "phone", "email", "address"]
+SEARCH_TERMS = ("ri", "SARI", "0812", "08%99", "ÉDÉ", "_a_i", "@", "", "zzzz")
 PRODUCT_FIELDS = ["sku", "name", "description", "price", "stock", "category", "unit"]
 
 
@@ -99,3 +101,16 @@ def merge_customers(spark: SparkSession, tables_dir: str, out_dir: str | None =
     t = Tables(spark, tables_dir)
     return _publish(spark, "merge_customers",
                     customer_ops.merge_customers(t.customers, t.pos_transactions, t.segment_memberships), out_dir)
+
+
+def search_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None, terms=SEARCH_TERMS) -> DataFrame:
+    """Index the customers, bring the index up to date with the edits and deletions, and answer ``terms`` from it."""
+    t = Tables(spark, tables_dir)
+    out_dir = out_dir or new_run_dir(spark, "search_index")
+    index.add_layer(out_dir, t.customers, t.customers)
+    applied = materialize(ops.customer_upserts(t.customer_changes, t.customers).where("outcome = 'applied'"), "applied")
+    deleted = materialize(ops.purge_outcomes(t.customer_changes, t.customers, "customer_id", t.pos_transactions)
+                          .where("outcome = 'deleted'").select("customer_id"), "deleted")
+    index.add_layer(out_dir, applied.join(deleted, "customer_id", "left_anti"),
+                    applied.select("customer_id").unionByName(deleted))
+    return index.search(spark, out_dir, list(terms))
