@@ -177,6 +177,55 @@ def lloyd(points: DataFrame, columns: list[str], centers: list[list[float]],
     return Clustering(nearest(points, columns, centers).drop("_d2"), centers, inertia, sizes)
 
 
+def kmeans_by_group(points: DataFrame, group: str, columns: list[str], k: int, order: str,
+                    max_iter: int = 300, tolerance: float = 1e-9) -> DataFrame:
+    """K-Means within every ``group`` at once: ``points`` with their ``cluster`` (0 to k - 1).
+
+    Groups start from k equal parts along ``order`` and take their Lloyd steps
+    together, so a step is one aggregate however many groups there are; a
+    group that has settled takes no part in later ones. Only the k means of
+    each group reach the driver. A cluster without points takes the point
+    that is farthest from its own mean; one stays empty only where a group
+    has fewer than k different points.
+    """
+    spark = points.sparkSession
+    edges = points.groupBy(group).agg(F.percentile_approx(order, [i / k for i in range(1, k)]).alias("_edges"))
+    part = F.size(F.filter("_edges", lambda edge: edge < F.col(order))).alias("cluster")
+    labelled = points.join(F.broadcast(edges), group).select(group, *columns, part, F.lit(0.0).alias("_d2"))
+    schema = f"{group} {points.schema[group].dataType.simpleString()}, _centers array<array<double>>"
+
+    def distance(center: Column) -> Column:
+        return sum(((F.col(name) - center[i]) ** 2 for i, name in enumerate(columns)), F.lit(0.0))
+
+    def assign(rows: DataFrame, means: dict) -> DataFrame:
+        table = spark.createDataFrame(list(means.items()), schema)
+        return rows.join(F.broadcast(table), group).withColumn("_all", F.transform("_centers", distance)) \
+            .withColumn("_d2", F.array_min("_all")) \
+            .withColumn("cluster", (F.array_position("_all", F.col("_d2")) - 1).cast("int")).drop("_centers", "_all")
+
+    centers: dict = {}
+    moving: dict = {}
+    for _ in range(max_iter):
+        found: dict = {}
+        for r in labelled.groupBy(group, "cluster").agg(
+                F.array(*[F.avg(name) for name in columns]).alias("mean"),
+                F.max(F.struct("_d2", F.array(*columns).alias("point"))).alias("far")).collect():
+            found.setdefault(r[group], {})[r["cluster"]] = r
+        moving = {}
+        for key, clusters in found.items():
+            spare = sorted((r["far"] for r in clusters.values()), reverse=True)
+            some = next(iter(clusters.values()))["mean"]
+            means = [clusters[i]["mean"] if i in clusters else spare.pop(0)["point"] if spare else some for i in range(k)]
+            old = centers.get(key)
+            if old is None or max(abs(a - b) for x, y in zip(means, old) for a, b in zip(x, y)) > tolerance:
+                moving[key] = means
+        centers |= moving
+        if not moving:
+            break
+        labelled = assign(points.select(group, *columns), moving)
+    return assign(points, centers).drop("_d2")
+
+
 def rank_clusters(assigned: DataFrame, cluster: str = "cluster", value: str = "monetary") -> DataFrame:
     """Map each cluster to its rank by mean ``value``, highest first (ties: lower cluster).
 

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import as_date, ntz, whole_days
 from ..session import materialize
 from . import clustering, segments
-from .sales import rfm
+from .sales import distinct_sales, rfm
 
 NEW_CUSTOMER_DESCRIPTION = "Pelanggan yang belum pernah melakukan transaksi"
 NEW_CUSTOMER_COLOR = "#17a2b8"
@@ -163,3 +164,96 @@ def tier_segments(existing: DataFrame, clusters: RankedClusters, k: int) -> tupl
         [tuple(row.get(f.name) for f in schema.fields) for row in updated.values()], schema)
     label_df = spark.createDataFrame(rank_to_segment, "cluster_rank int, segment_id bigint, segment_name string")
     return clusters.ranked.join(F.broadcast(label_df), "cluster_rank"), new_segments
+
+
+# A new fit is due once new buyers are this share of the buyers of the last
+# run, or lie this many times as far (in mean squared distance) from their
+# cluster means as those did.
+REFIT_SHARE = 0.2
+REFIT_DISTANCE = 2.0
+
+
+def segmentation_model(clusters: RankedClusters, assigned: DataFrame) -> DataFrame:
+    """What later assignments need of a run, one row per cluster rank.
+
+    Holds the cluster's mean of the scaled features (``center``) with its
+    buyers and their mean squared distance, its segment, and the feature means
+    and deviations that scaling used. ``assigned`` is the run's result.
+    """
+    ranked = clusters.ranked
+    scaling = ranked.agg(*[F.avg(F.col(name).cast("double")).alias(f"{name}_mean") for name in clustering.FEATURES],
+                         *[F.stddev_pop(F.col(name).cast("double")).alias(f"{name}_deviation")
+                           for name in clustering.FEATURES]).first()
+    variance = sum((F.var_pop(name) for name in clustering.SCALED), F.lit(0.0))
+    labels = assigned.where("cluster_rank is not null").select("cluster_rank", "segment_id", "segment_name").distinct()
+    return (ranked.groupBy("cluster_rank").agg(F.array(*[F.avg(name) for name in clustering.SCALED]).alias("center"),
+                                               F.count(F.lit(1)).alias("buyers"), variance.alias("distance"))
+            .join(labels, "cluster_rank").withColumns({name: F.lit(value) for name, value in scaling.asDict().items()}))
+
+
+def assign_by_model(features: DataFrame, model: DataFrame) -> DataFrame:
+    """Buyers with the rank and segment of the nearest stored cluster mean, and their squared distance to it."""
+    rows = model.orderBy("cluster_rank").collect()   # k rows
+    scaled = features
+    for name, out in zip(clustering.FEATURES, clustering.SCALED):
+        mean, deviation = rows[0][f"{name}_mean"], rows[0][f"{name}_deviation"]
+        scaled = scaled.withColumn(out, (F.col(name).cast("double") - mean) / deviation if deviation else F.lit(0.0))
+    ranked = clustering.nearest(scaled, clustering.SCALED, [r["center"] for r in rows], "cluster_rank")
+    return ranked.withColumnRenamed("_d2", "distance").drop(*clustering.SCALED) \
+        .join(F.broadcast(model.select("cluster_rank", "segment_id", "segment_name")), "cluster_rank")
+
+
+def refit_report(model: DataFrame, new_buyers: DataFrame) -> DataFrame:
+    """One row: how many buyers are new, how far they lie from the stored clusters, and whether a new fit is due."""
+    before = model.agg(F.sum("buyers").alias("buyers"),
+                       (F.sum(F.col("buyers") * F.col("distance")) / F.sum("buyers")).alias("distance")).first()
+    distance = F.coalesce(F.avg("distance"), F.lit(0.0))
+    due = (F.count(F.lit(1)) > REFIT_SHARE * before["buyers"]) | (distance > REFIT_DISTANCE * before["distance"])
+    return new_buyers.agg(F.lit(before["buyers"]).alias("buyers"), F.count(F.lit(1)).alias("new_buyers"),
+                          F.lit(before["distance"]).alias("distance"), distance.alias("new_distance"),
+                          due.alias("refit_due"))
+
+
+def buyers_at_month_ends(tx: DataFrame, customers: DataFrame, first, last) -> DataFrame:
+    """Recency, frequency and spend of every buyer as of the first of each month from ``first`` to ``last``.
+
+    Only sales before that day count. Sales are summed per customer and
+    month; running totals over those few rows then hold until the month of
+    the customer's next purchase, so no sale is read once per month end.
+    """
+    timed = tx.where(F.col("customer_id").isNotNull() & (F.col("created_at") < ntz(as_date(last))))
+    monthly = (distinct_sales(timed, "transaction_id", "customer_id", "total_amount", "created_at")
+               .join(customers.select("customer_id"), "customer_id", "left_semi")
+               .groupBy("customer_id", F.trunc("created_at", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("spent"), F.max("created_at").alias("at")))
+    line = Window.partitionBy("customer_id").orderBy("month")
+    held = monthly.select(
+        "customer_id", F.sum("n").over(line).alias("frequency"),
+        F.sum("spent").over(line).cast("decimal(22,2)").alias("monetary"), F.max("at").over(line).alias("at"),
+        F.greatest(F.add_months("month", 1), F.lit(as_date(first))).alias("start"),
+        F.coalesce(F.lead("month").over(line), F.lit(as_date(last))).alias("end")).where("start <= end")
+    months = F.sequence("start", "end", F.expr("interval 1 month"))
+    return held.withColumn("as_of", F.explode(months)).select(
+        "as_of", "customer_id", whole_days(F.col("at"), F.col("as_of").cast("timestamp_ntz")).alias("recency"),
+        "frequency", "monetary")
+
+
+def segment_history(features: DataFrame, k: int) -> DataFrame:
+    """Buyers scaled, clustered and ranked by spend afresh at each ``as_of``, with the rank one month earlier.
+
+    Days with fewer than k buyers are left out.
+    """
+    scaling = features.groupBy("as_of").agg(
+        F.count(F.lit(1)).alias("_buyers"),
+        *[F.avg(F.col(name).cast("double")).alias(f"_mean_{name}") for name in clustering.FEATURES],
+        *[F.stddev_pop(F.col(name).cast("double")).alias(f"_sd_{name}") for name in clustering.FEATURES]).where(F.col("_buyers") >= k)
+    scaled = features.join(F.broadcast(scaling), "as_of").select(*features.columns, *[
+        F.when(F.col(f"_sd_{name}") > 0, (F.col(name).cast("double") - F.col(f"_mean_{name}")) / F.col(f"_sd_{name}"))
+        .otherwise(0.0).alias(out) for name, out in zip(clustering.FEATURES, clustering.SCALED)])
+    clustered = clustering.kmeans_by_group(materialize(scaled, "month_end_buyers"), "as_of", clustering.SCALED, k, "monetary")
+    richest = Window.partitionBy("as_of").orderBy(F.col("mean").desc(), "cluster")
+    ranks = clustered.groupBy("as_of", "cluster").agg(F.avg("monetary").alias("mean")) \
+        .select("as_of", "cluster", (F.row_number().over(richest) - 1).cast("int").alias("cluster_rank"))
+    earlier = Window.partitionBy("customer_id").orderBy("as_of")
+    return clustered.join(F.broadcast(ranks), ["as_of", "cluster"]).select(
+        *features.columns, "cluster_rank", F.lag("cluster_rank").over(earlier).alias("previous_rank"))

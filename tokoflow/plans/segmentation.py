@@ -12,12 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import ntz
 from ..operators import clustering, segmentation
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources.sinks import publish_snapshot, read_current
 from ..sources.tables import Tables
 from .reports import AS_OF
 
+# When the shop last segmented its customers, and the month ends it looks back on.
+LAST_RUN = "2025-09-01 00:00:00"
+MONTH_ENDS = ("2024-02-01", "2025-12-01")
+
 RESULT_SCHEMA = ("customer_id bigint, segment_id bigint, segment_name string, cluster_rank int, "
                  "recency bigint, frequency bigint, monetary decimal(22,2)")
 
@@ -203,3 +208,45 @@ def segment_and_profile(spark: SparkSession, tables_dir: str, out_dir: str | Non
                                   read_current(spark, out_dir, "customer_segments"),
                                   t.customers, t.pos_transactions, as_of)
     return segments.segment_profile(members)
+
+
+def segment_new_buyers(spark: SparkSession, tables_dir: str, out_dir: str | None = None, last_run=LAST_RUN,
+                       as_of=AS_OF, k: int = 3) -> DataFrame:
+    """Give customers who first bought after the last run their segment from its stored model.
+
+    The last run's model is stored first and then only read. Publishes the
+    memberships with the new buyers in their segments, and ``refit_report``,
+    which says whether a new fit is due. Empty if the last run had fewer than k buyers.
+    """
+    t = Tables(spark, tables_dir)
+    scaled = segmentation.scaled_buyers(t.pos_transactions.where(F.col("created_at") < ntz(last_run)), t.customers, last_run)
+    if scaled.count() < k:
+        return spark.createDataFrame([], "customer_id bigint, is_new boolean, recency bigint, frequency bigint, "
+                                         "monetary decimal(22,2), cluster_rank int, segment_id bigint, segment_name string")
+    clusters = segmentation.cluster_buyers(scaled, k)
+    run = segmentation.assign_segments(t.customers, t.customer_segments, clusters, k, last_run)
+    out_dir = out_dir or new_run_dir(spark, "segment_new_buyers")
+    publish_snapshot(out_dir, {"segmentation_model": segmentation.segmentation_model(clusters, run.result),
+                               "segment_assignment": run.result, "segment_memberships": run.memberships,
+                               "customer_segments": run.segments})
+
+    model, old = (read_current(spark, out_dir, name) for name in ("segmentation_model", "segment_assignment"))
+    memberships = read_current(spark, out_dir, "segment_memberships")
+    buyers = old.where("cluster_rank is not null")
+    features = segmentation.buyer_features(t.pos_transactions, t.customers, as_of).join(buyers, "customer_id", "left_anti")
+    new = materialize(segmentation.assign_by_model(features, model), "new_buyers")
+    columns = ["customer_id", "is_new", "recency", "frequency", "monetary", "cluster_rank", "segment_id", "segment_name"]
+    moved = new.select("customer_id", "segment_id", ntz(as_of).alias("assigned_at"))
+    publish_snapshot(out_dir, {
+        "buyers": buyers.withColumn("is_new", F.lit(False)).select(columns)
+                        .unionByName(new.withColumn("is_new", F.lit(True)).select(columns)),
+        "segment_memberships": memberships.join(moved, "customer_id", "left_anti").unionByName(moved),
+        "segmentation_model": model, "refit_report": segmentation.refit_report(model, new)})
+    return read_current(spark, out_dir, "buyers")
+
+
+def segment_history(spark: SparkSession, tables_dir: str, first=MONTH_ENDS[0], last=MONTH_ENDS[1], k: int = 3) -> DataFrame:
+    """Segment the buyers as they stood at every past month end, to show who rises and who falls."""
+    t = Tables(spark, tables_dir)
+    return segmentation.segment_history(
+        segmentation.buyers_at_month_ends(t.pos_transactions, t.customers, first, last), k)
