@@ -98,7 +98,9 @@ def _sequential(lines, order, stock):
     return accepted
 
 
-def test_admission_equals_sequential_loop(spark, tables_dir):
+@pytest.mark.parametrize("block_bits", [6, ops.BLOCK_BITS])
+def test_admission_equals_sequential_loop(spark, tables_dir, monkeypatch, block_bits):
+    monkeypatch.setattr(ops, "BLOCK_BITS", block_bits)
     t = Tables(spark, tables_dir)
     lines = ops.valid_lines(t.carts, ops.validate_carts(t.carts, t.customers, t.products))
     by_cart = {}

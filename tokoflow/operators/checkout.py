@@ -13,13 +13,14 @@ runs as a few distributed rounds; see :func:`admit_by_stock`.
 from __future__ import annotations
 
 import logging
+from itertools import groupby
+from operator import itemgetter
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import ntz
-from ..session import materialize
-from .windows import running_totals
+from ..session import materialize, new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +28,10 @@ log = logging.getLogger(__name__)
 REASONS = ["missing_fields", "empty_cart", "unknown_customer", "unknown_product", "bad_quantity",
            "out_of_stock"]
 
-# Width of the arrival-time buckets that split a product's running demand
-# over tasks (one hour, in microseconds).
-BUCKET_MICROS = 3_600_000_000
+# Stock admission goes through 2 ** BLOCK_BITS consecutive carts at a time.
+BLOCK_BITS = 12
+OPEN, ACCEPTED, REJECTED = 0, 1, 2
+SETTLED_LINES = "cart_id long, product_id long, quantity long, stock long, at long, block long, state int, settled boolean"
 
 # Recorded sale lines are numbered cart_id * LINES_PER_CART + line number.
 LINES_PER_CART = 100_000
@@ -151,26 +153,47 @@ def settle_carts(discounted: DataFrame) -> DataFrame:
                              (F.col("gross") - discount).cast("decimal(33,2)").alias("net"))
 
 
-def _order_bucket() -> Column:
-    micros = F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), F.col("received_at"))
-    # A cart without an arrival time comes first, as NULL does in a window's order.
-    return F.coalesce(F.floor(micros / BUCKET_MICROS), F.lit(-(1 << 62)))
+def _settle_block(lines: pd.DataFrame) -> pd.DataFrame:
+    """Go through the carts of one block in order and settle those whose outcome is certain.
+
+    Per product two amounts are carried on: what accepted carts took, and
+    what they and the undecided carts would take together.
+    """
+    lines = lines.sort_values("at", kind="stable")
+    states = []
+    taken, claimed = {}, {}
+    columns = ("at", "state", "product_id", "quantity", "stock", "taken", "claimed")
+    for _, group in groupby(zip(*[lines[c].tolist() for c in columns]), key=itemgetter(0)):
+        cart = list(group)
+        state = cart[0][1]
+        for _, _, product, _, _, before, at_most in cart:
+            taken.setdefault(product, before)
+            claimed.setdefault(product, at_most)
+        if state == OPEN:
+            if any(taken[product] + quantity > stock for _, _, product, quantity, stock, _, _ in cart):
+                state = REJECTED
+            elif all(claimed[product] + quantity <= stock for _, _, product, quantity, stock, _, _ in cart):
+                state = ACCEPTED
+        for _, _, product, quantity, _, _, _ in cart:
+            taken[product] += quantity if state == ACCEPTED else 0
+            claimed[product] += quantity if state != REJECTED else 0
+        states += [state] * len(cart)
+    return lines.drop(columns=["taken", "claimed"]).assign(state=states, settled=OPEN not in states)
 
 
 def admit_by_stock(carts: DataFrame, lines: DataFrame, products: DataFrame,
                    starting_stock: DataFrame | None = None) -> DataFrame:
     """Admit carts in (received_at, cart_id) order if every line fits the stock left.
 
-    Equal to the sequential rule, computed in rounds. In each round, for
-    every line of an undecided cart two running sums over the product's
-    earlier lines are taken: demand of *accepted* carts and demand of
-    *accepted or undecided* carts. A cart is rejected when a line does not
-    fit even the first (more acceptance can only lower what is left) and
-    accepted when every line fits the second (it fits whatever the earlier
-    undecided carts turn out to be). The earliest undecided cart always
-    settles, so every round makes progress; decided carts are written to
-    the checkpoint folder each round to keep plans short. Products without
-    an undecided cart take no part in later rounds.
+    Equal to the sequential rule, computed in rounds over blocks of
+    consecutive carts. In a round every block learns, per product, what
+    accepted carts of earlier blocks took and what they and the undecided
+    ones would take at most, and then goes through its own carts in order. A
+    cart is rejected when a line does not fit beside the accepted carts, and
+    accepted when every line fits even if all undecided carts before it get
+    theirs. The first block with undecided carts always settles in whole, so
+    every round makes progress. Settled blocks go on as totals per product
+    only; each round is written to the checkpoint folder.
 
     ``carts`` has ``cart_id`` and ``received_at``; ``lines`` has one row per
     ``cart_id`` and ``product_id`` with a positive ``quantity``; stock comes
@@ -178,38 +201,44 @@ def admit_by_stock(carts: DataFrame, lines: DataFrame, products: DataFrame,
     ``products``. NULL stock admits nothing. Of a cart with several arrival
     times the first counts, of a product with several stocks the lowest.
     """
+    spark = carts.sparkSession
     stock = (starting_stock if starting_stock is not None else products) \
-        .groupBy("product_id").agg(F.min("stock").alias("stock"))
-    order = carts.groupBy("cart_id").agg(F.min("received_at").alias("received_at"))
-    work = (lines.select("cart_id", "product_id", "quantity")
-            .join(order, "cart_id")
-            .join(stock, "product_id", "left")
-            .withColumn("_bucket", _order_bucket()))
-    work = materialize(work, "admission_lines")
-    # A line that cannot fit even alone (or has no stock) rejects its cart at once.
-    hopeless = F.max(F.col("stock").isNull() | (F.col("quantity") > F.col("stock")))
-    status = materialize(work.groupBy("cart_id").agg(
-        F.when(hopeless, F.lit("rejected")).otherwise(F.lit("open")).alias("status")), "admission_status")
-    line_order = [F.col("received_at"), F.col("cart_id")]
+        .groupBy("product_id").agg(F.min("stock").cast("long").alias("stock"))
+    # Ids that rise with the order, partition by partition: their upper bits number the blocks.
+    order = materialize(carts.groupBy("cart_id").agg(F.min("received_at").alias("received_at"))
+                        .orderBy("received_at", "cart_id")
+                        .select("cart_id", F.monotonically_increasing_id().alias("at")), "admission_order")
+    live = materialize(lines.join(order, "cart_id").join(stock, "product_id", "left")
+                       .select("cart_id", F.coalesce("product_id", F.lit(-1)).cast("long").alias("product_id"),
+                               F.col("quantity").cast("long").alias("quantity"),
+                               F.coalesce("stock", F.lit(-1)).alias("stock"), "at",
+                               F.shiftright("at", BLOCK_BITS).alias("block"), F.lit(OPEN).alias("state")),
+                       "admission_lines")
+    kept = live.columns
+    sold = live.where("false").select("product_id", "block", F.col("quantity").alias("taken"))
+    earlier = Window.partitionBy("product_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    run = new_run_dir(spark, "admission")
     rounds = 0
-    while undecided := status.where(F.col("status") == "open").count():
+    while rounds == 0 or not live.isEmpty():
         rounds += 1
-        log.info("stock admission round %d: %d carts undecided", rounds, undecided)
-        live = (work.join(status.where(F.col("status") != "rejected"), "cart_id")
-                .withColumn("_open", F.col("status") == "open"))
-        contested = live.where("_open").select("product_id").distinct()
-        sums = running_totals(live.join(contested, "product_id", "left_semi"), ["product_id"], "_bucket", line_order, {
-            "_accepted_before": F.when(F.col("_open"), F.lit(0)).otherwise(F.col("quantity")),
-            "_all_through": F.col("quantity"),
-        })
-        verdict = (sums.where("_open").groupBy("cart_id")
-                   .agg(F.max(F.col("_accepted_before") + F.col("quantity") > F.col("stock")).alias("_reject"),
-                        F.min(F.col("_all_through") <= F.col("stock")).alias("_accept"))
-                   .select("cart_id", F.when(F.col("_reject"), F.lit("rejected"))
-                           .when(F.col("_accept"), F.lit("accepted")).alias("_new")))
-        status = materialize(status.join(verdict, "cart_id", "left")
-                             .select("cart_id", F.coalesce("_new", "status").alias("status")), "admission_status")
-    return status.select("cart_id", (F.col("status") == "accepted").alias("admitted"))
+        log.info("stock admission round %d", rounds)
+        taken = F.when(F.col("state") == ACCEPTED, F.col("quantity")).otherwise(0)
+        totals = live.select("product_id", "block", taken.alias("taken"), F.col("quantity").alias("claimed")) \
+            .unionByName(sold.withColumn("claimed", F.col("taken"))) \
+            .groupBy("product_id", "block").agg(F.sum("taken").alias("taken"), F.sum("claimed").alias("claimed"))
+        before = totals.select("product_id", "block", *[
+            F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("taken", "claimed")])
+        path = f"{run}/round={rounds}"
+        live.join(before, ["product_id", "block"]).select(*kept, "taken", "claimed") \
+            .groupBy("block").applyInPandas(_settle_block, SETTLED_LINES).write.parquet(path)
+        settled = spark.read.schema(SETTLED_LINES).parquet(path)
+        live = settled.where(~F.col("settled") & (F.col("state") != REJECTED)).select(kept)
+        sold = materialize(sold.unionByName(
+            settled.where(F.col("settled") & (F.col("state") == ACCEPTED))
+            .groupBy("product_id", "block").agg(F.sum("quantity").alias("taken"))), "admission_totals")
+    # A cart's last word is in the round that rejected it or settled its block.
+    return spark.read.schema(SETTLED_LINES).parquet(run).where(F.col("settled") | (F.col("state") == REJECTED)) \
+        .groupBy("cart_id").agg((F.max("state") == ACCEPTED).alias("admitted"))
 
 
 def apply_stock(products: DataFrame, lines: DataFrame, admitted: DataFrame) -> DataFrame:
