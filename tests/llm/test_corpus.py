@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import numpy as np
@@ -102,6 +103,28 @@ def test_benchmark_overlap(spark):
     assert {r.n_hit for r in nothing} == {0}
 
 
+def test_benchmark_overlap_equals_a_loop_over_all_windows(spark):
+    """Made-up texts of few words, so that items of every size occur in them by chance and in whole."""
+    rng = random.Random(8)
+    items = [(i, " ".join(rng.choices("abc", k=rng.choice([0, 3, 5, 7, 9, 10, 12, 30])))) for i in range(25)]
+    texts = [" ".join(rng.choices("aBcd", k=rng.randint(0, 25)) + items[rng.randrange(25)][1].upper().split()[:rng.randint(3, 30)]
+                      + rng.choices("abcd", k=rng.randint(0, 9))) for _ in range(60)]
+    want = {}
+    for doc, text in enumerate(texts):
+        words, hit, found = text.lower().split(), set(), set()
+        for item, passage in items:
+            own = passage.split()
+            size = min(10, len(own))
+            windows = {tuple(own[i:i + size]) for i in range(len(own) - size + 1)} if own else set()
+            at = [i for i in range(len(words) - size + 1) if tuple(words[i:i + size]) in windows]
+            hit.update(j for i in at for j in range(i, i + size))
+            found.update([str(item)] if at else [])
+        want[doc] = (len(words), len(hit), sorted(found))
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], DOCS)
+    rows = benchmark_overlap(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in rows} == want
+
+
 def test_recurring_lines(spark):
     names = [chr(97 + i) * 4 for i in range(12)]
     rows = [(i, f"own line number {i} {n} of its kind {n}\nposted by the user {n} in the news today\nshort", "x", i)

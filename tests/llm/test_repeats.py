@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tokoflow.llm import repeated_strings
 from tokoflow.llm.repeated_strings import drop_repeated_strings
+from tokoflow.llm.repeats import packed, unpacked
 from tokoflow.llm.substrings import drop_repeated_passages
 from tokoflow.llm.suffix_array import suffix_array
 
@@ -56,7 +58,6 @@ def test_repeated_strings(spark, rows, monkeypatch, sorted_bytes):
 
 def test_hot_anchor_in_blocks(monkeypatch):
     """A string shared by many stretches gives the same bits however little is sorted at once."""
-    import numpy as np
     rng = random.Random(5)
     core = "".join(rng.choices("abcdef", k=110))
     texts = [("".join(rng.choices("ab", k=10)) + core + "".join(rng.choices("ab", k=10))).encode() for _ in range(60)]
@@ -66,6 +67,18 @@ def test_hot_anchor_in_blocks(monkeypatch):
     assert (repeated_strings.repeated_windows(*args) == whole).all() and whole.any()
 
 
+def test_questions_follow_the_text_and_not_the_number_of_groups():
+    """A hash goes to one bucket, its answer comes back to it, and empty buckets cost nothing."""
+    hashes = np.unique(np.random.default_rng(4).integers(0, 2 ** 64, 500, np.uint64))
+    for buckets in (2, 40, 10 ** 9):
+        asked = packed(hashes, 7, buckets)
+        assert len(asked) <= min(buckets, len(hashes)) and asked["bucket"].is_monotonic_increasing
+        assert b"".join(asked["hashes"]) == hashes.tobytes() and asked["bucket"].between(0, buckets - 1).all()
+        odd = [np.packbits(np.frombuffer(h, np.uint64) % 2 == 1).tobytes() for h in asked["hashes"]]
+        answers = asked.assign(kind=0, bits=odd)[::-1]
+        assert (unpacked(answers, 0, hashes, buckets) == (hashes % 2 == 1)).all()
+
+
 def test_repeated_passages(spark, rows):
     first, want = {}, {}
     for doc_id, text, _ in sorted(rows):

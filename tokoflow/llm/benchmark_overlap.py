@@ -8,6 +8,8 @@ which are compared as text. All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,25 +43,39 @@ def hashed(texts: DataFrame, *keep: str) -> DataFrame:
         .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(F.lower(w))))
 
 
-def fingerprints(texts: DataFrame, size: int, *keep: str) -> DataFrame:
-    """One row per text and distinct fingerprint for windows of ``size`` words.
+def gram_size(window: int) -> int:
+    """Words under one fingerprint of windows of this size."""
+    return GRAM_WORDS if window == WINDOW_WORDS else window
+
+
+def fingerprints(texts: DataFrame, sizes: list[int], *keep: str) -> DataFrame:
+    """One row per text and distinct fingerprint for windows of any of ``sizes`` words.
 
     Full windows are winnowed; a shorter window, the whole of a short
     benchmark item, is its own fingerprint.
     """
-    if size < WINDOW_WORDS:
-        return texts.select(*keep, F.explode(F.array_distinct(grams("hashes", size))).alias("gram"))
-    last = F.size("grams") - RUN
+    last = F.size(f"_{WINDOW_WORDS}") - RUN
     lowest = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-                         lambda i: F.least(*[F.get("grams", i + j) for j in range(RUN)]))
+                         lambda i: F.least(*[F.get(f"_{WINDOW_WORDS}", i + j) for j in range(RUN)]))
     # The length is tested inside the column: a filter would be pushed down and
     # repeat the whole expression for every element.
     lowest = F.when(last >= 0, lowest).otherwise(F.array().cast("array<bigint>"))
-    return texts.select(*keep, grams("hashes", GRAM_WORDS).alias("grams")) \
-        .select(*keep, F.explode(F.array_distinct(lowest)).alias("gram"))
+    return texts.select(*keep, *[grams("hashes", gram_size(n)).alias(f"_{n}") for n in sizes]) \
+        .select(*keep, F.explode(F.array_distinct(F.concat(
+            *[lowest if n == WINDOW_WORDS else F.col(f"_{n}") for n in sizes]))).alias("gram"))
+
+
+def windows_at(size: int) -> Column:
+    """Start and size of the windows of ``size`` words around each fingerprint in column ``matched``."""
+    gram = gram_size(size)
+    known = F.filter(F.sequence(F.lit(0), F.greatest(F.size(f"_{size}") - 1, F.lit(0))),
+                     lambda i: F.array_contains("matched", F.get(f"_{size}", i)) & (F.size("words") >= size))
+    starts = F.array_distinct(F.flatten(F.transform(known, lambda i: F.sequence(
+        F.greatest(i - (size - gram), F.lit(0)), F.least(i, F.size("words") - size)))))
+    return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(size).alias("size")))
 
 
-def window_text(start: Column, size: int) -> Column:
+def window_text(start: Column, size: Column) -> Column:
     return F.translate(F.array_join(F.slice("words", start + 1, size), " "), UPPER, LOWER)
 
 
@@ -82,34 +98,28 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
         .withColumn("_text", F.xxhash64("text"))
     wanted = hashed(items.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")), "item") \
         .where(F.size("words") > 0)
+    wanted = wanted.withColumn("size", F.least(F.size("words"), F.lit(WINDOW_WORDS)))
     # At most ten different sizes, however many items there are.
-    sizes = [r[0] for r in wanted.select(F.least(F.size("words"), F.lit(WINDOW_WORDS)).alias("n")).distinct().collect()]
-    hits = None
-    for size in sorted(sizes):
-        own = wanted.where(F.size("words") == size if size < WINDOW_WORDS else F.size("words") >= size)
-        gram = size if size < WINDOW_WORDS else GRAM_WORDS
-        marks = fingerprints(own, size).distinct()
-        matched = fingerprints(hashed(source, *key), size, *key).join(marks, "gram", "left_semi") \
-            .groupBy(*key).agg(F.collect_set("gram").alias("matched"))
-        near = source.alias("d").join(matched.alias("m"), F.col("d._id").eqNullSafe(F.col("m._id"))
-                                      & (F.col("d._text") == F.col("m._text"))) \
-            .select("d._id", "d._text", "d.text", "m.matched")
-        found = hashed(near, *key, "matched").withColumn("grams", grams("hashes", gram)) \
-            .select(*key, "words", F.explode(F.array_distinct(F.flatten(F.transform(
-                F.filter(F.sequence(F.lit(0), F.size("grams") - 1),
-                         lambda i: F.array_contains("matched", F.get("grams", i))),
-                lambda i: F.sequence(F.greatest(i - (size - gram), F.lit(0)),
-                                     F.least(i, F.size("words") - size)))))).alias("start")) \
-            .select(*key, "start", F.lit(size).alias("size"), window_text(F.col("start"), size).alias("passage"))
-        passages = own.select("item", "words", F.explode(F.sequence(F.lit(0), F.size("words") - size)).alias("start")) \
-            .groupBy(window_text(F.col("start"), size).alias("passage")).agg(F.collect_set("item").alias("items"))
-        found = found.join(passages, "passage").select(*key, "start", "size", "items")
-        hits = found if hits is None else hits.unionByName(found)
+    sizes = sorted(r[0] for r in wanted.select("size").distinct().collect())
     totals = source.select(*key, F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
-    if hits is None:
+    if not sizes:
         return totals.select(F.col("_id").alias(doc_id), "n_words", F.lit(0).cast("long").alias("n_hit"),
                              F.array().cast("array<string>").alias("items"))
-    hits = materialize(hits, "passages")
+    marks = reduce(DataFrame.unionByName, [fingerprints(wanted.where(F.col("size") == n), [n]) for n in sizes]).distinct()
+    # Stored, the few matches have a known size: if it is small, they go to the texts and not the texts to them.
+    matched = materialize(fingerprints(hashed(source, *key), sizes, *key).join(marks, "gram", "left_semi")
+                          .groupBy(*key).agg(F.collect_set("gram").alias("matched")), "matched")
+    near = source.alias("d").join(matched.alias("m"), F.col("d._id").eqNullSafe(F.col("m._id"))
+                                  & (F.col("d._text") == F.col("m._text"))) \
+        .select("d._id", "d._text", "d.text", "m.matched")
+    found = hashed(near, *key, "matched") \
+        .select(*key, "words", "matched", *[grams("hashes", gram_size(n)).alias(f"_{n}") for n in sizes]) \
+        .select(*key, "words", F.explode(F.concat(*[windows_at(n) for n in sizes])).alias("at")) \
+        .select(*key, "at.*", window_text(F.col("at.start"), F.col("at.size")).alias("passage"))
+    passages = wanted.select("item", "words", "size", F.explode(
+        F.sequence(F.lit(0), F.size("words") - F.col("size"))).alias("start")) \
+        .groupBy(window_text(F.col("start"), F.col("size")).alias("passage")).agg(F.collect_set("item").alias("items"))
+    hits = materialize(found.join(passages, "passage").select(*key, "start", "size", "items"), "passages")
     covered = hits.select(*key, F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("at")) \
         .distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("n_hit"))
     listed = hits.select(*key, F.explode_outer("items").alias("item")).distinct() \

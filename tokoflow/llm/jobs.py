@@ -54,7 +54,7 @@ def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document."""
     docs = table(spark, tables_dir, "documents")
-    model = train_quality(training_rows(docs, table(spark, tables_dir, "labels")))
+    model = train_quality(training_rows(docs, table(spark, tables_dir, "labels")), key=F.col("text_key"))
     return docs.select("doc_id", (fold(5) == 0).alias("held_out"), quality_score(model, F.col("text"), spark).alias("score")) \
         .withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PASSAGE_WORDS = 64
-# Most labelled documents that the network is fitted on.
+# Most distinct labelled texts that the network is fitted on, and most passages of each.
 MAX_TRAINING = 6_000
+MAX_PASSAGES = 100
 
 # Classes of bytes: lower case, upper case, digits, space, sentence marks,
 # other marks, bytes of non-ASCII letters.
@@ -97,27 +98,36 @@ def fit_quality(bags: list[np.ndarray], labels: np.ndarray, steps: int = 300, ra
     return net
 
 
-def train_quality(docs: DataFrame, text: str = "text", quality: str = "quality") -> dict[str, np.ndarray] | None:
+def train_quality(docs: DataFrame, text: str = "text", quality: str = "quality",
+                  key: Column | None = None) -> dict[str, np.ndarray] | None:
     """Fit on rows with a text and a quality mark of 0 or 1.
 
-    At most ``MAX_TRAINING`` documents, chosen by a hash of their text, are
-    used; their passages are encoded where they lie and only the features
-    reach the driver. Without any labelled text there is no model (None).
+    At most ``MAX_TRAINING`` distinct texts are used, those with the smallest
+    ``key`` (a hash of the text, unless ``docs`` has one ready), with at most
+    ``MAX_PASSAGES`` passages each, evenly spaced. A text marked both ways
+    counts once for each. Passages are encoded where they lie and only the
+    features reach the driver. Without any labelled text there is no model (None).
     """
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: passages(t).astype(np.float32).tobytes())
-
-    known = docs.where(F.col(text).isNotNull() & F.col(quality).isin(0, 1))
-    rows = known.select(F.col(text).cast("binary").alias("text"), F.col(quality).alias("label")) \
-        .withColumn("key", F.xxhash64("text"))
-    edge = rows.select("key").orderBy("key").limit(MAX_TRAINING).agg(F.max("key")).first()[0]
-    if edge is None:
+        found = texts.map(passages)
+        return found.map(lambda p: p[::-(-len(p) // MAX_PASSAGES)].astype(np.float32).tobytes())
+
+    rows = docs.where(F.col(text).isNotNull()).select(
+        F.col(text).cast("binary").alias("text"), F.col(quality).alias("label"),
+        (F.xxhash64(F.col(text)) if key is None else key).alias("key"))
+    marks = sorted(map(tuple, rows.where(F.col("label").isin(0, 1)).groupBy("key")
+                       .agg(F.sort_array(F.collect_set("label")).alias("labels"))
+                       .orderBy("key").limit(MAX_TRAINING).collect()))
+    if not marks:
         return None
-    found = rows.where(F.col("key") <= edge).select("key", "label", encode("text").alias("bag")).toPandas() \
-        .sort_values(["key", "label"])
-    bags = [np.frombuffer(b, np.float32).reshape(-1, FEATURES).astype(float) for b in found["bag"]]
-    return fit_quality(bags, found["label"].to_numpy(float))
+    # The texts are read without their marks, so only the chosen ones are shuffled.
+    keys = docs.sparkSession.createDataFrame([(k,) for k, _ in marks], "key long")
+    chosen = rows.select("key", "text").join(F.broadcast(keys), "key").groupBy("key").agg(F.first("text").alias("text"))
+    bags = {r.key: np.frombuffer(r.bag, np.float32).reshape(-1, FEATURES).astype(float)
+            for r in chosen.select("key", encode("text").alias("bag")).collect()}
+    pairs = [(bags[k], label) for k, labels in marks for label in labels]
+    return fit_quality([bag for bag, _ in pairs], np.array([label for _, label in pairs], float))
 
 
 def quality_score(net: dict[str, np.ndarray] | None, text: Column, session) -> Column:

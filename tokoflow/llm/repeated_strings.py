@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from .repeats import BASE, LAST, Hashes, ask, grouped, packed, unpacked
+from .repeats import BASE, LAST, Hashes, ask, bucket_edges, grouped, packed, unpacked
 from .suffix_array import suffix_array
 
 LENGTH = 100
@@ -193,23 +193,18 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     def ask_anchors(group: pd.DataFrame) -> pd.DataFrame:
         return packed(Group(group).known()[0], int(group["group"].iloc[0]), buckets)
 
-    def cuts(anchors: np.ndarray) -> np.ndarray:
-        edges = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
-        return np.append(np.searchsorted(anchors, edges), len(anchors))
-
     def send(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(group):
             own = Group(group)
             _, first, _ = own.shared(answers, buckets)
-            edge = cuts(own.anchors[first])
-            for bucket, (i, j) in enumerate(zip(edge, edge[1:])):
-                if j > i:
-                    at = first[i:j]
-                    out.append((bucket, int(group["group"].iloc[0]), own.anchors[at].tobytes(), own.ids[at].tobytes(),
-                                own.first[at].tobytes(), own.count[at].tobytes(), (own.at[at] - own.first[at]).tobytes(), b"".join(
-                                    own.texts[own.doc[k]][own.first[k]:own.first[k] + own.count[k] + LENGTH - 1]
-                                    for k in at)))
+            filled, edges = bucket_edges(own.anchors[first], buckets)
+            for bucket, i, j in zip(filled.tolist(), edges, edges[1:]):
+                at = first[i:j]
+                out.append((bucket, int(group["group"].iloc[0]), own.anchors[at].tobytes(), own.ids[at].tobytes(),
+                            own.first[at].tobytes(), own.count[at].tobytes(), (own.at[at] - own.first[at]).tobytes(), b"".join(
+                                own.texts[own.doc[k]][own.first[k]:own.first[k] + own.count[k] + LENGTH - 1]
+                                for k in at)))
         return pd.DataFrame(out, columns=["bucket", "group", "anchors", "ids", "starts", "windows", "offsets", "text"])
 
     def sort(bucket: pd.DataFrame) -> pd.DataFrame:

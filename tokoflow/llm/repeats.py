@@ -63,12 +63,22 @@ def grouped(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
                        F.pmod(F.xxhash64("id", "text"), F.lit(groups)).alias("group")), groups
 
 
+def bucket_edges(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that sorted hashes fall into, and where each one's hashes start, with the end as last edge.
+
+    Only buckets that get a hash are visited, so a group's work follows its
+    own text and not the number of groups in the corpus.
+    """
+    number = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    starts = np.flatnonzero(np.append(True, number[1:] != number[:-1])[:len(number)])
+    return number[starts].astype(np.int64), np.append(starts, len(hashes))
+
+
 def packed(hashes: np.ndarray, group: int, buckets: int, firsts: np.ndarray | None = None) -> pd.DataFrame:
     """A group's question: its sorted distinct hashes by bucket, with the first place of each if it matters."""
-    edges = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
-    cuts = np.append(np.searchsorted(hashes, edges), len(hashes))
+    filled, edges = bucket_edges(hashes, buckets)
     rows = [(b, group, hashes[i:j].tobytes(), firsts[i:j].tobytes() if firsts is not None else b"")
-            for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+            for b, i, j in zip(filled.tolist(), edges, edges[1:])]
     return pd.DataFrame(rows, columns=["bucket", "group", "hashes", "firsts"])
 
 
@@ -101,12 +111,11 @@ def answered(questions: DataFrame, kind: int) -> DataFrame:
 
 def unpacked(answers: pd.DataFrame, kind: int, hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The answers to ``packed(hashes, ...)`` as one flag per hash."""
-    edges = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
-    cuts = np.append(np.searchsorted(hashes, edges), len(hashes))
     known = np.zeros(len(hashes), bool)
+    filled, edges = bucket_edges(hashes, buckets)
     own = answers[answers["kind"] == kind]
-    for bucket, bits in zip(own["bucket"], own["bits"]):
-        i, j = cuts[bucket], cuts[bucket + 1]
+    for at, bits in zip(np.searchsorted(filled, own["bucket"].to_numpy(np.int64)), own["bits"]):
+        i, j = edges[at], edges[at + 1]
         known[i:j] = np.unpackbits(np.frombuffer(bits, np.uint8), count=j - i)
     return known
 
