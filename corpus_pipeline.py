@@ -19,39 +19,45 @@ from tokoflow.llm.quality import quality_score, train_quality
 from tokoflow.llm.simhash import near_duplicate_groups
 from tokoflow.session import materialize
 
-# Two hashes of a whole row tell rows apart where ids are missing or repeated.
-KEYS = ["_row_1", "_row_2"]
 
+def with_keys(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``docs`` with two hashes of the whole row, and their names, which no column has yet.
 
-def with_keys(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({key: F.xxhash64(F.lit(key), *docs.columns) for key in KEYS})
+    They tell rows apart where ids are missing or repeated.
+    """
+    stem = "_row"
+    while any(column.lower().startswith(stem) for column in docs.columns):
+        stem = "_" + stem
+    keys = [f"{stem}_1", f"{stem}_2"]
+    return docs.withColumns({key: F.xxhash64(F.lit(key), *docs.columns) for key in keys}), keys
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier takes for junk."""
-    model = train_quality(training_rows(docs, table(spark, tables_dir, "labels")))
+    model = train_quality(training_rows(docs, table(spark, tables_dir, "labels")), key=F.col("text_key"))
     return docs.where(quality_score(model, F.col("text"), spark) >= QUALITY_THRESHOLD)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take lines that recur across documents out of all but the first; no document goes."""
-    kept = drop_recurring_lines(with_keys(docs), ["doc_id", *KEYS]).drop(*KEYS)
+    keyed, keys = with_keys(docs)
+    kept = drop_recurring_lines(keyed, ["doc_id", *keys]).drop(*keys)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    keyed = with_keys(docs)
-    groups = near_duplicate_groups(keyed, ["doc_id", *KEYS])
-    first = groups.where(" and ".join(f"{key} = group.{key}" for key in KEYS)).select(*KEYS)
-    return keyed.join(first, KEYS, "left_semi").dropDuplicates(KEYS).select(docs.columns)
+    keyed, keys = with_keys(docs)
+    groups = near_duplicate_groups(keyed, ["doc_id", *keys])
+    first = groups.where(" and ".join(f"{key} = group.{key}" for key in keys)).select(*keys)
+    return keyed.join(first, keys, "left_semi").dropDuplicates(keys).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    keyed = with_keys(docs)
-    found = benchmark_overlap(keyed, table(spark, tables_dir, "benchmark"), doc_id=KEYS[0])
-    return keyed.join(found.where("n_hit > 0").select(KEYS[0]), KEYS[0], "left_anti").select(docs.columns)
+    keyed, keys = with_keys(docs)
+    found = benchmark_overlap(keyed, table(spark, tables_dir, "benchmark"), doc_id=keys[0])
+    return keyed.join(found.where("n_hit > 0").select(keys[0]), keys[0], "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
