@@ -226,3 +226,31 @@ def test_pipeline_on_odd_tables(spark, odd_dir):
     packed = corpus_pipeline.run(spark, odd_dir)
     kept = packed.select("doc_id").distinct().count()
     assert 0.6 * docs.count() < kept < docs.count()
+
+
+def test_which_rows_each_stage_keeps(spark, tmp_path):
+    """Made-up documents, one case per stage, with a column named like the pipeline's own row keys."""
+    rng = random.Random(6)
+
+    def prose(n):
+        return " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+
+    passage, story = prose(12), prose(200)
+    texts = {1: story, 2: story, 3: story + " end", 4: f"{prose(60)} {passage.upper()} {prose(60)}", 5: prose(80), 6: None}
+    texts |= {i: f"{prose(60)}\nShared by reader {n} with all of our friends" for i, n in enumerate(NAMES, 10)}
+    docs = spark.createDataFrame([(i, t, len(t or ""), 0) for i, t in texts.items()],
+                                 "doc_id long, text string, n_chars long, _row_1 int")
+    docs = docs.union(docs.where("doc_id = 5"))
+    spark.createDataFrame([("q", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    stages = dict(corpus_pipeline.STAGES)
+
+    def ids(stage):
+        found = stages[stage](spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        return sorted(r.doc_id for r in found.collect())
+
+    assert ids("near-duplicate removal") == sorted(texts.keys() - {2, 3})
+    assert ids("benchmark decontamination") == sorted([*texts.keys() - {4}, 5])
+    lines = {r.doc_id: r for r in stages["line dedup"](spark, docs, str(tmp_path)).collect()}
+    assert lines.keys() == texts.keys() and lines[10].text == texts[10] and lines[1].text == story
+    assert all(lines[i].text == texts[i].split("\n")[0] and lines[i].n_chars == len(lines[i].text) for i in range(11, 22))
