@@ -109,31 +109,6 @@ def words(text: Column) -> Column:
     return F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}\s]", "")), r"\s+")
 
 
-def most_fields(line: Column) -> Column:
-    """Variable fields that a template of a line's tokens may have."""
-    return (F.size(line) / TOKENS_PER_FIELD).cast("int")
-
-
-def stretches(line: Column) -> Column:
-    """Hashes of a line's stretches, each with its place and the line's number of tokens."""
-    number = most_fields(line) + 1
-
-    def edge(at: Column) -> Column:
-        return (at * F.size(line) / number).cast("int")
-
-    return F.transform(F.sequence(F.lit(0), number - 1), lambda at: F.xxhash64(
-        F.size(line), at, F.slice(line, edge(at) + 1, edge(at + 1) - edge(at))))
-
-
-def generalised(line: Column, times: Column) -> Column:
-    """A line's tokens with the least shared ones as fields; ``times`` counts the lines by place and token."""
-    shared = F.transform(line, lambda token, at: F.struct(
-        F.coalesce(times[F.xxhash64(at, token)], F.lit(0)).alias("times"), at.alias("at")))
-    fields = F.slice(F.array_sort(shared), 1, most_fields(line))["at"]
-    return computed_once(fields, lambda chosen: F.transform(
-        line, lambda token, at: F.when(F.array_contains(chosen, at), FIELD).otherwise(token)))
-
-
 def over_chance(recurring: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """``recurring`` templates in many more documents than their words' frequencies predict."""
     known = materialize(docs.select(F.explode(words(F.col(text))).alias("word")).where("word != ''")
@@ -168,11 +143,13 @@ def drop_recurring_lines(docs: DataFrame, ids: list[str], text: str = "text",
     recurring = materialize(documents.join(templates.groupBy("template").agg(F.min("general").alias("general")), "template"),
                             "recurring")
     chosen = recurring.join(over_chance(recurring, docs, text), "template").select("template", "first")
-    dropped = placed.join(chosen, "template").where(~F.col("doc").eqNullSafe(F.col("first"))) \
-        .groupBy("doc").agg(F.collect_set("at").alias("dropped"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("dropped", at)), "\n")
+    # Stored, these few places have a known size: if it is small, they go to the texts and not the texts to them.
+    dropped = materialize(placed.join(chosen, "template").where(~F.col("doc").eqNullSafe(F.col("first")))
+                          .groupBy("doc").agg(F.collect_set("at").alias("dropped")), "dropped-lines")
+    whole = F.col(f"row.`{text}`")
+    kept = F.array_join(F.filter(F.split(whole, "\n"), lambda line, at: ~F.array_contains("dropped", at)), "\n")
     # The row travels as one struct, so no column of it can clash with the join's own.
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), name.alias("name")) \
+    rows = docs.select(F.struct("*").alias("row"), name.alias("name")) \
         .join(dropped, F.col("name").eqNullSafe(F.col("doc")), "left")
-    cleaned = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept)
+    cleaned = F.when(F.col("dropped").isNull(), whole).otherwise(kept)
     return rows.select(*[cleaned.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])
