@@ -63,6 +63,13 @@ def test_silhouette_matches_brute_force(spark):
     assert again["silhouette"] == sampled["silhouette"]
 
 
+def test_exact_silhouette_sends_a_point_to_few_tasks():
+    """Every point goes to one task per block, so blocks must stay few among a million points."""
+    assert clustering._grid_blocks(100) == 1
+    assert clustering._grid_blocks(100_000) == 8
+    assert clustering._grid_blocks(1_300_000) == 10
+
+
 def test_silhouette_undefined_cases(spark):
     one = spark.createDataFrame([(1, 0, 0.0), (2, 0, 1.0)], "id long, c int, x double")
     assert clustering.silhouette(one, "id", "c", ["x"]).first()["silhouette"] is None
