@@ -70,6 +70,14 @@ def test_exact_silhouette_sends_a_point_to_few_tasks():
     assert clustering._grid_blocks(1_300_000) == 10
 
 
+def test_silhouettes_of_several_clusterings_agree_with_each_alone(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, int(i % 3), int(i % 4 > 1), 0, *map(float, rng.normal(i % 3, 1, 2))) for i in range(90)]
+    df = spark.createDataFrame(rows, "id long, a int, b int, c int, x double, y double")
+    alone = [clustering.silhouette(df, "id", name, ["x", "y"]).first()["silhouette"] for name in ("a", "b", "c")]
+    assert clustering.silhouettes(df, "id", ["a", "b", "c"], ["x", "y"]) == [pytest.approx(alone[0]), pytest.approx(alone[1]), None]
+
+
 def test_silhouette_undefined_cases(spark):
     one = spark.createDataFrame([(1, 0, 0.0), (2, 0, 1.0)], "id long, c int, x double")
     assert clustering.silhouette(one, "id", "c", ["x"]).first()["silhouette"] is None
