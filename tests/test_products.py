@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -41,6 +42,17 @@ def test_restock_order_with_missing_and_negative_stock(spark):
         [(3, 0, 0.0), (1, 3, 100.0), (2, 0, None), (4, 0, None)]
 
 
+def test_turnover_spreads_sales_over_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(products, "LINES_PER_TASK", 10)
+    at = dt.datetime(2025, 11, 30)
+    tx = spark.createDataFrame([(i, 1, 1, Decimal(1), None, "cash", None, at) for i in range(100)], SCHEMAS["pos_transactions"])
+    items = spark.createDataFrame([(i, i // 2, 1, 1, Decimal(2)) for i in range(200)], SCHEMAS["transaction_items"])
+    report = products.product_turnover(tx, items, spark.createDataFrame([], SCHEMAS["products"]))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(transaction_id#\d+L?, (\d+)\)", plan)) == {"20"}
+    assert [(r["sales"], r["units"], r["turnover"]) for r in report.collect()] == [(100, 200, Decimal(400))]
+
+
 def test_silhouette_by_cluster_agrees_with_the_whole(spark):
     points = spark.createDataFrame([(i, i % 3, float(i % 3) * 5 + (i * 7 % 11) / 10) for i in range(60)],
                                    "id long, part int, x double")

@@ -7,6 +7,7 @@ row does not repeat its lines.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,14 +17,22 @@ from ..session import materialize
 from .sales import distinct_sales, filter_period
 from .windows import numbered
 
+# Sale lines that one task removes repeats from and sums per sale.
+LINES_PER_TASK = 250_000
+
 
 def product_turnover(tx: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Per month and product: sales, units, turnover at line prices, and the rank by turnover.
 
     Lines are summed per sale and then per month, so a product in most
-    sales is combined in many tasks. The ranking sorts one row per product.
+    sales is combined in many tasks. Sales and lines are spread by sale over
+    tasks whose number follows the number of lines, so a task's memory doesn't
+    grow with the history. The ranking sorts one row per product.
     """
-    sales = distinct_sales(tx.where(F.col("created_at").isNotNull()), "transaction_id", "created_at") \
+    parts = max(tx.sparkSession.sparkContext.defaultParallelism, math.ceil(items.count() / LINES_PER_TASK))
+    items = items.repartition(parts, "transaction_id")
+    tx = tx.where(F.col("created_at").isNotNull()).select("transaction_id", "created_at").repartition(parts, "transaction_id")
+    sales = distinct_sales(tx) \
         .select("transaction_id", F.trunc("created_at", "month").alias("month_start"))
     per_sale = (items.distinct().join(sales, "transaction_id")
                 .groupBy("month_start", "product_id", "transaction_id")
