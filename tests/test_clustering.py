@@ -78,6 +78,20 @@ def test_silhouettes_of_several_clusterings_agree_with_each_alone(spark):
     assert clustering.silhouettes(df, "id", ["a", "b", "c"], ["x", "y"]) == [pytest.approx(alone[0]), pytest.approx(alone[1]), None]
 
 
+def test_sampled_sums_add_up_over_batches(spark):
+    """Few rows at a time, and clusters that some batches lack, give the sums of the whole."""
+    rows = [(i, i // 20, float(i * 7 % 31), float(i // 20)) for i in range(80)]
+    df = spark.createDataFrame(rows, "id long, c int, x double, y double")
+    exact = clustering.silhouette(df, "id", "c", ["x", "y"]).first()["silhouette"]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        row = clustering.silhouette_sampled(df, "id", "c", ["x", "y"]).first()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert row["sampled"] == 80 and row["silhouette"] == pytest.approx(exact, abs=1e-9)
+
+
 def test_silhouette_undefined_cases(spark):
     one = spark.createDataFrame([(1, 0, 0.0), (2, 0, 1.0)], "id long, c int, x double")
     assert clustering.silhouette(one, "id", "c", ["x"]).first()["silhouette"] is None
