@@ -113,6 +113,19 @@ def test_admission_equals_sequential_loop(spark, tables_dir, monkeypatch, block_
     assert got == _sequential(by_cart, order, stock)
 
 
+def test_few_undecided_carts_share_blocks(spark, monkeypatch, caplog):
+    """Carts that hinge on one another across all blocks are settled together in the second round."""
+    monkeypatch.setattr(ops, "BLOCK_BITS", 4)
+    caplog.set_level("INFO", ops.__name__)
+    # Every 16th cart wants two products of which the carts like it before and after want one each.
+    specs = [(i, [(i // 16, 1), (i // 16 + 1, 1)] if i % 16 == 0 else [(100, 1)]) for i in range(240)]
+    products = spark.createDataFrame([(i, 1) for i in range(16)] + [(100, 1000)], "product_id long, stock int")
+    carts = _cart_rows(spark, specs).coalesce(1)
+    got = {r["cart_id"] for r in ops.admit_by_stock(carts, ops.merged_lines(carts), products).collect() if r["admitted"]}
+    assert got == _sequential(dict(specs), range(240), dict(products.collect()))
+    assert sum("stock admission round" in r.getMessage() for r in caplog.records) <= 3
+
+
 def test_checkout_laws(spark, tables_dir):
     t = Tables(spark, tables_dir)
     done = ops.checkout(t.carts, t.customers, t.products, t.segment_memberships, t.promotions)
