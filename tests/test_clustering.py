@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -63,6 +65,39 @@ def test_silhouette_matches_brute_force(spark):
     assert again["silhouette"] == sampled["silhouette"]
 
 
+def plain_sums(x: np.ndarray, y: np.ndarray, codes: np.ndarray, sums: np.ndarray) -> None:
+    """Distance sums from the differences in every feature, a few points at a time."""
+    for top in range(0, len(x), 32):
+        squares = sum((x[top:top + 32, None, j] - y[None, :, j]) ** 2 for j in range(x.shape[1]))
+        sums[top:top + 32] += np.add.reduceat(np.sqrt(squares), np.flatnonzero(np.diff(codes, prepend=-1)), axis=1)
+
+
+def test_distance_sums_are_exact_for_equal_and_far_points():
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.normal(size=(150, 3)), np.full((60, 3), 0.1), [[900.0, 800.0, 700.0]]]) + 1000
+    codes = np.repeat([0, 1, 2], [150, 60, 1])
+    sums, other, expect = (np.zeros((len(x), 3)) for _ in range(3))
+    clustering._add_distances(x, x, codes, sums, codes, other)
+    plain_sums(x, x, codes, expect)
+    assert sums == pytest.approx(expect, rel=1e-9) and other == pytest.approx(expect, rel=1e-9)
+    assert not sums[150:210, 1].any()   # equal points are at no distance at all
+
+
+def test_distance_sums_take_less_time_than_plain_differences():
+    rng = np.random.default_rng(9)
+    x, codes = rng.normal(size=(2048, 3)), np.repeat([0, 1], 1024)
+
+    def seconds(measure) -> float:
+        times = []
+        for _ in range(7):
+            start = time.perf_counter()
+            measure(x, x, codes, np.zeros((len(x), 2)))
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert seconds(clustering._add_distances) < 0.6 * seconds(plain_sums)
+
+
 def test_exact_silhouette_sends_a_point_to_few_tasks():
     """Every point goes to one task per block, so blocks must stay few among a million points."""
     assert clustering._grid_blocks(100) == 1
