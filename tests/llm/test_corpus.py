@@ -135,6 +135,13 @@ def test_recurring_lines(spark):
     assert found[50].text is None and found[51].text == ""
 
 
+def test_dropped_places_are_not_sent_to_every_task(spark):
+    """They grow with the texts, so even a small table takes the way that a large one has to take."""
+    docs = spark.createDataFrame([(i, f"posted by all users in the news today\n{i}", "x", 1) for i in range(12)], DOCS)
+    plan = drop_recurring_lines(docs, ["doc_id"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def without_recurring(spark, texts):
     """The texts after recurring lines are dropped, by position."""
     docs = spark.createDataFrame([(i, text, "x", 1) for i, text in enumerate(texts)], DOCS)

@@ -143,13 +143,13 @@ def drop_recurring_lines(docs: DataFrame, ids: list[str], text: str = "text",
     recurring = materialize(documents.join(templates.groupBy("template").agg(F.min("general").alias("general")), "template"),
                             "recurring")
     chosen = recurring.join(over_chance(recurring, docs, text), "template").select("template", "first")
-    # Stored, these few places have a known size: if it is small, they go to the texts and not the texts to them.
     dropped = materialize(placed.join(chosen, "template").where(~F.col("doc").eqNullSafe(F.col("first")))
                           .groupBy("doc").agg(F.collect_set("at").alias("dropped")), "dropped-lines")
     whole = F.col(f"row.`{text}`")
     kept = F.array_join(F.filter(F.split(whole, "\n"), lambda line, at: ~F.array_contains("dropped", at)), "\n")
-    # The row travels as one struct, so no column of it can clash with the join's own.
+    # The row travels as one struct, so no column of it can clash with the join's own. Places grow with the
+    # texts, so both are dealt out by document: sending all places to every task would only do for small tables.
     rows = docs.select(F.struct("*").alias("row"), name.alias("name")) \
-        .join(dropped, F.col("name").eqNullSafe(F.col("doc")), "left")
+        .join(dropped.hint("merge"), F.col("name").eqNullSafe(F.col("doc")), "left")
     cleaned = F.when(F.col("dropped").isNull(), whole).otherwise(kept)
     return rows.select(*[cleaned.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])
