@@ -140,3 +140,9 @@ def test_checkout_laws(spark, tables_dir):
     stock = done["stock"].collect()
     assert all(r["stock_after"] >= 0 for r in stock if r["stock_before"] is not None and r["stock_before"] >= 0)
     assert done["sales"].count() == sum(r["status"] == "accepted" for r in rows)
+
+
+def test_new_stock_reads_the_carts_once(spark, small_dir):
+    """Admission and sums share the stored lines, so what is left to compute no longer goes back to the carts."""
+    stock = jobs.apply_stock(spark, small_dir)
+    assert not [path for path in stock.inputFiles() if "carts.parquet" in path]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import checkout as ops
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources.sinks import publish_snapshot, read_current
 from ..sources.tables import Tables
 
@@ -52,7 +52,7 @@ def admit_by_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock per product after the admitted carts."""
     t = Tables(spark, tables_dir)
-    lines = _valid_lines(t)
+    lines = materialize(_valid_lines(t), "cart_lines")   # read for the admission and again for the sums
     return ops.apply_stock(t.products, lines, ops.admit_by_stock(t.carts, lines, t.products))
 
 
