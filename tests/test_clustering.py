@@ -5,7 +5,9 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tokoflow.operators import clustering
 from tokoflow.operators import segmentation as seg_ops
@@ -195,3 +197,46 @@ def test_cluster_means_laws(spark, tables_dir):
     assert all(r["customers"] > 0 for r in means)
     spend = [r["monetary_mean"] for r in means]
     assert spend == sorted(spend, reverse=True) and len(set(spend)) == 3
+
+
+def smooth_clusters(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points without repeats in three clusters of unequal width that touch each other."""
+    rng = np.random.default_rng(7)
+    labels = np.arange(n) % 3
+    return rng.normal(size=(n, 3)) * (0.3 + labels[:, None] / 3) + labels[:, None] * [1.5, 0.5, 0], labels
+
+
+def test_close_points_are_joined(spark):
+    x, labels = smooth_clusters(60_000)
+    df = spark.createDataFrame(pd.DataFrame({"c": labels, "x": x[:, 0], "y": x[:, 1]})).persist()
+    some, every = (clustering.condensed(points, "c", ["x", "y"]).persist() for points in (df.limit(30_000), df))
+    assert every.count() < min(1.5 * some.count(), 20_000)   # twice the points need few more rows
+    assert every.agg(F.sum("n")).first()[0] == 60_000
+    mean = every.agg(F.sum(F.col("n") * F.col("x")) / F.sum("n")).first()[0]
+    assert mean == pytest.approx(x[:, 0].mean())
+    equal = spark.range(7).select(F.lit(0).alias("c"), F.lit(0.1).alias("x"), F.lit(-0.3).alias("y"))
+    assert [tuple(r) for r in clustering.condensed(equal, "c", ["x", "y"]).collect()] == [(0, 0.1, -0.3, 7)]
+
+
+def test_condensed_tables_give_the_same_clusters_and_scores(spark, monkeypatch):
+    x, labels = smooth_clusters(20_000)
+    df = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(x)), "c": labels, "x": x[:, 0], "y": x[:, 1],
+                                             "z": x[:, 2]})).persist()
+    columns = ["x", "y", "z"]
+
+    def results():
+        fit = clustering.kmeans(df, columns, 3, starts=3)
+        parts = clustering.silhouette_by_cluster(df, "id", "c", columns, per_cluster=2_000).orderBy("c").collect()
+        whole = clustering.silhouette_sampled(df, "id", "c", columns, sample_size=5_000).first()["silhouette"]
+        return fit.inertia, [r["silhouette"] for r in parts], whole
+
+    inertia, parts, whole = results()
+    measured = []
+    join_close = clustering.condensed
+    monkeypatch.setattr(clustering, "condensed", lambda *a: measured.append(a) or join_close(*a))
+    monkeypatch.setattr(clustering, "CONDENSED_FROM", 1_000)
+    condensed = results()
+    assert len(measured) == 3
+    assert condensed[0] == pytest.approx(inertia, rel=1e-3)
+    assert condensed[1] == pytest.approx(parts, abs=1e-3)
+    assert condensed[2] == pytest.approx(whole, abs=1e-3)
