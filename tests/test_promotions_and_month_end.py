@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
+from tokoflow.operators import checkout as checkout_steps
 from tokoflow.operators.maintenance import product_upserts
 from tokoflow.operators.promotions import PROMOTION_BACKTEST_SQL
+from tokoflow.operators.segmentation import buyer_features
 from tokoflow.operators.segments import segment_profile
 from tokoflow.plans.checkout import checkout
 from tokoflow.plans.ingest import ingest_summary
@@ -82,3 +84,14 @@ def test_months_of_refused_sales_are_reported(spark):
         .withColumn("total_amount", F.lit(3).cast("decimal(12,2)"))
     row = ingest_summary(sales, sales.limit(0)).first()
     assert (row.sale_month, row.sales, row.net_total, row.quarantined_sales) == (month, 0, 0, 1)
+
+
+def test_no_growing_table_is_broadcast_at_month_end(spark, tables_dir):
+    """Customers, products and carts would pass through the driver with every such join."""
+    t = Tables(spark, tables_dir)
+    checks = checkout_steps.validate_carts(t.carts, t.customers, t.products)
+    lines = checkout_steps.valid_lines(t.carts, checks)
+    for step in (checks, lines, checkout_steps.price_carts(lines, t.products),
+                 checkout_steps.apply_stock(t.products, lines, checks.select("cart_id", F.col("valid").alias("admitted"))),
+                 buyer_features(t.pos_transactions, t.customers, "2026-01-01 00:00:00")):
+        assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
